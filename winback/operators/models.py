@@ -186,7 +186,10 @@ def tree_weights(spark: SparkSession, model_path: str) -> dict[int, float]:
     names = storage.list_names(spark, storage.join_path(model_path, "stages"))
     est = sorted(n for n in names if "GBT" in n or "RandomForest" in n or "Classifier" in n)
     base = storage.join_path(model_path, "stages", est[-1])
-    rows = spark.read.parquet(storage.join_path(base, "treesMetadata")).select("treeID", "weights").collect()
+    meta = spark.read.parquet(storage.join_path(base, "treesMetadata"))
+    # written as a tuple table: (treeID, metadata, weight)
+    tid, w = ("treeID", "weights") if "treeID" in meta.columns else ("_1", "_3")
+    rows = meta.select(tid, w).collect()
     return {int(r[0]): float(r[1]) for r in rows}
 
 

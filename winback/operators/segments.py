@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from winback.functions.ranking import exact_percentile, quantile_bin, ranked
 
@@ -152,22 +153,22 @@ def cluster_profiles(features: DataFrame, clusters: DataFrame, scored: DataFrame
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fmt_pct(x: pd.Series) -> pd.Series:
     return x.map(lambda v: None if v is None or pd.isna(v) else f"{v:.1%}")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fmt_churn(x: pd.Series) -> pd.Series:
     return x.map(lambda v: "-" if v is None or pd.isna(v) or v == 0 else f"{v:.1%}")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fmt_days(x: pd.Series) -> pd.Series:
     return x.map(lambda v: None if v is None or pd.isna(v) else f"{v:.0f}d")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fmt_one(x: pd.Series) -> pd.Series:
     return x.map(lambda v: None if v is None or pd.isna(v) else f"{v:.1f}")
 
