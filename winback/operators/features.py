@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from winback.config import SESSION_TIMEOUT_MINUTES
 from winback.functions.columns import clip, ratio_or, whole_days
 from winback.sources.events import CART, PURCHASE, VIEW
+from winback.sources.storage import shared_root
 
 EVENT_COLUMNS = ["ts", "visitorid", "event", "itemid", "transactionid"]
 
@@ -210,7 +211,12 @@ def feature_matrix(
     mid = F.col("obs_start") + (F.col("obs_end") - F.col("obs_start")) / 2
     first_half = ts < mid
 
-    per_item = obs.groupBy(*keys, "itemid").agg(
+    # One shuffle of the events, on (keys, event_date): the session window and the
+    # fine-grained aggregate below both use that partitioning, and every later
+    # aggregate reads the (much smaller) fine-grained table.
+    flagged, _ = _day_sessions(obs, keys, timeout_minutes)
+    order_id = F.when(is_p, F.col("transactionid")).alias("order_id")
+    fine = flagged.groupBy(*keys, "event_date", "itemid", order_id).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_v).alias("nv"),
         F.count_if(is_c).alias("nc"),
@@ -218,9 +224,15 @@ def feature_matrix(
         F.max(F.when(is_v, ts)).alias("last_v"),
         F.max(F.when(is_c, ts)).alias("last_c"),
         F.max(F.when(is_p, ts)).alias("last_p"),
+        F.min(ts).alias("first_any"),
         F.max(ts).alias("last_any"),
         F.count_if(first_half).alias("a1"),
         F.count_if(first_half & is_p).alias("p1"),
+        F.sum("_inner_start").alias("inner_starts"),
+    )
+    per_item = fine.groupBy(*keys, "itemid").agg(
+        *[F.sum(c).alias(c) for c in ("n", "nv", "nc", "np", "a1", "p1")],
+        *[F.max(c).alias(c) for c in ("last_v", "last_c", "last_p", "last_any")],
     )
     has_item = F.col("itemid").isNotNull()
     per_cust = per_item.groupBy(*keys).agg(
@@ -246,15 +258,22 @@ def feature_matrix(
     )
 
     if "frequency" in fams:
-        _, days = _day_sessions(obs, keys, timeout_minutes)
-        per_day = days.groupBy(*keys).agg(
+        days = fine.groupBy(*keys, "event_date").agg(
+            F.min("first_any").alias("first_ts"),
+            F.max("last_any").alias("last_ts"),
+            F.sum("inner_starts").alias("inner_starts"),
+        )
+        wd = Window.partitionBy(*keys).orderBy("event_date")
+        prev_last = F.lag("last_ts").over(wd)
+        day_start = (prev_last.isNull() | (F.col("first_ts") > prev_last + _timeout(timeout_minutes))).cast("long")
+        per_day = days.withColumn("starts", F.col("inner_starts") + day_start).groupBy(*keys).agg(
             F.sum("starts").alias("session_count"), F.count(F.lit(1)).alias("active_days")
         )
         out = out.join(per_day, keys, "left")
     if "monetary" in fams:
         orders = (
-            obs.where(is_p & F.col("transactionid").isNotNull())
-            .groupBy(*keys, "transactionid")
+            fine.where(F.col("order_id").isNotNull())
+            .groupBy(*keys, "order_id")
             .count()
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("txn_count"))
@@ -310,7 +329,9 @@ def feature_matrix(
             for c in wanted
         ],
     )
-    return _fill_missing(raw, keys, wanted)
+    # the per-customer table is read twice (cohort maxima, then the fill): materialize it once
+    shared_root(raw.sparkSession)
+    return _fill_missing(raw.checkpoint(eager=True), keys, wanted)
 
 
 def _fill_missing(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
