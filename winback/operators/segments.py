@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import pandas as pd
@@ -9,6 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
+from pyspark import cloudpickle
+
+# Code of this module runs inside Python workers; ship it with the tasks so that
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from winback.functions.ranking import exact_percentile, quantile_bin, ranked
 
