@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's answer to a reference statement."""
+"""Compare a Spark result with DuckDB's answer to a plain-SQL statement of the same query."""
 
 from __future__ import annotations
 

@@ -113,3 +113,16 @@ def test_predict_and_weights(spark, four):
     assert got == pytest.approx({1: 2.0, 2: 4 / 6, 3: 4 / 6, 4: 4 / 6})
     assert sum(v for k, v in got.items() if k != 1) == pytest.approx(2.0)
     assert F is not None
+
+
+def test_approx_top_pct_matches_exact_interpolation(spark):
+    import numpy as np
+
+    vals = [float(v) for v in np.random.default_rng(11).random(427)]
+    df = spark.createDataFrame([(i, 0, v) for i, v in enumerate(vals)], SCHEMA)
+    lo, hi = np.percentile(vals, 89.9), np.percentile(vals, 90.1)
+    got = {r.visitorid for r in C.approx_top_pct_audience(df, 10.0).collect()}
+    assert {i for i, v in enumerate(vals) if v > hi} <= got
+    assert not {i for i, v in enumerate(vals) if v < lo} & got
+    exact = {r.visitorid for r in C.campaign_audience(df, top_pct=10.0).collect()}
+    assert got == exact

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same
 from winback.plans import churn, prepare
-from winback.plans import reference_sql as R
+from winback.plans import sql_statements as R
 
 CASES = [
     (prepare.event_ingest, R.EVENT_INGEST),
@@ -36,5 +36,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, job, sql):
+def test_job_matches_sql_statement(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sql, sf01)

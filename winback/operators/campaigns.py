@@ -289,24 +289,30 @@ def targeting_list(
 def approx_top_pct_audience(
     scored: DataFrame, top_pct: float = 10.0, slack_pct: float = 0.1, accuracy: int = 100_000
 ) -> DataFrame:
-    """The riskiest ``top_pct`` percent with an approximate cut (no global sort).
-
-    ``percentile_approx`` at ``1 - top_pct/100`` with relative rank error
-    ``1/accuracy`` lies between the exact percentiles ``slack_pct`` either side
-    once ``1/accuracy <= slack_pct/100``, which the defaults satisfy.
+    """The riskiest ``top_pct`` percent with a cut from a quantile sketch (no global sort).
+
+    The exact cut interpolates between the sorted values at 0-based ranks
+    ``i = floor(pos)`` and ``i + 1``, ``pos = (1 - top_pct/100) * (n - 1)``.
+    Both values are read from one ``percentile_approx`` sketch, whose rank
+    error is at most ``n / accuracy``; with the defaults that stays inside
+    the ``slack_pct`` band of ranks either side, so the cut lies between the
+    exact percentiles ``slack_pct`` below and above.  Equal risks are in or
+    out together.
     """
     if 1.0 / accuracy > slack_pct / 100.0:
         raise ValueError("accuracy too low for the stated slack")
-    q = 1.0 - top_pct / 100.0
-    cut = scored.select(_risk(scored).alias("risk")).agg(
-        F.percentile_approx("risk", q, accuracy).alias("c")
-    )
-    return (
-        scored.select("visitorid", _risk(scored).alias("risk"))
-        .crossJoin(F.broadcast(cut))
-        .where(F.col("risk") >= F.col("c"))
-        .select("visitorid", "risk")
-    )
+    s = scored.select("visitorid", _risk(scored).alias("risk"))
+    n = s.where(F.col("risk").isNotNull()).count()
+    if n == 0:
+        return s.where(F.lit(False))
+    pos = (1.0 - top_pct / 100.0) * (n - 1)
+    i = int(pos)
+    frac = pos - i
+    # percentile_approx returns the value at 1-based rank ceil(p * n)
+    p_lo, p_hi = (i + 0.5) / n, min(1.0, (i + 1.5) / n)
+    qs = s.agg(F.percentile_approx("risk", F.array(F.lit(p_lo), F.lit(p_hi)), accuracy).alias("q"))
+    cut = qs.select((F.col("q")[0] + F.lit(frac) * (F.col("q")[1] - F.col("q")[0])).alias("c"))
+    return s.crossJoin(F.broadcast(cut)).where(F.col("risk") >= F.col("c")).select("visitorid", "risk")
 
 
 @dataclass(frozen=True)
