@@ -38,3 +38,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_statement(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sql, sf01)
+
+
+ODD_CASES = [
+    (prepare.event_ingest, R.EVENT_INGEST),
+    (prepare.latest_item_properties, R.LATEST_ITEM_PROPERTIES),
+    (churn.churn_labeling, R.CHURN_LABELS),
+    (churn.rolling_churn_labels, R.ROLLING_CHURN_LABELS),
+    (churn.sessionize, R.SESSIONIZE),
+    (churn.feature_build, R.FEATURE_BUILD),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_statement_on_odd_rows(spark, data_dir, job, sql):
+    import os
+
+    odd = os.path.join(data_dir, "odd")
+    assert_same(job(spark, odd), sql, odd)
