@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from winback.plans import churn, prepare
+from winback.plans import churn, prepare, segmentation
 from winback.plans import sql_statements as R
 
 CASES = [
@@ -32,6 +32,9 @@ CASES = [
     (churn.funnel_features, R.FUNNEL_FEATURES),
     (churn.trend_features, R.TREND_FEATURES),
     (churn.diversity_features, R.DIVERSITY_FEATURES),
+    (segmentation.rfm_scores, R.RFM_SCORES),
+    (segmentation.rfm_segments, R.RFM_SEGMENTS),
+    (segmentation.segment_churn_rates, R.SEGMENT_CHURN_RATES),
 ]
 
 

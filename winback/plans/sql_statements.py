@@ -252,3 +252,45 @@ ITEM_FACTS_AS_OF = "WITH" + _ALL_PROPS + _LATEST.format(
 )
 
 CATEGORY_TREE_LOAD = "SELECT categoryid, parentid FROM category_tree"
+
+#: RFM scores of the default features: bins of ranks (ties by visitorid), recency reversed
+RFM_SCORES_CTE = FEATURES_CTE + """,
+rk AS (
+  SELECT visitorid,
+         row_number() OVER (ORDER BY days_since_purchase, visitorid) AS rr,
+         row_number() OVER (ORDER BY transaction_count, visitorid) AS rf,
+         row_number() OVER (ORDER BY total_items, visitorid) AS rm,
+         count(*) OVER () AS n
+  FROM features
+),
+rfm AS (
+  SELECT visitorid,
+         CAST(6 - CASE WHEN n <= 1 THEN 1 ELSE greatest(1, ((rr - 1) * 5 + n - 2) // (n - 1)) END AS INTEGER) AS R,
+         CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, ((rf - 1) * 5 + n - 2) // (n - 1)) END AS INTEGER) AS F,
+         CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, ((rm - 1) * 5 + n - 2) // (n - 1)) END AS INTEGER) AS M
+  FROM rk
+),
+seg AS (
+  SELECT visitorid, R, F, M, CAST(R + F + M AS INTEGER) AS RFM,
+         CAST(R AS VARCHAR) || CAST(F AS VARCHAR) || CAST(M AS VARCHAR) AS RFM_str,
+         CASE
+           WHEN R BETWEEN 4 AND 5 AND F BETWEEN 4 AND 5 AND M BETWEEN 4 AND 5 THEN 'Champions'
+           WHEN R BETWEEN 3 AND 5 AND F BETWEEN 3 AND 5 AND M BETWEEN 3 AND 5 THEN 'Loyal'
+           WHEN R BETWEEN 4 AND 5 AND F BETWEEN 2 AND 4 AND M BETWEEN 2 AND 4 THEN 'PotentialLoyalist'
+           WHEN R BETWEEN 4 AND 5 AND F BETWEEN 1 AND 2 AND M BETWEEN 1 AND 2 THEN 'Recent'
+           WHEN R BETWEEN 3 AND 4 AND F BETWEEN 1 AND 2 AND M BETWEEN 1 AND 2 THEN 'Promising'
+           WHEN R BETWEEN 2 AND 3 AND F BETWEEN 2 AND 3 AND M BETWEEN 2 AND 3 THEN 'NeedsAttn'
+           WHEN R BETWEEN 2 AND 3 AND F BETWEEN 1 AND 2 AND M BETWEEN 1 AND 2 THEN 'AboutToSleep'
+           WHEN R BETWEEN 1 AND 2 AND F BETWEEN 3 AND 5 AND M BETWEEN 3 AND 5 THEN 'AtRisk'
+           WHEN R BETWEEN 1 AND 2 AND F BETWEEN 4 AND 5 AND M BETWEEN 4 AND 5 THEN 'CantLose'
+           WHEN R BETWEEN 1 AND 2 AND F BETWEEN 1 AND 2 AND M BETWEEN 1 AND 2 THEN 'Hibernating'
+           WHEN R >= 3 THEN 'NeedsAttn' ELSE 'Hibernating' END AS segment
+  FROM rfm
+)"""
+
+RFM_SCORES = "WITH" + RFM_SCORES_CTE + "\nSELECT visitorid, R, F, M, RFM, RFM_str FROM seg"
+RFM_SEGMENTS = "WITH" + RFM_SCORES_CTE + "\nSELECT visitorid, R, F, M, RFM, RFM_str, segment FROM seg"
+SEGMENT_CHURN_RATES = "WITH" + RFM_SCORES_CTE + """
+SELECT s.segment, count(*) AS n_customers, count(*) FILTER (WHERE l.churned = 1) AS n_churned,
+       CAST(count(*) FILTER (WHERE l.churned = 1) AS DOUBLE) / count(*) AS churn_rate
+FROM seg s JOIN labels l ON s.visitorid = l.visitorid GROUP BY s.segment"""
