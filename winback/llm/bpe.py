@@ -180,10 +180,11 @@ def decode(vocabulary: dict, ids: np.ndarray) -> str:
     return " ".join([vocabulary["tokens"][i] for i in ids])
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary_path: str, with_ids: bool = False) -> DataFrame:
     """Encode and decode every whole text.
 
-    Returns ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text.
+    Returns ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text; ``with_ids`` adds
+    the ``ids`` themselves, as little-endian unsigned 32-bit integers.
     A null text counts as empty and has no tokens; repeated rows stay repeated; other columns
     of ``docs`` are ignored.  Each text is worked on by itself, so nothing is shuffled.
     """
@@ -192,18 +193,24 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def make():
         coder = WordCoder(shared.value)  # what it remembers lives as long as the Python worker
 
-        def coded(texts: list[bytes]) -> list[tuple[int, str, str]]:
+        def coded(texts: list[bytes]) -> list[tuple]:
             return [
-                (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())
+                (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), *[ids] * with_ids)
                 for ids, decoded in coder.encode([t.decode("utf-8", "replace") for t in texts])
             ]
 
         return coded
 
-    return map_texts(docs, make, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_texts(
+        docs, make, "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * with_ids
+    )
+
+
+def default_vocabulary() -> str:
+    """The word vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the ids and decoded text of every document."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_documents(read_documents(spark, folder), path)
+    return encode_documents(read_documents(spark, folder), default_vocabulary())

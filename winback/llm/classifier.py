@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.llm.texts import SPACES, map_texts, read_documents
@@ -84,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     )
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
     rows = map_texts(
-        known, lambda: lambda texts: [(describe(t),) for t in texts], "features array<double>", {"quality": "quality"}
+        known, lambda: lambda texts: [(describe(t),) for t in texts], "features array<double>", {"quality": F.col("quality")}
     ).collect()
     features = np.array([r["features"] for r in rows], float).reshape(len(rows), len(describe(b"")))
     good = np.array([r["quality"] == "1" for r in rows], bool)
@@ -97,10 +97,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     return {"centre": centre, "spread": spread, "weights": weights}
 
 
-def score(docs: DataFrame, model: dict[str, np.ndarray], threshold: float = 0.3) -> DataFrame:
+def score(
+    docs: DataFrame, model: dict[str, np.ndarray], threshold: float = 0.3, carry: dict[str, Column] | None = None
+) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher for better texts) and ``predicted`` for every whole text.
 
-    A null text is scored as an empty one; repeated rows stay repeated; other columns are ignored.
+    A null text is scored as an empty one; repeated rows stay repeated; other columns are ignored but
+    for those named in ``carry``.
     """
 
     def scores(texts: list[bytes]) -> list[tuple[float]]:
@@ -108,10 +111,16 @@ def score(docs: DataFrame, model: dict[str, np.ndarray], threshold: float = 0.3)
         raw = np.clip(features, -8, 8) @ model["weights"][:-1] + model["weights"][-1]
         return [(x,) for x in (1 / (1 + np.exp(-raw))).tolist()]
 
-    scored = map_texts(docs, lambda: scores, "score double")
+    scored = map_texts(docs, lambda: scores, "score double", carry)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the texts that a classifier learned from ``labels`` predicts to be bad."""
+    scored = score(docs, train(docs, labels), carry={"row": F.struct(*docs.columns)})
+    return scored.where("predicted = 1").select("row.*")
+
+
 def is_held_out(doc_id: str = "doc_id"):
     """One document in five, by the checksum of its id, is never learned from."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0

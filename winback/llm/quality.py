@@ -87,7 +87,7 @@ def judge_documents(
     A null text has no words.  Rows with a null host form one host of their own; repeated rows count
     each time; other columns of ``docs`` are ignored.
     """
-    measured = map_texts(docs, lambda: lambda texts: list(map(measure, texts)), MEASURES, carry={"host": host})
+    measured = map_texts(docs, lambda: lambda texts: list(map(measure, texts)), MEASURES, carry={"host": F.col(host).cast("string")})
     measured = kept_apart(measured.select("*", *(F.expr(e).alias(f"fails_{r}") for r, e in HOST_RULES.items())))
     judged = measured.join(
         host_verdicts(measured, usual).withColumnRenamed("host", "of_host"),

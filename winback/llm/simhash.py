@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.llm.components import connected_components
@@ -138,16 +138,10 @@ def near_fingerprints(fingerprints: DataFrame, most_bits: int = 3) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every document.
-
-    Documents are linked if their fingerprints differ in at most ``most_bits`` bits; the component
-    carries the least id that links lead to.  Null and empty texts have fingerprint zero and are
-    linked like any other.  Rows with a null id take part; a component without any id gets null.
-    Repeated rows stay repeated; other columns of ``docs`` are ignored.
-    """
+def _with_components(docs: DataFrame, shingle: int, most_bits: int, carry: dict[str, Column]) -> DataFrame:
+    """``doc_id``, ``carry``, ``code``, ``root`` (a fingerprint) and ``component_id`` for every document."""
     marked = kept_apart(map_texts(
-        docs, lambda: lambda texts: [(fingerprint(t, shingle),) for t in texts], "code long"
+        docs, lambda: lambda texts: [(fingerprint(t, shingle),) for t in texts], "code long", carry
     ))
     distinct = kept_apart(marked.groupBy("code").agg(F.min("doc_id").alias("first")))
     components = connected_components(near_fingerprints(distinct.select("code"), most_bits))
@@ -155,12 +149,38 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> Da
         "code", "first", F.coalesce("root", "code").alias("root")
     )
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select(F.col("code").alias("of_code"), "component_id")
-    return marked.join(named, F.col("code") == F.col("of_code")).select(
+    return marked.join(rooted.join(least, "root").drop("first"), "code")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every document.
+
+    Documents are linked if their fingerprints differ in at most ``most_bits`` bits; the component
+    carries the least id that links lead to.  Null and empty texts have fingerprint zero and are
+    linked like any other.  Rows with a null id take part; a component without any id gets null.
+    Repeated rows stay repeated; other columns of ``docs`` are ignored.
+    """
+    return _with_components(docs, shingle, most_bits, {}).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
+    """One document of each near-duplicate component: the one with the least id, all columns kept.
+
+    Rows are told apart by id and text, so a repeated row stays once.  A document with an id goes
+    before those without.
+    """
+    keys = {"key": F.xxhash64("doc_id", "text"), "check": F.hash("text", "doc_id")}
+    chosen = (
+        _with_components(docs, shingle, most_bits, keys).groupBy("root")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "check")).alias("best"))
+        .select("best.key", "best.check")
+    )
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *(column.alias(name) for name, column in keys.items()))
+    return rows.join(chosen, ["key", "check"], "left_semi").dropDuplicates(["key", "check"]).select("row.*")
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_documents(spark, folder))

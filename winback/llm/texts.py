@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from winback.sources.storage import join_path, shared_root
 
@@ -22,14 +23,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, "documents.parquet"))
 
 
-def id_and_text(docs: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
-    """Only the columns that text operators read; a null text becomes an empty one.
-
-    ``carry`` maps names of further text columns to the columns of ``docs`` that hold them.
-    """
+def id_and_text(docs: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
+    """Only what text operators read: ``doc_id``, ``text`` (a null one becomes empty) and ``carry``, by name."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-        *(F.col(column).cast("string").alias(name) for name, column in (carry or {}).items()),
+        *(column.alias(name) for name, column in (carry or {}).items()),
     )
 
 
@@ -49,7 +47,7 @@ def map_texts(
     docs: DataFrame,
     make: Callable[[], Callable[[list[bytes]], list[tuple]]],
     schema: str,
-    carry: dict[str, str] | None = None,
+    carry: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id``, the columns of ``carry`` and what a function makes of its UTF-8 text.
 
@@ -58,8 +56,11 @@ def map_texts(
     """
     kinds = {
         "long": pa.int64(), "string": pa.string(), "double": pa.float64(), "array<double>": pa.list_(pa.float64()),
+        "binary": pa.binary(),
     }
     names, types = zip(*((name, kinds[kind]) for name, kind in map(str.split, schema.split(","))), strict=True)
+    given = id_and_text(docs, carry)
+    same = [field for field in given.schema if field.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
@@ -67,14 +68,12 @@ def map_texts(
             texts = batch.column(1).cast(pa.binary())
             for part in portions(pc.binary_length(texts).to_pylist(), PORTION):
                 rows = function(texts[part].to_pylist())
-                same = [batch.column(i)[part] for i in (0, *range(2, batch.num_columns))]
-                yield pa.RecordBatch.from_arrays(
-                    [*same, *map(pa.array, zip(*rows, strict=True), types)], names=["doc_id", *carried, *names]
-                )
-
-    carried = list(carry or {})
-    first = "".join(f"{name} string, " for name in carried)
-    return id_and_text(docs, carry).mapInArrow(run, f"doc_id long, {first}{schema}")
+                kept = [batch.column(i)[part] for i in (0, *range(2, batch.num_columns))]
+                made = map(pa.array, zip(*rows, strict=True), types)
+                yield pa.RecordBatch.from_arrays([*kept, *made], names=[*kept_names, *names])
+
+    kept_names = [field.name for field in same]
+    return given.mapInArrow(run, StructType([*same, *StructType.fromDDL(schema)]))
 
 
 def kept_apart(df: DataFrame) -> DataFrame:
