@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +61,8 @@ def count_shared(
     """What all blocks together count for each key that a block has.
 
     ``keys_of`` gets the ids and texts of a block and returns its distinct keys, sorted, with their
-    counts there.  Returns ``block``, ``range`` and ``totals``; see ``totals_of``.  ``n_even`` and
-    ``n_odd`` add up, over all ranges, the even and odd keys that have a count at all.
+    counts there.  Returns ``block``, ``range`` and ``totals``; see ``totals_of``.  Over all rows,
+    ``even_keys`` and ``even_counts`` add up to how many even keys have a count, and to their counts.
     """
     ranges = size // RANGE_BYTES + 1
 
@@ -81,23 +82,23 @@ def count_shared(
         counts = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("counts").to_pylist()])
         every, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, counts, len(every))
-        there = every[totals > 0] & np.uint64(1)
+        even = totals[(every & np.uint64(1)) == 0]
         answers = np.split(np.minimum(totals, 2**32 - 1).astype("<u4")[place], np.cumsum([len(k) for k in keys])[:-1])
         first = np.arange(len(answers)) == 0
         return pa.table({
             "block": table.column("block"), "range": table.column("range"),
-            "totals": pa.array([x.tobytes() for x in answers], pa.binary()),
-            "n_even": pa.array(first * int((there == 0).sum()), pa.int64()),
-            "n_odd": pa.array(first * int(there.sum()), pa.int64()),
+            "totals": pa.array([zstandard.compress(x.tobytes(), 1) for x in answers], pa.binary()),
+            "even_keys": pa.array(first * int((even > 0).sum()), pa.int64()),
+            "even_counts": pa.array(first * int(even.sum()), pa.int64()),
         })
 
     asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary, counts binary")
     return asked.groupBy("range").applyInArrow(
-        add, "block long, range long, totals binary, n_even long, n_odd long"
+        add, "block long, range long, totals binary, even_keys long, even_counts long"
     )
 
 
 def totals_of(table: pa.Table) -> np.ndarray:
     """A block's totals from ``count_shared``, in the order of its sorted keys."""
     parts = sorted(zip(table.column("range").to_pylist(), table.column("totals").to_pylist(), strict=True))
-    return np.frombuffer(b"".join([x for _, x in parts]), "<u4")
+    return np.frombuffer(b"".join([zstandard.decompress(x) for _, x in parts]), "<u4")
