@@ -53,17 +53,17 @@ def test_ingest_daily_sessions_survive_restart(spark, folder):
     b = _batches()
     _write(spark, folder, 0, b[0])
     _write(spark, folder, 1, b[1])
-    pat = "shop_events_*.parquet"
-    args = dict(max_files_per_trigger=1, pattern=pat)
-    jobs.stream_ingest(spark, folder, f"{out}/ing", f"{out}/ing_ck", **args)
-    jobs.stream_daily_activity(spark, folder, f"{out}/day", f"{out}/day_ck", **args)
-    jobs.stream_sessions(spark, folder, f"{out}/ses", f"{out}/ses_ck", **args)
+    log = f"{folder}/shop_events_*.parquet"
+    args = dict(max_files_per_trigger=1)
+    jobs.stream_ingest(spark, log, f"{out}/ing", f"{out}/ing_ck", **args)
+    jobs.stream_daily_activity(spark, log, f"{out}/day", f"{out}/day_ck", **args)
+    jobs.stream_sessions(spark, log, f"{out}/ses", f"{out}/ses_ck", **args)
     _write(spark, folder, 2, b[2])
-    ing = jobs.stream_ingest(spark, folder, f"{out}/ing", f"{out}/ing_ck", **args)
-    day = jobs.stream_daily_activity(spark, folder, f"{out}/day", f"{out}/day_ck", **args)
-    ses = jobs.stream_sessions(spark, folder, f"{out}/ses", f"{out}/ses_ck", **args)
+    ing = jobs.stream_ingest(spark, log, f"{out}/ing", f"{out}/ing_ck", **args)
+    day = jobs.stream_daily_activity(spark, log, f"{out}/day", f"{out}/day_ck", **args)
+    ses = jobs.stream_sessions(spark, log, f"{out}/ses", f"{out}/ses_ck", **args)
     # a restart with nothing new changes nothing
-    again = jobs.stream_ingest(spark, folder, f"{out}/ing", f"{out}/ing_ck", **args)
+    again = jobs.stream_ingest(spark, log, f"{out}/ing", f"{out}/ing_ck", **args)
 
     batch = _all(spark)
     assert _rows(ing) == _rows(batch) == _rows(again)
@@ -75,3 +75,15 @@ def test_ingest_daily_sessions_survive_restart(spark, folder):
     assert _rows(ses) == _rows(want_ses.select(*ses.columns))
     v1 = [r for r in ses.collect() if r.visitorid == 1]
     assert len(v1) == 1 and v1[0].n_events == 4
+
+
+def test_log_stored_as_folder_is_read_whole(spark):
+    """A log of several part files inside one folder gives the same streams as one batch."""
+    shop = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [r for b in _batches() for r in b]
+    spark.createDataFrame(rows, RAW_EVENT_SCHEMA).repartition(3).write.parquet(f"{shop}/shop_events.parquet")
+    assert _rows(jobs.event_stream_ingest(spark, shop)) == _rows(_all(spark))
+    daily = jobs.streaming_daily_activity(spark, shop)
+    assert daily.agg(F.sum("n_rows")).first()[0] == _all(spark).count()
+    sessions = jobs.streaming_sessions(spark, shop)
+    assert _rows(sessions) == _rows(session_summary(_all(spark)).select(*sessions.columns))

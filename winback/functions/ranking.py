@@ -132,31 +132,29 @@ def value_counts_positions(df: DataFrame, col: str) -> tuple[DataFrame, int]:
     return out, int(totals["cum"])
 
 
-def exact_percentile(df: DataFrame, col: str, p: float) -> float | None:
-    """Linearly interpolated percentile at position ``p * (n - 1)`` (from 0).
+def exact_percentiles(df: DataFrame, col: str, shares: Sequence[float]) -> list[float | None]:
+    """Linearly interpolated percentiles at positions ``p * (n - 1)`` (from 0), all from one histogram.
 
     Works on the distinct-value histogram, so ties shrink the work; only two
-    values reach the driver.  NULLs are ignored; an empty input gives None.
+    values per percentile reach the driver.  NULLs are ignored; an empty input gives None.
     """
+    if not shares:
+        return []
     hist, n = value_counts_positions(df, col)
     if n == 0:
-        return None
-    pos = p * (n - 1)
-    lo = int(math.floor(pos))
-    hi = min(lo + 1, n - 1)
-    frac = pos - lo
+        return [None] * len(shares)
+    positions = [p * (n - 1) for p in shares]
+    wanted = sorted({i for x in positions for i in (math.floor(x), min(math.floor(x) + 1, n - 1))})
     # value at 0-based sorted index i: the smallest value whose cum > i
-    want = sorted({lo, hi})
-    rows = []
-    for i in want:
-        r = (
-            hist.where(F.col("cum") > F.lit(i))
-            .agg(F.min(col).alias("v"))
-            .collect()[0]
-        )
-        rows.append(float(r["v"]))
-    v_lo = rows[0]
-    v_hi = rows[-1]
-    if frac == 0 or v_lo == v_hi:
-        return v_lo
-    return v_lo + (v_hi - v_lo) * frac
+    row = hist.agg(*[F.min(F.when(F.col("cum") > F.lit(i), F.col(col))).alias(str(i)) for i in wanted]).first()
+    found = []
+    for x in positions:
+        low = math.floor(x)
+        a, b = float(row[str(low)]), float(row[str(min(low + 1, n - 1))])
+        found.append(a if x == low or a == b else a + (b - a) * (x - low))
+    return found
+
+
+def exact_percentile(df: DataFrame, col: str, p: float) -> float | None:
+    """One percentile of ``exact_percentiles``."""
+    return exact_percentiles(df, col, [p])[0]

@@ -3,8 +3,9 @@
 A campaign contacts an audience (``risk >= threshold``, or ``risk >=`` the
 exact ``100 - top_pct`` percentile), expects ``floor(sum of audience risk)``
 churners, saves a share ``lift * response`` of them and pays per contact
-and per responding customer.  Many scenarios are priced in one aggregation:
-the scenario grid is a fixed, small table broadcast next to the customers.
+and per responding customer.  Many scenarios are priced in one pass: every customer
+is counted once, under the highest cut that their risk passes, and a scenario adds up
+the few counts at and above its own cut.
 """
 
 from __future__ import annotations
@@ -16,12 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.config import DEFAULT_CAMPAIGN, DEFAULT_LTV, Campaign
-from winback.functions.ranking import exact_percentile, quantile_bin, ranked
+from winback.functions.ranking import exact_percentile, exact_percentiles, quantile_bin, ranked
 
 #: "undefined" marker of cost per save and break-even lift
 UNDEFINED = 1e9
-#: largest scenario grid broadcast next to the customers
-MAX_GRID_ROWS = 10_000
 
 ROI_COLUMNS = [
     "n_total", "n_targeted", "pct_targeted", "churners_baseline", "churn_rate_target", "saves",
@@ -90,24 +89,36 @@ def audience_stats(scored: DataFrame, grid: DataFrame, group: Sequence[str] = ()
     """Per grid row (and ``group``): customers, audience size and exact risk sum at the row's ``cut``.
 
     ``grid`` has a ``cut`` column (NULL: nobody targeted) plus any scenario
-    columns; it is a fixed small table and is broadcast.  Risks are summed
-    as ``decimal(38,18)`` so that truncating the sum does not depend on the
-    order of addition.
+    columns.  Every row of it is returned, also when there are no customers; with ``group``, once
+    per group that has any.  Risks are summed as ``decimal(38,18)`` so that truncating the sum does
+    not depend on the order of addition.
     """
-    n_grid = grid.count()
-    if n_grid > MAX_GRID_ROWS:
-        raise ValueError(f"scenario grid of {n_grid} rows exceeds {MAX_GRID_ROWS}")
-    keys = [c for c in grid.columns]
-    s = scored.select(*group, _risk(scored).alias("risk"))
-    hit = F.col("risk") >= F.col("cut")
+    cuts = sorted(r["cut"] for r in grid.select("cut").where(F.col("cut").isNotNull()).distinct().collect())
+    passes = F.array(*map(F.lit, cuts)).cast("array<double>")
+
+    def level(value: Column) -> Column:
+        return F.size(F.filter(passes, lambda cut: cut <= value))
+
+    risk = F.col("risk")
+    levels = scored.select(*group, _risk(scored).alias("risk")).groupBy(*group, level(risk).alias("_level")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(risk.cast("decimal(38,18)")).alias("_exact"), F.sum(risk).alias("_risks")
+    )
+    wanted = grid.withColumn("_from", F.when(F.col("cut").isNotNull(), level(F.col("cut"))))
+    if group:
+        wanted = wanted.crossJoin(levels.select(*group).distinct())  # scenarios and groups, no customers
+    same = F.lit(True)
+    for name in group:
+        levels = levels.withColumnRenamed(name, f"_of_{name}")
+        same = same & F.col(name).eqNullSafe(F.col(f"_of_{name}"))
+    hit = F.col("_level") >= F.col("_from")
     return (
-        s.crossJoin(F.broadcast(grid))
-        .groupBy(*keys, *group)
+        wanted.join(levels, same, "left")
+        .groupBy(*grid.columns, *group)
         .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if(hit).alias("_t"),
-            F.sum(F.when(hit, F.col("risk").cast("decimal(38,18)"))).alias("_sum"),
-            F.avg(F.when(hit, F.col("risk"))).alias("_mean"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n"),
+            F.coalesce(F.sum(F.when(hit, F.col("_rows"))), F.lit(0)).alias("_t"),
+            F.sum(F.when(hit, F.col("_exact"))).alias("_sum"),
+            F.try_divide(F.sum(F.when(hit, F.col("_risks"))), F.sum(F.when(hit, F.col("_rows")))).alias("_mean"),
         )
     )
 
@@ -152,20 +163,18 @@ def compare_campaigns(scored: DataFrame, scenarios: DataFrame, ltv: float = DEFA
 
     Scenario columns: ``name, cost, discount, lift, response, threshold, top_pct``;
     ``top_pct`` wins over ``threshold``, and 0.5 applies when both are NULL.
-    The scenario table is small by nature and checked before broadcast.
+    All percentile cuts come from one histogram of risk.
     """
-    rows = scenarios.collect() if scenarios.count() <= MAX_GRID_ROWS else None
-    if rows is None:
-        raise ValueError("too many scenarios to price in one pass")
-    grid_rows = []
-    for i, r in enumerate(rows):
-        if r["top_pct"] is not None:
-            cut = audience_cut(scored, top_pct=float(r["top_pct"]))
-        else:
-            cut = float(r["threshold"]) if r["threshold"] is not None else 0.5
-        grid_rows.append((i, r["name"], cut, float(r["cost"]), float(r["discount"]), float(r["lift"]),
-                          float(r["response"]), float(ltv)))
-    grid = _campaign_grid(scored.sparkSession, grid_rows)
+    shares = [r[0] for r in scenarios.select("top_pct").where(F.col("top_pct").isNotNull()).distinct().collect()]
+    found = exact_percentiles(scored.select(_risk(scored).alias("risk")), "risk", [(100.0 - p) / 100.0 for p in shares])
+    cut = F.when(F.col("top_pct").isNull(), F.coalesce(F.col("threshold"), F.lit(0.5)))
+    for share, value in zip(shares, found, strict=True):
+        cut = cut.when(F.col("top_pct") == F.lit(share), F.lit(value).cast("double"))
+    grid = scenarios.select(
+        F.monotonically_increasing_id().alias("scenario_id"), F.col("name").alias("campaign"), cut.cast("double").alias("cut"),
+        *(F.col(c).cast("double").alias(c) for c in ("cost", "discount", "lift", "response")),
+        F.lit(float(ltv)).alias("ltv"),
+    )
     out = _priced(audience_stats(scored, grid), ["scenario_id", "campaign"])
     return out.orderBy("scenario_id").select("campaign", *ROI_COLUMNS)
 

@@ -184,39 +184,44 @@ def evaluation_summary(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def approx_roc_auc(scored: DataFrame, bins: int = 1 << 16, max_rel_error: float = 0.01) -> DataFrame:
-    """ROC AUC from a fixed-size histogram of risk, without sorting the table.
+    """ROC AUC from a histogram of risk, without sorting the table.
 
     Risks are cut into ``bins`` equal-width cells between their minimum and
     maximum; pairs inside one cell count half.  That is exact for tied risks
-    and otherwise off by at most half the in-cell pairs; when that bound
-    could exceed ``max_rel_error`` of the estimate, the exact computation is
-    used instead, so the stated accuracy always holds.
+    and otherwise off by at most half the in-cell pairs.  While that could exceed ``max_rel_error``
+    of the estimate, the cells with different risks are divided again, each between its own
+    smallest and largest risk.
     """
-    s = _clean(scored)
-    lo_hi = s.agg(F.min("risk").alias("lo"), F.max("risk").alias("hi")).collect()[0]
-    if lo_hi["lo"] is None:
-        return roc_auc(scored).withColumnRenamed("auc", "auc_approx")
-    lo, hi = float(lo_hi["lo"]), float(lo_hi["hi"])
-    width = (hi - lo) / bins if hi > lo else 1.0
-    cell = F.least(F.floor((F.col("risk") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-    hist = s.groupBy(cell.alias("cell")).agg(
-        F.count_if(F.col("churned") == 1).alias("pos"),
-        F.count_if(F.col("churned") == 0).alias("neg"),
-        F.countDistinct("risk").alias("nd"),
-    )
-    cum, totals = running_sums(hist, [F.col("cell").asc()], {"cneg": F.col("neg")})
-    r = cum.agg(
-        F.sum((F.col("pos") * (2 * (F.col("cneg") - F.col("neg")) + F.col("neg"))).cast("decimal(38,0)")).alias("tw"),
-        F.sum(F.when(F.col("nd") > 1, F.col("pos") * F.col("neg")).otherwise(0).cast("decimal(38,0)")).alias("loose"),
-    ).collect()[0]
-    n_pos, n_neg = int(hist.agg(F.sum("pos")).collect()[0][0] or 0), int(totals["cneg"] or 0)
-    spark = scored.sparkSession
-    schema = "n_pos bigint, n_neg bigint, auc_approx double"
-    if n_pos == 0 or n_neg == 0:
+    spark, schema = scored.sparkSession, "n_pos bigint, n_neg bigint, auc_approx double"
+    rows = _clean(scored)
+    counts = rows.agg(F.count_if(F.col("churned") == 1), F.count_if(F.col("churned") == 0)).first()
+    n_pos, n_neg = counts
+    if not n_pos or not n_neg:
         return spark.createDataFrame([(n_pos, n_neg, None)], schema)
-    pairs = float(n_pos) * float(n_neg)
-    est = float(r["tw"]) / 2.0 / pairs
-    bound = 0.5 * float(r["loose"]) / pairs
-    if est > 0 and bound <= max_rel_error * est:
-        return spark.createDataFrame([(n_pos, n_neg, est)], schema)
-    return roc_auc(scored).withColumnRenamed("auc", "auc_approx")
+    edges = rows.agg(F.min("risk").alias("low"), F.max("risk").alias("high"))
+    rows = rows.select("risk", "churned").crossJoin(F.broadcast(edges))  # one row
+    settled: DataFrame | None = None
+    while True:
+        share = F.try_divide(F.col("risk") - F.col("low"), F.col("high") - F.col("low"))
+        rows = rows.withColumn("cell", F.least(F.floor(F.coalesce(share, F.lit(0.0)) * bins), F.lit(bins - 1)))
+        cells = rows.groupBy("low", "cell").agg(
+            F.count_if(F.col("churned") == 1).alias("pos"), F.count_if(F.col("churned") == 0).alias("neg"),
+            F.min("risk").alias("first"), F.max("risk").alias("last"),
+        ).checkpoint()
+        every = cells if settled is None else settled.unionByName(cells)
+        cum, _ = running_sums(every, [F.col("first").asc()], {"cneg": F.col("neg")})
+        loose = (F.col("first") < F.col("last")) & (F.col("pos") > 0) & (F.col("neg") > 0)
+        twice, open_pairs = cum.agg(
+            F.sum((F.col("pos") * (2 * (F.col("cneg") - F.col("neg")) + F.col("neg"))).cast("decimal(38,0)")),
+            F.sum(F.when(loose, F.col("pos") * F.col("neg")).otherwise(0).cast("decimal(38,0)")),
+        ).first()
+        if float(open_pairs) <= max_rel_error * float(twice):
+            return spark.createDataFrame([(n_pos, n_neg, float(twice) / 2.0 / n_pos / n_neg)], schema)
+        settled = every.where(~loose)
+        again = every.where(loose).select(
+            F.col("low").alias("was_low"), F.col("cell").alias("was_cell"), F.col("first").alias("low"), F.col("last").alias("high")
+        )
+        rows = rows.select("risk", "churned", F.col("low").alias("was_low"), F.col("cell").alias("was_cell")).join(
+            again, ["was_low", "was_cell"]
+        ).select("risk", "churned", "low", "high")
+        bins = 64  # for each of the cells that are divided

@@ -136,7 +136,7 @@ def number_sessions(
     """Add ``sess_id`` (1, 2, ... per customer in time order) to rows with ``ts`` and ``event_date``."""
     keys = list(keys)
     flagged, days = _day_sessions(rows, keys, timeout_minutes)
-    w = Window.partitionBy(*keys, "event_date").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, "event_date").orderBy("ts")  # rows of equal time count together
     flagged = flagged.withColumn("_in_day", F.sum("_inner_start").over(w))
     day_cols = days.select(*keys, "event_date", "day_start", "sess_before")
     out = flagged.join(day_cols, [*keys, "event_date"]).withColumn(

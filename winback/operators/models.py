@@ -31,6 +31,8 @@ from winback.sources import storage
 MODEL_TYPES = ("logistic", "random_forest", "gbt", "balanced_gbt")
 DEFAULT_MODEL = "balanced_gbt"
 SEED = 42
+#: training rows that one task holds, roughly
+ROWS_PER_PARTITION = 25_000
 
 DEFAULT_PARAMS = {
     "logistic": {"C": 1.0, "maxIter": 1000},
@@ -102,6 +104,7 @@ def fit(
     weighted = model_type in WEIGHTED
     if weighted:
         data = balanced_weights(data, label_col)
+    data = in_fixed_order(data)
     stages = []
     inputs = cols
     if model_type == "logistic":
@@ -114,6 +117,15 @@ def fit(
     return Pipeline(stages=stages).fit(data)
 
 
+def in_fixed_order(rows: DataFrame, key: str = "visitorid") -> DataFrame:
+    """The same rows in the same partitions and order however ``rows`` was partitioned.
+
+    MLlib draws samples per partition and row, so a fit only repeats if these do.
+    """
+    parts = rows.count() // ROWS_PER_PARTITION + 1
+    return rows.repartition(parts, key).sortWithinPartitions(key, *sorted(c for c in rows.columns if c != key))
+
+
 def model_features(model: PipelineModel) -> list[str]:
     """Feature names the model expects, in its order."""
     for st in model.stages:
@@ -146,10 +158,15 @@ def save(model: PipelineModel, path: str, settings: dict | None = None) -> None:
     storage.write_text(_spark(model), storage.join_path(path, "winback_settings.json"), json.dumps(meta))
 
 
+def saved_settings(spark: SparkSession, path: str) -> dict | None:
+    """What was saved beside the model at ``path``; None if there is no complete model."""
+    text = storage.read_text(spark, storage.join_path(path, "winback_settings.json"))
+    return json.loads(text) if text else None
+
+
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     model = PipelineModel.load(path)
-    text = storage.read_text(spark, storage.join_path(path, "winback_settings.json"))
-    return model, json.loads(text) if text else {"features": model_features(model)}
+    return model, saved_settings(spark, path) or {"features": model_features(model)}
 
 
 def _spark(model: PipelineModel) -> SparkSession:

@@ -37,7 +37,9 @@ HLL_LG_K = 16
 
 
 def _approx_distinct(col: str, lg_k: int) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("long")
+    sketch = F.hll_sketch_agg(col, lg_k)
+    # a sketch that was filled directly is estimated from its history; a union only from its content
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).cast("long")
 
 
 def approx_dataset_summary(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

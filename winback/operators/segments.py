@@ -36,22 +36,23 @@ SEGMENT_RULES = (
     ("Hibernating", (1, 2), (1, 2), (1, 2)),
 )
 
-#: short description and suggested action per segment (our own wording)
-SEGMENT_TEXT = {
-    "Champions": ("Bought recently, often and in volume", "Reward them and offer early access"),
-    "Loyal": ("Steady buyers who answer promotions", "Upsell and ask for reviews"),
-    "PotentialLoyalist": ("Recent buyers with growing orders", "Invite to the loyalty programme and cross-sell"),
-    "Recent": ("Started buying only lately", "Onboard them and build a buying habit"),
-    "Promising": ("Recent but small buyers", "Raise awareness with trials and samples"),
-    "NeedsAttn": ("Middling buyers who are slipping", "Time-limited offers to re-engage"),
-    "AboutToSleep": ("Buying less and less", "Send relevant content and a discount"),
-    "AtRisk": ("Large buyers who have gone quiet", "Personal win-back messages with strong incentives"),
-    "CantLose": ("Top buyers who stopped buying", "High-touch outreach before a competitor wins them"),
-    "Hibernating": ("Low activity on every measure", "Occasional promotions, or let them go"),
-}
 GENERIC_TEXT = ("Customers of this group", "Review the group and choose an action")
 
 
+def segment_texts(rules=SEGMENT_RULES) -> dict[str, tuple[str, str]]:
+    """Description and suggested action of each segment, worded from the middle of its score ranges."""
+    texts = {}
+    for name, *ranges in rules:
+        recent, often, much = (sum(r) / 2 for r in ranges)
+        last = "lately" if recent > 3 else "some time ago" if recent > 2 else "long ago"
+        orders = "many" if often > 3 else "some" if often > 2 else "few"
+        amount = "large" if much > 3 else "medium" if much > 2 else "small"
+        aim = "Keep" if recent > 3 else "Win back"
+        means = "with personal service" if often + much > 6 else "with an offer" if often + much > 3 else "at low cost"
+        texts[name] = (f"Last bought {last}: {orders} orders, {amount} volume", f"{aim} {means}")
+    return texts
+
+
 def rfm_scores(
     features: DataFrame,
     r_col: str | None = RFM_MEASURES[0],
@@ -103,7 +104,7 @@ def rfm_segments(scores: DataFrame, rules=SEGMENT_RULES) -> DataFrame:
 
 
 def _text_lookup(seg: Column, which: int) -> Column:
-    m = F.create_map(*[x for k, v in SEGMENT_TEXT.items() for x in (F.lit(k), F.lit(v[which]))])
+    m = F.create_map(*[x for k, v in segment_texts().items() for x in (F.lit(k), F.lit(v[which]))])
     return F.coalesce(F.element_at(m, seg), F.lit(GENERIC_TEXT[which]))
 
 

@@ -66,7 +66,8 @@ def churn_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     sf = split_feature_table(spark, source_dir)
     model = models.fit(sf.where(F.col("split") == "train"), FEATURE_COLUMNS, models.DEFAULT_MODEL)
     models.save(model, default_model_path(spark, source_dir),
-                {"model_type": models.DEFAULT_MODEL, "seed": models.SEED, **models.DEFAULT_PARAMS[models.DEFAULT_MODEL]})
+                {"source": _source_state(spark, source_dir), "model_type": models.DEFAULT_MODEL, "seed": models.SEED,
+                 **models.DEFAULT_PARAMS[models.DEFAULT_MODEL]})
     scored = models.score(model, sf, keep=("split", "visitorid", "churned"))
     scored = storage.write_table(scored, out_path(spark, source_dir, "split_scores"))
     rows = []
@@ -82,9 +83,15 @@ def churn_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.write_table(metrics, out_path(spark, source_dir, "model_metrics"))
 
 
+def _source_state(spark: SparkSession, source_dir: str) -> dict:
+    return storage.fingerprint(spark, [storage.join_path(source_dir, "shop_events.parquet")])
+
+
 def _default_model(spark: SparkSession, source_dir: str):
+    """The saved default model; it is trained first if there is none or the event log has changed."""
     path = default_model_path(spark, source_dir)
-    if not storage.path_exists(spark, storage.join_path(path, "winback_settings.json")):
+    settings = models.saved_settings(spark, path)
+    if settings is None or settings.get("source") != _source_state(spark, source_dir):
         churn_model_training(spark, source_dir)
     return models.load(spark, path)
 
@@ -134,11 +141,12 @@ def compare_models(spark: SparkSession, source_dir: str, types: tuple[str, ...]
         try:
             model = models.fit(train, FEATURE_COLUMNS, t)
             s = models.score(model, test, keep=("visitorid", "churned"))
+            s = storage.write_table(s, out_path(spark, source_dir, f"compared_{t}"))
             r = evaluation.evaluation_summary(s).collect()[0]
             rows.append((t, r["auc"], r["average_precision"], r["precision"], r["recall"], r["f1"], None))
         except Exception as exc:  # a failed fit becomes a row with its message
             log.warning("model %s failed: %s", t, exc)
-            rows.append((t, None, None, None, None, None, str(exc)[:500]))
+            rows.append((t, None, None, None, None, None, str(exc)))
     df = spark.createDataFrame(
         rows, "model string, auc double, average_precision double, precision double, recall double, f1 double, error string"
     )

@@ -8,9 +8,8 @@ partitioned by ``event_date`` so that window filters prune whole days.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,28 +91,6 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class CleaningReport:
-    """How many rows cleaning dropped."""
-
-    n_input: int
-    n_kept: int
-
-    @property
-    def n_dropped(self) -> int:
-        return self.n_input - self.n_kept
-
-    @property
-    def dropped_share(self) -> float:
-        return self.n_dropped / self.n_input if self.n_input else 0.0
-
-
-def cleaning_report(raw: DataFrame) -> CleaningReport:
-    """Counts of input and kept rows in one pass over the raw log."""
-    r = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(valid_row()).alias("k")).collect()[0]
-    return CleaningReport(int(r["n"]), int(r["k"]))
-
-
 def ingest_events(
     spark: SparkSession,
     source: str,
@@ -124,20 +101,26 @@ def ingest_events(
     """Clean the raw log at ``source`` into a table at ``target`` partitioned by ``event_date``.
 
     The stored table is reused while its source is unchanged, unless
-    ``refresh`` is set.  Dropped rows are reported in the log.
+    ``refresh`` is set.  Rows are gathered by date before writing, so the
+    number of files follows the amount of data; input and kept rows are counted in the same
+    pass and reported in the log.
     """
+    report = Observation("event ingest")
+    built = []
+
     def build() -> DataFrame:
-        raw = read_raw_events(spark, source, fmt)
-        rep = cleaning_report(raw)
-        log.info(
-            "event ingest: kept %d of %d rows, dropped %d (%.4f%%)",
-            rep.n_kept, rep.n_input, rep.n_dropped, 100 * rep.dropped_share,
+        built.append(report)
+        raw = read_raw_events(spark, source, fmt).observe(
+            report, F.count(F.lit(1)).alias("n_input"), F.count_if(valid_row()).alias("n_kept")
         )
-        return clean_events(raw)
+        return clean_events(raw).hint("rebalance", "event_date")
 
     if not storage.path_exists(spark, source):
         raise FileNotFoundError(source)
     stored = storage.stored(spark, target, build, [source], refresh, partition_by=["event_date"])
+    for counts in built:
+        n, kept = counts.get["n_input"], counts.get["n_kept"]
+        log.info("event ingest: kept %d of %d rows, dropped %d (%.4f%%)", kept, n, n - kept, 100 * (n - kept) / max(n, 1))
     return stored.select(*CLEAN_COLUMNS)
 
 

@@ -74,9 +74,8 @@ def load_category_tree(spark: SparkSession, path: str, target: str, refresh: boo
 
 
 def read_scenarios(spark: SparkSession, path: str) -> DataFrame:
-    """Campaign scenarios with a row number that keeps the file's order."""
-    df = read_typed(spark, path, SCENARIO_SCHEMA)
-    return df
+    """Campaign scenarios with their declared types, in the file's order."""
+    return read_typed(spark, path, SCENARIO_SCHEMA)
 
 
 __all__ = [

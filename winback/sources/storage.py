@@ -1,13 +1,13 @@
 """Where stored tables live, and reuse of a stored table until a refresh.
 
 Stored tables go under one root folder.  Unless a caller passes a root, it
-is a folder inside the session's checkpoint directory
-(``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``), which on a
-cluster is shared storage that every executor can reach.
+is the folder that ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``)
+names, which on a cluster is shared storage that every executor can reach.
+It stays the same in later sessions, so they find the tables again.
 
-A stored table records a fingerprint of the inputs it was built from; it
-is reused while the fingerprint matches and rebuilt when the inputs change
-or a refresh is requested.  File checks go through Hadoop's FileSystem, so
+A stored table records its schema, a fingerprint of the inputs it was built
+from, the settings of the build and ``TABLE_VERSION``; it is reused while all
+of them match and rebuilt when one changes or a refresh is requested.  File checks go through Hadoop's FileSystem, so
 paths may be on any store Spark can write to.
 """
 
@@ -19,7 +19,10 @@ import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+#: to be raised when stored tables of an earlier release must be built anew
+TABLE_VERSION = 2
 _MARKER = "_winback_source.json"
 
 
@@ -47,7 +50,11 @@ def join_path(*parts: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; an error when none is set."""
+    """The configured checkpoint folder; an error when none is set.
+
+    Spark keeps a session's own checkpoints in a folder with a random name
+    inside it; tables that outlive the session lie beside that one.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
@@ -61,7 +68,7 @@ def shared_root(spark: SparkSession) -> str:
         d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("no checkpoint directory: set spark.checkpoint.dir to a shared folder")
-    return d
+    return str(sc._jvm.org.apache.hadoop.fs.Path(d).getParent().toString())
 
 
 def table_root(spark: SparkSession, *inputs: str, root: str | None = None) -> str:
@@ -111,14 +118,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def is_current(spark: SparkSession, path: str, inputs: list[str]) -> bool:
-    """True when ``path`` holds a complete table built from the current ``inputs``."""
-    if not path_exists(spark, join_path(path, "_SUCCESS")):
-        return False
-    text = read_text(spark, join_path(path, _MARKER))
-    return text is not None and json.loads(text) == fingerprint(spark, inputs)
-
-
 def stored(
     spark: SparkSession,
     path: str,
@@ -126,22 +125,31 @@ def stored(
     inputs: list[str],
     refresh: bool = False,
     partition_by: list[str] | None = None,
+    settings: dict | None = None,
 ) -> DataFrame:
     """Return the table stored at ``path``, building and writing it first if needed.
 
     The table is rebuilt when ``refresh`` is set, when it is absent or
-    incomplete, or when the fingerprint of ``inputs`` changed.
+    incomplete, or when its ``inputs`` or ``settings`` changed.
     """
-    if refresh or not is_current(spark, path, inputs):
-        write_table(build(), path, partition_by)
-        write_text(spark, join_path(path, _MARKER), json.dumps(fingerprint(spark, inputs)))
-    return spark.read.parquet(path)
+    marker = join_path(path, _MARKER)
+    state = {"inputs": fingerprint(spark, inputs), "settings": settings or {}, "version": TABLE_VERSION}
+    text = read_text(spark, marker) if path_exists(spark, join_path(path, "_SUCCESS")) else None
+    found = json.loads(text) if text else {}
+    if refresh or {k: found.get(k) for k in state} != state:
+        table = write_table(build(), path, partition_by)
+        write_text(spark, marker, json.dumps({**state, "schema": table.schema.jsonValue()}))
+        return table
+    return spark.read.schema(StructType.fromJson(found["schema"])).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return a reader of the written table."""
+    """Overwrite ``path`` with ``df`` and return a reader of the written table.
+
+    The reader knows the schema, so that a table without rows, which has no files, can be read.
+    """
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

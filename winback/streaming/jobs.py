@@ -11,18 +11,16 @@ from winback.sources.events import CLEAN_COLUMNS, RAW_EVENT_SCHEMA, clean_events
 
 
 def raw_event_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, pattern: str | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The raw log as a stream from the folder ``source`` that new Parquet files arrive in.
+    """The raw log as a stream of the Parquet files at ``source``.
 
-    ``pattern`` (a file-name glob) limits the stream to matching files, for
-    a folder that also holds other tables.
+    ``source`` is a folder that new files arrive in, or a path with wildcards; what it matches
+    may be files or folders of part files.
     """
     r = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
     return r.parquet(source)
 
 
@@ -35,22 +33,20 @@ def _run(writer, checkpoint: str) -> None:
 
 def stream_ingest(
     spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Append cleaned rows to ``table`` (partitioned by ``event_date``); returns the table.
 
     The file sink commits each micro-batch once, recorded in its own log, so
     a restart with the same checkpoint neither loses nor repeats rows.
     """
-    clean = clean_events(raw_event_stream(spark, source, max_files_per_trigger, pattern))
+    clean = clean_events(raw_event_stream(spark, source, max_files_per_trigger))
     w = clean.writeStream.format("parquet").partitionBy("event_date").option("path", table)
     _run(w, checkpoint)
-    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(table).select(*CLEAN_COLUMNS)
 
 
 def stream_daily_activity(
     spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Daily row and visitor counts per event value, updated after every micro-batch.
 
@@ -75,7 +71,7 @@ def stream_daily_activity(
         (res.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(daily))
 
-    _run(raw_event_stream(spark, source, max_files_per_trigger, pattern).writeStream.foreachBatch(apply), checkpoint)
+    _run(raw_event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
     if not storage.path_exists(spark, daily):
         return spark.createDataFrame([], "event_date date, event string, n_rows bigint, n_visitors bigint")
     return spark.read.parquet(daily).select("event_date", "event", "n_rows", "n_visitors")
@@ -83,7 +79,6 @@ def stream_daily_activity(
 
 def stream_sessions(
     spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Per-visitor sessions kept current, with late rows merged into the sessions they belong to.
 
@@ -104,7 +99,7 @@ def stream_sessions(
         sess = session_summary(touched)
         sess.write.mode("overwrite").parquet(storage.join_path(versions, f"batch_id={batch_id}"))
 
-    _run(raw_event_stream(spark, source, max_files_per_trigger, pattern).writeStream.foreachBatch(apply), checkpoint)
+    _run(raw_event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
     return current_sessions(spark, versions)
 
 
@@ -120,28 +115,25 @@ def current_sessions(spark: SparkSession, versions: str) -> DataFrame:
     return all_v.join(latest, ["visitorid", "batch_id"]).select(*cols)
 
 
-#: the raw event files inside a folder of shop tables
-EVENT_FILES = "shop_events*.parquet"
-
-
-def _paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+def _paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str, str]:
+    """The raw log inside a folder of shop tables, and where a stream keeps its results and progress."""
     root = storage.join_path(storage.table_root(spark, source_dir), f"stream_{name}")
-    return root, storage.join_path(root, "_checkpoint")
+    return storage.join_path(source_dir, "shop_events*.parquet"), root, storage.join_path(root, "_checkpoint")
 
 
 def event_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream ``shop_events`` files of ``source_dir`` into the clean event table."""
-    root, ck = _paths(spark, source_dir, "ingest")
-    return stream_ingest(spark, source_dir, storage.join_path(root, "clean_events"), ck, pattern=EVENT_FILES)
+    source, root, ck = _paths(spark, source_dir, "ingest")
+    return stream_ingest(spark, source, storage.join_path(root, "clean_events"), ck)
 
 
 def streaming_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily activity counts kept from the ``shop_events`` stream of ``source_dir``."""
-    root, ck = _paths(spark, source_dir, "daily")
-    return stream_daily_activity(spark, source_dir, root, ck, pattern=EVENT_FILES)
+    source, root, ck = _paths(spark, source_dir, "daily")
+    return stream_daily_activity(spark, source, root, ck)
 
 
 def streaming_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-visitor sessions kept from the ``shop_events`` stream of ``source_dir``."""
-    root, ck = _paths(spark, source_dir, "sessions")
-    return stream_sessions(spark, source_dir, root, ck, pattern=EVENT_FILES)
+    source, root, ck = _paths(spark, source_dir, "sessions")
+    return stream_sessions(spark, source, root, ck)
