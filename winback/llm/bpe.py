@@ -17,6 +17,7 @@ from itertools import chain
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from winback.llm.texts import map_texts, read_documents
 
@@ -24,6 +25,8 @@ from winback.llm.texts import map_texts, read_documents
 _BLANKS = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 #: the pieces of a word, as the vocabulary's pre-tokenizer cuts them
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: letters about which Unicode's versions, and so Python and the vocabulary's library, may disagree
+_UNSETTLED = regex.compile(r"[\u0530-\U0010ffff]")
 _NO_PAIR = np.iinfo(np.int64).max
 #: words a task remembers; a full memory is emptied, which costs time and changes no result
 _REMEMBERED = 500_000
@@ -54,7 +57,9 @@ def load_vocabulary(path: str) -> dict:
     pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
     keys = np.array([vocab[a] * len(tokens) + vocab[b] for a, b in pairs], np.int64)
     order = np.argsort(keys, kind="stable")
+    model = {"type": "BPE", "vocab": {}, "merges": []}
     return {
+        "rules": json.dumps({**content, "added_tokens": [], "model": model}),  # how texts become words
         "tokens": tokens,
         "special": {t["content"]: t["id"] for t in content["added_tokens"]},
         "inner": np.array([vocab[x] for x in letters], np.int64),
@@ -127,9 +132,13 @@ class WordCoder:
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary["special"])) + ")")
         self.piece = regex.compile(_PIECE)
         self.blanks = regex.compile(_BLANKS)
+        self.rules = Tokenizer.from_str(vocabulary["rules"])
 
     def _learn(self, words: list[str]) -> None:
-        pieces = [self.piece.findall(w) for w in words]
+        pieces = [
+            [w[a:b] for _, (a, b) in self.rules.pre_tokenizer.pre_tokenize_str(w)] if _UNSETTLED.search(w)
+            else self.piece.findall(w) for w in words
+        ]
         distinct = list(dict.fromkeys(chain.from_iterable(pieces)))
         coded = {}
         if distinct:
@@ -147,9 +156,12 @@ class WordCoder:
             )
 
     def _split(self, text: str) -> list[str]:
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        text = text.lower()
+        if text.isascii():
+            text = text.lower()
+        elif _UNSETTLED.search(text):
+            text = self.rules.normalizer.normalize_str(text)
+        else:
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # blanks to str.split(), not to Unicode
             return [w for w in self.blanks.split(text) if w]
         return text.split()
