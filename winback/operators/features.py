@@ -6,12 +6,12 @@ never lands in one task:
 1. Events meet the labels on ``(visitorid, event_date)``: each label row is
    expanded to the dates of its observation window, so the join shuffles
    on the pair and a heavy customer spreads over its active days.
-2. Sessions are found by a window over ``(keys, event_date)``, which the
-   join's partitioning already satisfies (no further shuffle), plus a small
-   per-day table that carries the last time of the previous active day.
-3. Everything else is aggregated at the ``(keys, itemid)`` and
-   ``(keys, transactionid)`` grains with map-side partial aggregation, and
-   the per-customer results are joined back to the labels.
+2. Sessions are found by a window over ``(keys, event_date, hour)``, plus a small
+   per-hour table that carries the last time of the previous active hour, so
+   that one task gets no more than an hour of a customer.
+3. Features that need items, orders or sessions are aggregated from one
+   stored table of ``(keys, hour, itemid, order)`` counts; the others come from a
+   single aggregation per customer with map-side partial results.
 
 ``keys`` is the customer key of the label table: ``["visitorid"]``, or for
 example ``["split", "visitorid"]`` to build several label sets in one pass;
@@ -30,6 +30,8 @@ from winback.functions.columns import clip, ratio_or, whole_days
 from winback.sources.events import CART, PURCHASE, VIEW
 from winback.sources.storage import shared_root
 
+#: the stretch of time that one task sees of a customer
+SLOT = ["event_date", "hour"]
 EVENT_COLUMNS = ["ts", "visitorid", "event", "itemid", "transactionid"]
 
 FAMILIES = {
@@ -100,34 +102,26 @@ def observation_events(events: DataFrame, labels: DataFrame) -> DataFrame:
     return windowed_events(events, labels).select(*EVENT_COLUMNS)
 
 
-def _day_sessions(obs: DataFrame, keys: list[str], timeout: int) -> tuple[DataFrame, DataFrame]:
-    """Rows with an in-day session-start flag, and the per-day table of session counts.
+def _with_inner_starts(obs: DataFrame, keys: list[str], timeout: int) -> DataFrame:
+    """Rows with their ``hour`` and whether they start a session after another row of that hour.
 
     A row starts a session when its time is strictly more than ``timeout``
     after the customer's previous row; rows with equal times share one.
     """
-    w = Window.partitionBy(*keys, "event_date").orderBy("ts")
-    prev = F.lag("ts").over(w)
-    rows = obs.withColumn(
+    prev = F.lag("ts").over(Window.partitionBy(*keys, *SLOT).orderBy("ts"))
+    return obs.withColumn("hour", F.hour("ts")).withColumn(
         "_inner_start", (prev.isNotNull() & (F.col("ts") > prev + _timeout(timeout))).cast("int")
     )
-    days = rows.groupBy(*keys, "event_date").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.sum("_inner_start").alias("inner_starts"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    wd = Window.partitionBy(*keys).orderBy("event_date")
-    prev_last = F.lag("last_ts").over(wd)
-    day_start = (prev_last.isNull() | (F.col("first_ts") > prev_last + _timeout(timeout))).cast("long")
-    days = days.withColumn("starts", F.col("inner_starts") + day_start).withColumn(
-        "day_start", day_start
-    )
-    days = days.withColumn(
-        "sess_before",
-        F.coalesce(F.sum("starts").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    return rows, days
+
+
+def _slot_starts(slots: DataFrame, keys: list[str], timeout: int) -> DataFrame:
+    """Add ``slot_start`` (1 if the hour's first row starts a session) and ``starts`` to the per-hour table.
+
+    ``slots`` has the first and last time and the ``inner_starts`` of each active hour.
+    """
+    prev_last = F.lag("last_ts").over(Window.partitionBy(*keys).orderBy(*SLOT))
+    slot_start = (prev_last.isNull() | (F.col("first_ts") > prev_last + _timeout(timeout))).cast("long")
+    return slots.withColumn("slot_start", slot_start).withColumn("starts", F.col("inner_starts") + F.col("slot_start"))
 
 
 def number_sessions(
@@ -135,14 +129,19 @@ def number_sessions(
 ) -> DataFrame:
     """Add ``sess_id`` (1, 2, ... per customer in time order) to rows with ``ts`` and ``event_date``."""
     keys = list(keys)
-    flagged, days = _day_sessions(rows, keys, timeout_minutes)
-    w = Window.partitionBy(*keys, "event_date").orderBy("ts")  # rows of equal time count together
-    flagged = flagged.withColumn("_in_day", F.sum("_inner_start").over(w))
-    day_cols = days.select(*keys, "event_date", "day_start", "sess_before")
-    out = flagged.join(day_cols, [*keys, "event_date"]).withColumn(
-        "sess_id", (F.col("sess_before") + F.col("day_start") + F.col("_in_day")).cast("int")
+    flagged = _with_inner_starts(rows, keys, timeout_minutes)
+    slots = _slot_starts(
+        flagged.groupBy(*keys, *SLOT).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("_inner_start").alias("inner_starts")
+        ), keys, timeout_minutes,
     )
-    return out.drop("_inner_start", "_in_day", "day_start", "sess_before")
+    earlier = Window.partitionBy(*keys).orderBy(*SLOT).rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.coalesce(F.sum("starts").over(earlier), F.lit(0)) + F.col("slot_start")).alias("_before")
+    w = Window.partitionBy(*keys, *SLOT).orderBy("ts")  # rows of equal time count together
+    out = flagged.withColumn("_in_slot", F.sum("_inner_start").over(w)).join(
+        slots.select(*keys, *SLOT, before), [*keys, *SLOT]
+    ).withColumn("sess_id", (F.col("_before") + F.col("_in_slot")).cast("int"))
+    return out.select(*rows.columns, "sess_id")
 
 
 def sessionize(
@@ -211,63 +210,53 @@ def feature_matrix(
     mid = F.col("obs_start") + (F.col("obs_end") - F.col("obs_start")) / 2
     first_half = ts < mid
 
-    # One shuffle of the events, on (keys, event_date): the session window and the
-    # fine-grained aggregate below both use that partitioning, and every later
-    # aggregate reads the (much smaller) fine-grained table.
-    flagged, _ = _day_sessions(obs, keys, timeout_minutes)
-    order_id = F.when(is_p, F.col("transactionid")).alias("order_id")
-    fine = flagged.groupBy(*keys, "event_date", "itemid", order_id).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_v).alias("nv"),
-        F.count_if(is_c).alias("nc"),
-        F.count_if(is_p).alias("np"),
-        F.max(F.when(is_v, ts)).alias("last_v"),
-        F.max(F.when(is_c, ts)).alias("last_c"),
-        F.max(F.when(is_p, ts)).alias("last_p"),
-        F.min(ts).alias("first_any"),
-        F.max(ts).alias("last_any"),
-        F.count_if(first_half).alias("a1"),
-        F.count_if(first_half & is_p).alias("p1"),
-        F.sum("_inner_start").alias("inner_starts"),
-    )
-    per_item = fine.groupBy(*keys, "itemid").agg(
-        *[F.sum(c).alias(c) for c in ("n", "nv", "nc", "np", "a1", "p1")],
-        *[F.max(c).alias(c) for c in ("last_v", "last_c", "last_p", "last_any")],
-    )
-    has_item = F.col("itemid").isNotNull()
-    per_cust = per_item.groupBy(*keys).agg(
-        F.sum("n").alias("total_events"),
-        F.sum("nv").alias("view_count"),
-        F.sum("nc").alias("addtocart_count"),
-        F.sum("np").alias("transaction_count"),
-        F.count_if(has_item & (F.col("nv") > 0)).alias("uniq_view"),
-        F.count_if(has_item & (F.col("nc") > 0)).alias("uniq_addtocart"),
-        F.count_if(has_item & (F.col("np") > 0)).alias("uniq_transaction"),
-        F.sum(F.when(has_item, F.col("np")).otherwise(0)).alias("total_items"),
-        F.count("itemid").alias("uniq_items"),
-        F.max("n").alias("fav_item_visits"),
-        F.max("last_v").alias("last_v"),
-        F.max("last_c").alias("last_c"),
-        F.max("last_p").alias("last_p"),
-        F.max("last_any").alias("last_any"),
-        F.sum("a1").alias("a1"),
-        F.sum("p1").alias("p1"),
-    )
+    sums = {
+        "n": F.count(F.lit(1)), "nv": F.count_if(is_v), "nc": F.count_if(is_c), "np": F.count_if(is_p),
+        "a1": F.count_if(first_half), "p1": F.count_if(first_half & is_p),
+    }
+    latest = {
+        "last_v": F.max(F.when(is_v, ts)), "last_c": F.max(F.when(is_c, ts)), "last_p": F.max(F.when(is_p, ts)),
+        "last_any": F.max(ts),
+    }
+    names = {"total_events": "n", "view_count": "nv", "addtocart_count": "nc", "transaction_count": "np", "a1": "a1", "p1": "p1"}
+    fine = None
+    if {"frequency", "monetary", "category"} & set(fams):
+        order_id = F.when(is_p, F.col("transactionid")).alias("order_id")
+        shared_root(obs.sparkSession)
+        # several aggregates read this table: it is stored, so that events meet labels once
+        fine = _with_inner_starts(obs, keys, timeout_minutes).groupBy(*keys, *SLOT, "itemid", order_id).agg(
+            *(c.alias(k) for k, c in {**sums, **latest}.items()), F.min(ts).alias("first_any"),
+            F.sum("_inner_start").alias("inner_starts"),
+        ).checkpoint()
+        per_item = fine.groupBy(*keys, "itemid").agg(
+            *(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in latest)
+        )
+        has_item = F.col("itemid").isNotNull()
+        per_cust = per_item.groupBy(*keys).agg(
+            *(F.sum(c).alias(k) for k, c in names.items()),
+            F.count_if(has_item & (F.col("nv") > 0)).alias("uniq_view"),
+            F.count_if(has_item & (F.col("nc") > 0)).alias("uniq_addtocart"),
+            F.count_if(has_item & (F.col("np") > 0)).alias("uniq_transaction"),
+            F.sum(F.when(has_item, F.col("np")).otherwise(0)).alias("total_items"),
+            F.count("itemid").alias("uniq_items"),
+            F.max("n").alias("fav_item_visits"),
+            *(F.max(c).alias(c) for c in latest),
+        )
+    else:
+        per_cust = obs.groupBy(*keys).agg(
+            *(sums[c].alias(k) for k, c in names.items()), *(c.alias(k) for k, c in latest.items())
+        )
     out = labels.select(*keys, F.col("churned").cast("int").alias("churned"), "obs_end").join(
         per_cust, keys, "left"
     )
 
     if "frequency" in fams:
-        days = fine.groupBy(*keys, "event_date").agg(
-            F.min("first_any").alias("first_ts"),
-            F.max("last_any").alias("last_ts"),
-            F.sum("inner_starts").alias("inner_starts"),
+        slots = fine.groupBy(*keys, *SLOT).agg(
+            F.min("first_any").alias("first_ts"), F.max("last_any").alias("last_ts"), F.sum("inner_starts").alias("inner_starts")
         )
-        wd = Window.partitionBy(*keys).orderBy("event_date")
-        prev_last = F.lag("last_ts").over(wd)
-        day_start = (prev_last.isNull() | (F.col("first_ts") > prev_last + _timeout(timeout_minutes))).cast("long")
-        per_day = days.withColumn("starts", F.col("inner_starts") + day_start).groupBy(*keys).agg(
-            F.sum("starts").alias("session_count"), F.count(F.lit(1)).alias("active_days")
+        per_day = (
+            _slot_starts(slots, keys, timeout_minutes).groupBy(*keys, "event_date").agg(F.sum("starts").alias("starts"))
+            .groupBy(*keys).agg(F.sum("starts").alias("session_count"), F.count(F.lit(1)).alias("active_days"))
         )
         out = out.join(per_day, keys, "left")
     if "monetary" in fams:
@@ -297,15 +286,14 @@ def feature_matrix(
         "days_since_purchase": whole_days(F.col("last_p"), F.col("obs_end")),
         "days_since_any": whole_days(F.col("last_any"), F.col("obs_end")),
         "view_count": V, "addtocart_count": C, "transaction_count": P, "total_events": n,
-        "uniq_view": F.col("uniq_view"), "uniq_addtocart": F.col("uniq_addtocart"),
-        "uniq_transaction": F.col("uniq_transaction"),
+        **{c: F.col(c) for c in ("uniq_view", "uniq_addtocart", "uniq_transaction") if fine is not None},
         "active_days": F.col("active_days") if "frequency" in fams else None,
         "session_count": F.col("session_count") if "frequency" in fams else None,
         "avg_evts_per_sess": (
             F.when(F.col("session_count") > 0, n / F.col("session_count")) if "frequency" in fams else None
         ),
         "txn_count": F.col("txn_count") if "monetary" in fams else None,
-        "total_items": F.col("total_items"),
+        "total_items": F.col("total_items") if fine is not None else None,
         "avg_items_per_txn": (
             F.when(has_rows, ratio_or(F.col("total_items"), F.coalesce(F.col("txn_count"), F.lit(0))))
             if "monetary" in fams else None
@@ -317,11 +305,14 @@ def feature_matrix(
         "activity_trend": activity,
         "purchase_trend": clip((p2 - p1) / (p1 + eps), -10.0, 10.0),
         "is_declining": F.when(has_rows, (activity < F.lit(-0.2)).cast("int")),
-        "uniq_items": F.col("uniq_items"),
-        "diversity_ratio": F.when(n > 0, F.col("uniq_items") / n),
-        "fav_item_visits": F.col("fav_item_visits"),
-        "repeat_rate": F.when(n > 0, F.lit(1.0) - F.col("uniq_items") / n),
     }
+    if "category" in fams:
+        exprs |= {
+            "uniq_items": F.col("uniq_items"),
+            "diversity_ratio": F.when(n > 0, F.col("uniq_items") / n),
+            "fav_item_visits": F.col("fav_item_visits"),
+            "repeat_rate": F.when(n > 0, F.lit(1.0) - F.col("uniq_items") / n),
+        }
     raw = out.select(
         *keys, "churned",
         *[
