@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import features as feats
+from winback.operators import history
 from winback.operators import labels as lab
 from winback.plans.common import default_labels, events, out_path
 from winback.sources.storage import write_table
@@ -38,6 +39,21 @@ def rolling_churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return lab.rolling_churn_labels(events(spark, source_dir))
 
 
+def churn_trend_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly churn rates for a retention dashboard."""
+    return history.churn_trend(events(spark, source_dir))
+
+
+def monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeat purchases by month of first purchase."""
+    return history.monthly_retention(events(spark, source_dir))
+
+
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly moves of customers between RFM segments."""
+    return history.segment_migration(events(spark, source_dir))
+
+
 def observation_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ev = events(spark, source_dir)
     return feats.observation_events(ev, lab.churn_labels(ev))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.operators import attribution, evaluation, models
+from winback.operators import attribution, evaluation, history, models
 from winback.operators.features import FEATURE_COLUMNS
 from winback.plans.common import default_features, out_path, split_features
 from winback.sources import storage
@@ -40,7 +40,9 @@ def _train_and_score(spark: SparkSession, source_dir: str, model_type: str, name
     train = sf.where(F.col("split") == "train")
     test = sf.where(F.col("split") == "test")
     model = models.fit(train, FEATURE_COLUMNS, model_type)
-    models.save(model, out_path(spark, source_dir, f"model_{name}"), {"model_type": model_type, "seed": models.SEED})
+    models.save(model, out_path(spark, source_dir, f"model_{name}"), {
+        "source": _source_state(spark, source_dir), "model_type": model_type, "seed": models.SEED,
+    })
     scored = models.score(model, test, keep=("visitorid", "churned"))
     return scored.select("visitorid", "churned", "risk")
 
@@ -129,6 +131,32 @@ def feature_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.tree_shap(spark, default_model_path(spark, source_dir), feature_table(spark, source_dir))
 
 
+def _trained(spark: SparkSession, source_dir: str, model_type: str) -> str:
+    """Path of the saved model of a type; it is trained first if there is none or the event log has changed."""
+    path = out_path(spark, source_dir, f"model_{model_type}")
+    settings = models.saved_settings(spark, path)
+    if settings is None or settings.get("source") != _source_state(spark, source_dir):
+        _train_and_score(spark, source_dir, model_type, model_type)
+    return path
+
+
+def logistic_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the logistic model rates each customer of the default cohort as it does."""
+    return attribution.linear_attributions(spark, _trained(spark, source_dir, "logistic"), feature_table(spark, source_dir))
+
+
+def forest_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the random forest rates each customer of the default cohort as it does."""
+    path, features = _trained(spark, source_dir, "random_forest"), feature_table(spark, source_dir)
+    risks = models.score(models.load(spark, path)[0], features)
+    return attribution.tree_shap(spark, path, features).join(risks, "visitorid")
+
+
+def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and spread of every feature in each temporal split."""
+    return history.feature_drift(split_feature_table(spark, source_dir), SPLITS)
+
+
 COMPARED = ("logistic", "balanced_gbt", "random_forest")
 
 
