@@ -17,7 +17,10 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from winback.llm.blocks import BLOCK_BYTES, count_shared, in_order, key_range, totals_of
+from winback.llm.texts import portions
 
+#: bytes of text that are hashed at a time
+HASHED_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
 
@@ -98,25 +101,33 @@ def _segments(windows: Windows, texts: list[bytes]) -> tuple:
     """Runs of windows with one anchor, sorted by its hash.
 
     Returns the hashes, the place of each segment's document, its first unit there, its first and
-    last byte in the joined texts, and these.
+    last byte in the joined texts, and these.  Hashes need many times the memory of the text, so a
+    block is worked through in portions.
     """
     texts = [windows.prepare(t) for t in texts]
+    offsets = np.cumsum([0, *map(len, texts)])
+    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)]
+    for part in portions([len(t) for t in texts], HASHED_BYTES):
+        keys, document, start, first, last = _portion_segments(windows, texts[part])
+        found.append((keys, document + part.start, start, first + offsets[part.start], last + offsets[part.start]))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+    order = np.argsort(columns[0], kind="stable")
+    return *(c[order] for c in columns), b"".join(texts)
+
+
+def _portion_segments(windows: Windows, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     values, first, last = windows.units(texts)
     before = np.searchsorted(first, np.cumsum([0, *map(len, texts)]))  # units of earlier documents
     document = np.repeat(np.arange(len(texts)), np.diff(before))
     n = len(values) - windows.length + 1
     starts = np.flatnonzero(document[: max(n, 0)] == document[windows.length - 1 :]) if n > 0 else np.zeros(0, int)
     if not len(starts):
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4, b"")
+        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
     hashes = run_hashes(values, windows.anchor)
     anchors = least_places(hashes, windows.length - windows.anchor + 1)[starts]
     new = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     begin, end = starts[new], starts[np.r_[new[1:], len(starts)] - 1] + windows.length
-    keys = hashes[anchors[new]]
-    order = np.argsort(keys, kind="stable")
-    keys, begin, end = keys[order], begin[order], end[order]
-    start = begin - before[document[begin]]
-    return keys, document[begin], start, first[begin], last[end - 1], b"".join(texts)
+    return hashes[anchors[new]], document[begin], begin - before[document[begin]], first[begin], last[end - 1]
 
 
 def _distinct(keys: np.ndarray, document: np.ndarray, per_document: bool) -> tuple[np.ndarray, np.ndarray]:
