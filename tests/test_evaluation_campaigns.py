@@ -40,6 +40,28 @@ def test_approx_auc_within_one_percent(spark):
     assert abs(approx - exact) <= 0.01 * exact
 
 
+def test_approx_auc_divides_crowded_cells(spark):
+    # all but one risk lie so close together that the first histogram sees one cell
+    rows = [(i, i * 7 % 3 % 2, 1e-9 * i) for i in range(500)] + [(500, 1, 1.0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert E.approx_roc_auc(df).first().auc_approx == pytest.approx(E.roc_auc(df).first().auc, rel=0.01)
+
+
+def test_every_scenario_keeps_its_row(spark, four):
+    plans = spark.createDataFrame(
+        [("b", 1.0, 0.0, 0.5, 1.0, None, 50.0), ("a", 1.0, 0.0, 0.5, 1.0, 0.9, None), ("c", 1.0, 0.0, 0.5, 1.0, None, None)],
+        "name string, cost double, discount double, lift double, response double, threshold double, top_pct double",
+    )
+    got = C.compare_campaigns(four, plans).collect()
+    assert [(r.campaign, r.n_total, r.n_targeted, r.total_cost) for r in got] == [("b", 4, 3, 3.0), ("a", 4, 0, 0.0), ("c", 4, 3, 3.0)]
+    nobody = four.where("false")
+    assert [(r.campaign, r.n_total) for r in C.compare_campaigns(nobody, plans).collect()] == [("b", 0), ("a", 0), ("c", 0)]
+    assert C.campaign_roi(nobody).first().n_total == 0
+    assert C.optimize_threshold(nobody).count() == 9 and C.roi_sensitivity(nobody).count() == 19
+    groups = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y"), (4, "y")], "visitorid bigint, segment string")
+    assert {(r.segment, r.n_total, r.n_targeted) for r in C.campaign_by_segment(four, groups).collect()} == {("x", 2, 2), ("y", 2, 1)}
+
+
 def test_precision_lift_and_report(spark):
     rows = [(i, int(i <= 3), 1.0 - i / 100) for i in range(1, 21)]
     df = spark.createDataFrame(rows, SCHEMA)

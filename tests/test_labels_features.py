@@ -1,6 +1,9 @@
 """Exact labels and features on small hand-built event logs."""
 
 import datetime as dt
+import itertools
+import random
+from collections import Counter
 
 import pytest
 
@@ -16,46 +19,44 @@ def day(d: float) -> dt.datetime:
 
 
 @pytest.fixture(scope="module")
-def label_events(spark):
-    rows, item = [], 0
-
-    def add(v, event, days):
-        nonlocal item
-        for d in days:
-            item += 1
-            rows.append((day(d), v, event, item, item if event == "transaction" else None))
-
-    add(1, "transaction", [10, 30, 50, 70, 90, 100])
-    add(2, "transaction", [10, 20, 30])
-    add(3, "view", [10, 30, 50, 70, 90])
-    add(4, "transaction", [20, 85])
-    add(5, "transaction", [20])
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-def _labels(df):
-    return {r.visitorid: (r.n_obs, r.n_chk, r.churned) for r in df.collect()}
-
-
-@pytest.mark.parametrize(
-    "snapshot,expected",
-    [
-        (dt.date(2024, 3, 1), {1: (3, 1, 0), 2: (3, 0, 1), 4: (1, 1, 0), 5: (1, 0, 1)}),
-        (dt.date(2024, 3, 15), {1: (3, 2, 0), 2: (3, 0, 1), 4: (1, 1, 0), 5: (1, 0, 1)}),
-        (None, {1: (3, 2, 0), 2: (3, 0, 1), 4: (1, 1, 0), 5: (1, 0, 1)}),
-    ],
-)
-def test_labels_by_snapshot(label_events, snapshot, expected):
-    assert _labels(L.churn_labels(label_events, snapshot=snapshot)) == expected
-
-
-def test_min_txns_five_gives_no_rows(label_events):
-    assert L.churn_labels(label_events, snapshot=dt.date(2024, 3, 1), min_txns=5).count() == 0
-
-
-def test_short_log_cannot_be_split(label_events):
+def label_log():
+    """Purchases around every bound of the windows of a snapshot at day 80, and other customers' views."""
+    draw = random.Random(11)
+    edges = [13, 73, 80, 110]  # observation from 13 to 73, check from 80 to 110
+    rows = [(day(d + shift), v, "transaction", v, v) for v, (d, shift) in enumerate(itertools.product(edges, (-0.001, 0, 0.001)))]
+    for v in range(20, 60):
+        rows += [(day(draw.uniform(0, 115)), v, draw.choice(["transaction", "view"]), 1, None) for _ in range(draw.randint(1, 6))]
+    return [*rows, (day(115), 99, "view", 1, None)]
+
+
+def _expected_labels(log, snapshot, least=1):
+    counts = {}
+    for ts, v, event, _, _ in log:
+        if event == "transaction":
+            seen, again = counts.setdefault(v, [0, 0]), (ts - snapshot) / dt.timedelta(days=1)
+            seen[0] += -67 <= again < -7
+            seen[1] += 0 <= again < 30
+    return {v: (a, b, int(b == 0)) for v, (a, b) in counts.items() if a >= least}
+
+
+@pytest.mark.parametrize("snapshot", [dt.date(2024, 3, 21), dt.date(2024, 3, 1), None])
+def test_labels_by_snapshot(spark, label_log, snapshot):
+    got = L.churn_labels(spark.createDataFrame(label_log, SCHEMA), snapshot=snapshot)
+    when = day(115) - dt.timedelta(days=30) if snapshot is None else dt.datetime.combine(snapshot, dt.time())
+    want = _expected_labels(label_log, when)
+    assert {r.visitorid: (r.n_obs, r.n_chk, r.churned) for r in got.collect()} == want and want
+
+
+def test_fewer_purchases_than_asked_for(spark, label_log):
+    events = spark.createDataFrame(label_log, SCHEMA)
+    got = L.churn_labels(events, snapshot=dt.date(2024, 3, 21), min_txns=2)
+    assert {r.visitorid for r in got.collect()} == set(_expected_labels(label_log, day(80), 2))
+    assert L.churn_labels(events, snapshot=dt.date(2024, 3, 21), min_txns=50).count() == 0
+
+
+def test_short_log_cannot_be_split(spark):
     with pytest.raises(ValueError):
-        L.temporal_splits(label_events)
+        L.temporal_splits(spark.createDataFrame([(day(d), 1, "view", 1, None) for d in (0, 97)], SCHEMA))
 
 
 def test_empty_and_view_only_logs_give_no_labels(spark):
@@ -73,48 +74,80 @@ def test_window_bounds_are_half_open(spark):
     )
 
 
+LABEL_SCHEMA = "visitorid bigint, churned int, obs_start timestamp_ntz, obs_end timestamp_ntz"
+START, END = day(3.25), day(40.5)
+
+
 @pytest.fixture(scope="module")
-def feature_inputs(spark):
+def feature_log():
+    """Bursts of events of six customers; the first has most rows, the last has none inside the window."""
+    draw = random.Random(12)
     rows = []
-    for d in range(0, 29, 2):
-        rows.append((day(d), 1, "view", 100 + d % 10, None))
-    for d in (5, 15, 25):
-        rows.append((day(d), 1, "addtocart", 100 + d, None))
-    for d in (10, 20):
-        rows.append((day(d), 1, "transaction", 100 + d, 1000 + d))
-    for d in (0, 5, 10, 15):
-        rows.append((day(d), 2, "view", 200 + d, None))
-    rows.append((day(15), 3, "transaction", 301, 3001))
-    events = spark.createDataFrame(rows, SCHEMA)
-    labels = spark.createDataFrame(
-        [(v, c, D0, day(31)) for v, c in ((1, 0), (2, 1), (3, 0))],
-        "visitorid bigint, churned int, observation_start timestamp_ntz, observation_end timestamp_ntz",
-    )
-    return events, labels
+    for v, bursts in ((1, 150), (2, 12), (3, 6), (4, 3), (5, 1)):
+        for _ in range(bursts):
+            ts = day(draw.uniform(0, 44))
+            for _ in range(draw.randint(1, 9)):
+                ts += dt.timedelta(minutes=draw.choice([0, 0, 3, 29, 30, 31]))
+                event = draw.choice(["view"] * 4 + ["addtocart", "transaction", "View"] if v < 4 else ["view"])
+                rows.append((ts, v, event, draw.randint(1, 9), draw.choice([None, v, 7]) if event == "transaction" else None))
+    return [*rows, (day(1), 6, "transaction", 1, 1)]
+
+
+def _expected_features(log, v):
+    """All features of one customer by plain counting; None stands for a missing recency."""
+    rows = sorted((r for r in log if r[1] == v and START <= r[0] < END), key=lambda r: r[0])
+    views, carts, bought = ([r for r in rows if r[2] == e] for e in ("view", "addtocart", "transaction"))
+    n, nv, nc, np_ = map(len, (rows, views, carts, bought))
+
+    def days(part):
+        return (END - max(r[0] for r in part)) // dt.timedelta(days=1) if part else None
+
+    def share(a, b):
+        return min(a / b, 1.0) if b else 0.0
+
+    def trend(part):
+        late = sum(r[0] >= START + (END - START) / 2 for r in part)
+        early = len(part) - late
+        return max(-10.0, min(10.0, (late - early) / (early + 1e-6)))
+
+    breaks = sum(b[0] - a[0] > dt.timedelta(minutes=30) for a, b in itertools.pairwise(rows))
+    items, orders = Counter(r[3] for r in rows), len({r[4] for r in bought} - {None})
+    found = {
+        "days_view": days(views), "days_since_cart": days(carts), "days_since_purchase": days(bought), "days_since_any": days(rows),
+        "view_count": nv, "addtocart_count": nc, "transaction_count": np_, "total_events": n,
+        "uniq_view": len({r[3] for r in views}), "uniq_addtocart": len({r[3] for r in carts}),
+        "uniq_transaction": len({r[3] for r in bought}), "active_days": len({r[0].date() for r in rows}),
+        "session_count": breaks + 1, "avg_evts_per_sess": n / (breaks + 1), "txn_count": orders, "total_items": np_,
+        "avg_items_per_txn": np_ / orders if orders else 0, "v2c_rate": share(nc, nv), "c2p_rate": share(np_, nc),
+        "v2p_rate": share(np_, nv), "cart_abandon": 1 - share(np_, nc), "activity_trend": trend(rows),
+        "purchase_trend": trend(bought), "is_declining": int(trend(rows) < -0.2), "uniq_items": len(items),
+        "diversity_ratio": len(items) / max(n, 1), "fav_item_visits": max(items.values(), default=0),
+        "repeat_rate": 1 - len(items) / max(n, 1),
+    }
+    return found if rows else {c: None if "days_" in c else 0 for c in found}
+
+
+@pytest.fixture(scope="module")
+def feature_inputs(spark, feature_log):
+    labels = spark.createDataFrame([(v, v % 2, START, END) for v in range(1, 7)], LABEL_SCHEMA)
+    return spark.createDataFrame(feature_log, SCHEMA), labels
 
 
-EXPECTED = {
-    "days_view": (3, 16, 16), "days_since_cart": (6, 6, 6), "days_since_purchase": (11, 16, 16),
-    "days_since_any": (3, 16, 16), "view_count": (15, 4, 0), "addtocart_count": (3, 0, 0),
-    "transaction_count": (2, 0, 1), "total_events": (20, 4, 1), "uniq_view": (5, 4, 0),
-    "uniq_addtocart": (3, 0, 0), "uniq_transaction": (2, 0, 1), "session_count": (18, 4, 1),
-    "avg_evts_per_sess": (20 / 18, 1, 1), "active_days": (18, 4, 1), "txn_count": (2, 0, 1),
-    "total_items": (2, 0, 1), "avg_items_per_txn": (1, 0, 1), "v2c_rate": (0.2, 0, 0),
-    "c2p_rate": (2 / 3, 0, 0), "v2p_rate": (2 / 15, 0, 0), "cart_abandon": (1 / 3, 1, 1),
-    "activity_trend": (-2 / 11.000001, -4 / 4.000001, -1 / 1.000001),
-    "purchase_trend": (0, 0, -1 / 1.000001), "is_declining": (0, 1, 1), "uniq_items": (10, 4, 1),
-    "diversity_ratio": (0.5, 1, 1), "fav_item_visits": (3, 1, 1), "repeat_rate": (0.5, 0, 0),
-}
+def test_feature_matrix_exact_values(feature_inputs, feature_log):
+    got = {r.visitorid: r.asDict() for r in FE.feature_matrix(*feature_inputs).collect()}
+    want = {v: _expected_features(feature_log, v) for v in range(1, 7)}
+    assert set(got) == set(want)
+    for column in FE.FEATURE_COLUMNS:
+        missing = max((w[column] for w in want.values() if w[column] is not None), default=999)
+        for v, w in want.items():
+            assert got[v][column] == pytest.approx(missing if w[column] is None else w[column], rel=1e-12, abs=1e-12), (column, v)
+    assert all(got[v]["churned"] == v % 2 for v in want)
 
 
-def test_feature_matrix_exact_values(feature_inputs):
+def test_events_meet_labels_once(feature_inputs, capsys):
     events, labels = feature_inputs
-    got = {r.visitorid: r.asDict() for r in FE.feature_matrix(events, labels).collect()}
-    assert set(got) == {1, 2, 3}
-    for col, vals in EXPECTED.items():
-        for v, want in zip((1, 2, 3), vals):
-            assert got[v][col] == pytest.approx(want, rel=1e-12, abs=1e-12), (col, v)
-    assert [got[v]["churned"] for v in (1, 2, 3)] == [0, 1, 0]
+    plan = FE.feature_matrix(events, labels)._jdf.queryExecution().toString()
+    assert "event_date" not in plan  # what is left reads the stored table
 
 
 def test_feature_families_are_a_projection(feature_inputs):

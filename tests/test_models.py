@@ -69,6 +69,33 @@ def test_save_load_importance_and_attributions(spark, planted):
     assert attr.count() == 600 * 4
 
 
+def test_fits_do_not_depend_on_partitioning(planted):
+    def risks(rows):
+        model = models.fit(rows, COLS, "random_forest", numTrees=5, maxDepth=4)
+        return {r.visitorid: r.risk for r in models.score(model, planted).collect()}
+
+    assert risks(planted.repartition(2, "a")) == risks(planted.repartition(5, "b").orderBy("c"))
+    columns = planted.select("visitorid", *COLS)
+    first, second = (
+        {r.visitorid: r.cluster for r in clustering.kmeans_clusters(rows, k=3).collect()}
+        for rows in (columns.repartition(2, "a"), columns.repartition(5, "b"))
+    )
+    assert first == second
+
+
+@pytest.mark.parametrize("kind,explain", [("logistic", attribution.linear_attributions), ("random_forest", attribution.tree_shap)])
+def test_attributions_add_up_to_the_risk(spark, planted, kind, explain):
+    params = {"numTrees": 5, "maxDepth": 4} if kind == "random_forest" else {}
+    model = models.fit(planted, COLS, kind, **params)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "model")
+    models.save(model, path)
+    risk = {r.visitorid: r.risk for r in models.score(model, planted).collect()}
+    sums = explain(spark, path, planted).groupBy("visitorid").agg((F.sum("attribution") + F.first("base")).alias("s")).collect()
+    assert len(sums) == len(risk)
+    for r in sums:
+        assert (1 / (1 + np.exp(-r.s)) if kind == "logistic" else r.s) == pytest.approx(risk[r.visitorid], abs=1e-6)
+
+
 def test_stratified_folds(planted):
     folds = models.stratified_folds(planted, 5).collect()
     assert len(folds) == 600 and len({r.visitorid for r in folds}) == 600

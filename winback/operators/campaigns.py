@@ -152,8 +152,8 @@ def campaign_roi(
     cut = audience_cut(s, threshold, top_pct)
     grid = _campaign_grid(
         scored.sparkSession,
-        [(0, campaign.name, cut, campaign.cost_per_contact, campaign.discount, campaign.lift,
-          campaign.response_rate, ltv)],
+        [(0, campaign.name, cut, campaign.cost, campaign.discount, campaign.lift,
+          campaign.response, ltv)],
     )
     return _priced(audience_stats(s, grid), ["campaign"]).select("campaign", *ROI_COLUMNS)
 
@@ -192,8 +192,8 @@ def optimize_threshold(
     """Campaign result per threshold; ``best`` marks the highest ROI among rows that gain revenue."""
     grid = _campaign_grid(
         scored.sparkSession,
-        [(i, campaign.name, float(t), campaign.cost_per_contact, campaign.discount, campaign.lift,
-          campaign.response_rate, ltv) for i, t in enumerate(thresholds)],
+        [(i, campaign.name, float(t), campaign.cost, campaign.discount, campaign.lift,
+          campaign.response, ltv) for i, t in enumerate(thresholds)],
     )
     priced = _priced(audience_stats(scored, grid), ["scenario_id", F.col("cut").alias("threshold")])
     # the grid is a handful of rows: pick the best one with a global aggregate
@@ -232,10 +232,10 @@ def roi_sensitivity(
         for v in values:
             rows.append((
                 param, float(v),
-                float(v) if param == "cost" else base.cost_per_contact,
+                float(v) if param == "cost" else base.cost,
                 base.discount,
                 float(v) if param == "lift" else base.lift,
-                base.response_rate,
+                base.response,
                 float(v) if param == "ltv" else ltv,
             ))
     spark = scored.sparkSession
@@ -260,8 +260,8 @@ def campaign_by_segment(
     joined = scored.join(segments.select("visitorid", seg_col), "visitorid")
     grid = _campaign_grid(
         scored.sparkSession,
-        [(0, campaign.name, float(threshold), campaign.cost_per_contact, campaign.discount, campaign.lift,
-          campaign.response_rate, ltv)],
+        [(0, campaign.name, float(threshold), campaign.cost, campaign.discount, campaign.lift,
+          campaign.response, ltv)],
     )
     stats = audience_stats(joined, grid, group=[seg_col])
     return _priced(stats, [seg_col]).select(seg_col, *ROI_COLUMNS)

@@ -118,7 +118,7 @@ def ingest_events(
     if not storage.path_exists(spark, source):
         raise FileNotFoundError(source)
     stored = storage.stored(spark, target, build, [source], refresh, partition_by=["event_date"])
-    for counts in built:
+    for counts in built if not stored.isEmpty() else []:  # nothing is observed in a log without rows
         n, kept = counts.get["n_input"], counts.get["n_kept"]
         log.info("event ingest: kept %d of %d rows, dropped %d (%.4f%%)", kept, n, n - kept, 100 * (n - kept) / max(n, 1))
     return stored.select(*CLEAN_COLUMNS)
