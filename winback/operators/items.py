@@ -44,13 +44,13 @@ def item_snapshot(latest: DataFrame) -> DataFrame:
 
 
 def build_item_snapshot(
-    spark: SparkSession, raw_paths: list[str], target: str, refresh: bool = False
+    spark: SparkSession, raw_paths: list[str], target: str, refresh: bool = False, fmt: str = "parquet"
 ) -> DataFrame:
     """Store the item snapshot; reused while the property files are unchanged."""
     from winback.sources.items import read_raw_properties
 
     def build() -> DataFrame:
-        return item_snapshot(latest_item_properties(read_raw_properties(spark, raw_paths)))
+        return item_snapshot(latest_item_properties(read_raw_properties(spark, raw_paths, fmt)))
 
     if not any(storage.path_exists(spark, p) for p in raw_paths):
         raise FileNotFoundError(f"none of the item property files exist: {raw_paths}")

@@ -59,6 +59,18 @@ def approx_dataset_summary(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame
     )
 
 
+def column_report(table: DataFrame) -> DataFrame:
+    """One row per column: rows, NULLs and exact number of distinct values."""
+    counts = table.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*(
+            F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("n_null"), F.count_distinct(c).alias("n_distinct"))
+            for c in table.columns
+        )).alias("found"),
+    )
+    return counts.select(F.col("n").alias("n_rows"), F.inline("found")).select("column_name", "n_rows", "n_null", "n_distinct")
+
+
 def event_type_counts(events: DataFrame) -> DataFrame:
     """Rows per exact event value, odd spellings included."""
     return events.groupBy("event").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from winback.operators import items, profiling
 from winback.plans.common import events, out_path
 from winback.sources import storage
-from winback.sources.events import CLEAN_COLUMNS, ingest_events
+from winback.sources.events import CLEAN_COLUMNS, ingest_events, read_raw_events
 from winback.sources.items import load_category_tree, property_paths, read_item_properties as _read_props
-from winback.sources.items import read_raw_properties
+from winback.sources.items import read_category_tree, read_raw_properties
 
 
 def event_ingest(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
@@ -20,6 +22,26 @@ def event_ingest(spark: SparkSession, source_dir: str, refresh: bool = False) ->
     return ingest_events(spark, src, out_path(spark, source_dir, "clean_events"), refresh).select(*CLEAN_COLUMNS)
 
 
+def csv_load(spark: SparkSession, export: str) -> DataFrame:
+    """Load a shop's CSV export into the stored tables of that folder and report what was read.
+
+    ``export`` holds ``shop_events.csv``, ``item_properties_a.csv``, ``item_properties_b.csv`` and ``category_tree.csv``,
+    each a file or a folder of files with a header line.
+    """
+    paths = {n: storage.join_path(export, f"{n}.csv") for n in ("shop_events", "item_properties_a", "item_properties_b", "category_tree")}
+    properties = [paths["item_properties_a"], paths["item_properties_b"]]
+    tables = {
+        "shop_events": read_raw_events(spark, paths["shop_events"], "csv"),
+        **{n: read_raw_properties(spark, [paths[n]], "csv") for n in ("item_properties_a", "item_properties_b")},
+        "category_tree": read_category_tree(spark, paths["category_tree"], "csv"),
+    }
+    ingest_events(spark, paths["shop_events"], out_path(spark, export, "clean_events"), fmt="csv")
+    items.build_item_snapshot(spark, properties, out_path(spark, export, "item_snapshot"), fmt="csv")
+    load_category_tree(spark, paths["category_tree"], out_path(spark, export, "category_tree"), fmt="csv")
+    reports = [profiling.column_report(t).select(F.lit(n).alias("source"), "*") for n, t in tables.items()]
+    return reduce(DataFrame.unionAll, reports)
+
+
 def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.dataset_summary(events(spark, source_dir))
 

@@ -35,6 +35,10 @@ CLEAN_COLUMNS = ["ts", "visitorid", "event", "itemid", "transactionid", "event_d
 VIEW, CART, PURCHASE = "view", "addtocart", "transaction"
 
 
+#: stands for quoted empty text while CSV is read, which would otherwise be taken for NULL
+_EMPTY = "\x00"
+
+
 def check_schema(df: DataFrame, schema: T.StructType, source: str) -> None:
     """Fail when a declared column is missing or has another type."""
     have = {f.name: f.dataType for f in df.schema.fields}
@@ -51,19 +55,31 @@ def check_schema(df: DataFrame, schema: T.StructType, source: str) -> None:
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` and check it against ``schema``; a missing source is an error.
 
-    Parquet carries its own types, which are checked; CSV is read with the
-    declared schema and a header line.
+    Parquet carries its own types, which are checked.  CSV columns are matched by their name in the
+    header line; an empty field is NULL, a quoted empty one is text; a value that
+    doesn't fit its declared type fails the job.
     """
     if not storage.path_exists(spark, path):
         raise FileNotFoundError(path)
     if fmt == "csv":
-        df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("emptyValue", _EMPTY).csv(path)
+        if missing := [f.name for f in schema.fields if f.name not in df.columns]:
+            raise ValueError(f"{path}: missing columns {missing}")
+        return df.select(*[_converted(f, path).alias(f.name) for f in schema.fields])
     else:
         df = spark.read.format(fmt).load(path)
     check_schema(df, schema, path)
     return df.select(*[f.name for f in schema.fields])
 
 
+def _converted(field: T.StructField, source: str) -> F.Column:
+    """A text column in its declared type; text that can't be read as that is an error."""
+    text = F.when(F.col(field.name) == _EMPTY, "").otherwise(F.col(field.name))
+    value = text.try_cast(field.dataType)
+    wrong = F.raise_error(F.concat(F.lit(f"{source}: {field.name} is not {field.dataType.simpleString()}: "), text))
+    return F.when(text.isNotNull() & value.isNull(), wrong.cast(field.dataType)).otherwise(value)
+
+
 def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw event log with its declared types."""
     return read_typed(spark, path, RAW_EVENT_SCHEMA, fmt)

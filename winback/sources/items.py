@@ -39,12 +39,12 @@ SCENARIO_SCHEMA = T.StructType(
 PROPERTY_FILES = ("item_properties_a.parquet", "item_properties_b.parquet")
 
 
-def read_raw_properties(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_raw_properties(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
     """Union of whichever property files exist, every row kept; none existing is an error."""
     present = [p for p in paths if storage.path_exists(spark, p)]
     if not present:
         raise FileNotFoundError(f"none of the item property files exist: {paths}")
-    parts = [read_typed(spark, p, RAW_PROPERTY_SCHEMA) for p in present]
+    parts = [read_typed(spark, p, RAW_PROPERTY_SCHEMA, fmt) for p in present]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -61,16 +61,18 @@ def read_item_properties(spark: SparkSession, paths: list[str]) -> DataFrame:
     return raw.select(epoch_ms_to_ts("timestamp").alias("ts"), "itemid", "property", "value")
 
 
-def read_category_tree(spark: SparkSession, path: str) -> DataFrame:
+def read_category_tree(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The category tree with its declared types; rows are kept as they are."""
-    return read_typed(spark, path, CATEGORY_SCHEMA)
+    return read_typed(spark, path, CATEGORY_SCHEMA, fmt)
 
 
-def load_category_tree(spark: SparkSession, path: str, target: str, refresh: bool = False) -> DataFrame:
+def load_category_tree(
+    spark: SparkSession, path: str, target: str, refresh: bool = False, fmt: str = "parquet"
+) -> DataFrame:
     """Store the category tree as a table for later joins (reused until the source changes)."""
     if not storage.path_exists(spark, path):
         raise FileNotFoundError(path)
-    return storage.stored(spark, target, lambda: read_category_tree(spark, path), [path], refresh)
+    return storage.stored(spark, target, lambda: read_category_tree(spark, path, fmt), [path], refresh)
 
 
 def read_scenarios(spark: SparkSession, path: str) -> DataFrame:
