@@ -20,7 +20,7 @@ SYMBOLS = b"#*$%&|<>"
 #: rules whose failures only count on hosts where they are common
 HOST_RULES = {
     "symbols": "10 * n_symbols > n_words",
-    "lines": "10 * n_dup_lines > 3 * n_lines",
+    "lines": "n_lines >= 10 AND 10 * n_dup_lines > 3 * n_lines",  # a share of fewer lines says little
     "word_length": "word_chars > 12 * n_words OR word_chars < 2 * n_words",
 }
 MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
