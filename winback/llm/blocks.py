@@ -8,7 +8,8 @@ fills a third of the corpus is thus asked for once per block, and no task gets i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,30 @@ RANGE_BYTES = 24 << 20
 
 
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``block``, ``doc_id`` and ``text`` of every document, and the bytes of all texts."""
+    """``block`` and packed ``documents`` (see ``in_order``), and the bytes of all texts.
+
+    A task packs what it read for one block together, so that the texts move compressed.
+    """
     texts = id_and_text(docs)
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), size
+
+    def pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[int, list[tuple[int | None, bytes]]] = {}
+            columns = batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)
+            for doc_id, text, block in zip(*(c.to_pylist() for c in columns), strict=True):
+                found.setdefault(block, []).append((doc_id, text))
+            packed = [zstandard.compress(pickle.dumps(rows), 3) for rows in found.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())], ["block", "documents"])
+
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    return dealt.mapInArrow(pack_documents, "block long, documents binary"), size
 
 
 def in_order(table: pa.Table) -> tuple[list[int | None], list[bytes]]:
     """Ids and texts of a block, sorted, so that a document's place is the same each time."""
-    rows = zip(table.column("doc_id").to_pylist(), table.column("text").cast(pa.binary()).to_pylist(), strict=True)
+    rows = [row for packed in table.column("documents").to_pylist() for row in pickle.loads(zstandard.decompress(packed))]
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
     return [i for i, _ in rows], [t for _, t in rows]
 
@@ -47,11 +62,11 @@ def key_range(keys: np.ndarray, ranges: int) -> np.ndarray:
 def pack(keys: np.ndarray) -> bytes:
     """Sorted keys as differences, all first bytes, then all second bytes, and so on: most are zeros."""
     steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    steps = np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<u8").ravel()
     return np.cumsum(steps, dtype=np.uint64)
 
 
@@ -74,12 +89,12 @@ def count_shared(
             "block": pa.array([table.column("block")[0].as_py()] * len(parts), pa.int64()),
             "range": pa.array([i for i, _, _ in parts], pa.int64()),
             "keys": pa.array([pack(keys[a:b]) for _, a, b in parts], pa.binary()),
-            "counts": pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in parts], pa.binary()),
+            "counts": pa.array([zstandard.compress(counts[a:b].astype("<u4").tobytes(), 1) for _, a, b in parts], pa.binary()),
         })
 
     def add(table: pa.Table) -> pa.Table:
         keys = [unpack(x) for x in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("counts").to_pylist()])
+        counts = np.concatenate([np.frombuffer(zstandard.decompress(x), "<u4") for x in table.column("counts").to_pylist()])
         every, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, counts, len(every))
         even = totals[(every & np.uint64(1)) == 0]

@@ -35,7 +35,10 @@ def is_learned(doc_id: int | None) -> bool:
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word keys (even), pair keys (odd) and document of every token; each text ends with an end token."""
+    """Word keys (even), pair keys (odd) and document of every token; each text ends with an end token.
+
+    Pairs are told apart by 56 bits, which takes a byte less to move for each.
+    """
     lines = [b" ".join([*t.lower().split(), _END, b""]) for t in texts]
     values, first, _ = word_units(lines)
     cuts = np.searchsorted(first, np.cumsum([0, *map(len, lines)]))
@@ -43,7 +46,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before[cuts[:-1]] = values[-1]
     pairs = scramble(before * np.uint64(0x9E3779B97F4A7C15) + values)
     one = np.uint64(1)
-    return values & ~one, pairs | one, np.repeat(np.arange(len(texts)), np.diff(cuts))
+    return values & ~one, pairs & ~np.uint64(0xFF) | one, np.repeat(np.arange(len(texts)), np.diff(cuts))
 
 
 def _distinct_keys(ids: list, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
