@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from winback.operators import history
+from winback.operators import history, items
 from winback.operators import labels as L
 
 SCHEMA = "ts timestamp_ntz, visitorid bigint, event string, itemid bigint, transactionid bigint"
@@ -53,3 +53,16 @@ def test_segment_moves_add_up_to_the_cohorts(events):
     for before, week in zip(weeks, weeks[1:], strict=False):
         assert sum(r.n_customers for r in moves if r.snapshot == week and r.to_segment) == sizes[week]
         assert sum(r.n_customers for r in moves if r.snapshot == week and r.from_segment) == sizes[before]
+
+
+def test_categories_lead_to_their_top(spark, events):
+    pairs = [(1, None), (2, 1), (3, 2), (4, 3), (5, 4), (6, 99), (7, 6), (8, 9), (9, 8), (10, 10)]  # 6 lacks its parent; 8, 9, 10 run in circles
+    tree = spark.createDataFrame(pairs, "categoryid long, parentid long")
+    assert {tuple(r) for r in items.top_categories(tree).collect()} == {(i, 1) for i in range(1, 6)}
+    facts = spark.createDataFrame([(1, "5"), (2, "1"), (3, "05"), (4, None)], "itemid long, category string")
+    got = items.category_affinity(events, facts, tree).collect()
+    totals = Counter()
+    for r in got:
+        totals[r.visitorid] += r.share
+    assert all(v == pytest.approx(1) for v in totals.values())
+    assert sum(r.n_events for r in got if r.top_category == 1) == events.where("itemid <= 2").count()

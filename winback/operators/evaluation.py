@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.ranking import ranked, running_sums
+from winback.sources.storage import shared_root
 
 
 def _clean(scored: DataFrame) -> DataFrame:
@@ -198,6 +199,7 @@ def approx_roc_auc(scored: DataFrame, bins: int = 1 << 16, max_rel_error: float
     n_pos, n_neg = counts
     if not n_pos or not n_neg:
         return spark.createDataFrame([(n_pos, n_neg, None)], schema)
+    shared_root(spark)  # checkpoints need the session's checkpoint directory
     edges = rows.agg(F.min("risk").alias("low"), F.max("risk").alias("high"))
     rows = rows.select("risk", "churned").crossJoin(F.broadcast(edges))  # one row
     settled: DataFrame | None = None

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winback.functions.columns import epoch_ms_to_ts, ts_to_epoch_ms
@@ -57,6 +57,39 @@ def build_item_snapshot(
     return storage.stored(spark, target, build, raw_paths, refresh)
 
 
+def top_categories(tree: DataFrame) -> DataFrame:
+    """``categoryid`` and the ``top_category`` that its parents lead to.
+
+    Categories whose parents are missing from the tree or run in a circle are left out.  Every turn
+    doubles the number of steps taken, so the turns grow with the logarithm of the depth.
+    """
+    storage.shared_root(tree.sparkSession)  # checkpoints need the session's checkpoint directory
+    known = tree.select("categoryid", "parentid").distinct()
+    found = known.where(F.col("parentid").isNull()).select("categoryid", F.col("categoryid").alias("top_category"))
+    ahead = known.where(F.col("parentid").isNotNull()).select("categoryid", F.col("parentid").alias("at"))
+    for _ in range(max(1, known.count()).bit_length()):
+        reached = ahead.join(found.withColumnRenamed("categoryid", "at"), "at").select("categoryid", "top_category")
+        ahead = ahead.join(ahead.select(F.col("categoryid").alias("at"), F.col("at").alias("next")), "at").select(
+            "categoryid", F.col("next").alias("at")
+        ).checkpoint()
+        found = found.union(reached).distinct().checkpoint()
+        if ahead.isEmpty():
+            break
+    return found
+
+
+def category_affinity(events: DataFrame, snapshot: DataFrame, tree: DataFrame) -> DataFrame:
+    """Share of each customer's ``events`` per top-level category; NULL gathers items without one.
+
+    ``snapshot`` has each item's current ``category`` as text, which must be the number of one in the tree.
+    """
+    tops = top_categories(tree).select(F.col("categoryid").cast("string").alias("category"), "top_category")
+    items = snapshot.select("itemid", "category").join(tops, "category").select("itemid", "top_category")
+    counts = events.join(items, "itemid", "left").groupBy("visitorid", "top_category").agg(F.count(F.lit(1)).alias("n_events"))
+    everything = F.sum("n_events").over(Window.partitionBy("visitorid"))  # one row per category of the customer
+    return counts.withColumn("share", F.col("n_events") / everything)
+
+
 def merge_latest(current: DataFrame, batch_latest: DataFrame) -> DataFrame:
     """Current-value table merged with a batch's best rows; a row is replaced only by a newer one.
 

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import features as feats
-from winback.operators import history
+from winback.operators import history, items
 from winback.operators import labels as lab
+from winback.plans import prepare
 from winback.plans.common import default_labels, events, out_path
 from winback.sources.storage import write_table
 
@@ -54,6 +55,12 @@ def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.segment_migration(events(spark, source_dir))
 
 
+def item_category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What kinds of items each customer of the default cohort cares about."""
+    snapshot = prepare.item_snapshot_build(spark, source_dir)
+    return items.category_affinity(observation_events(spark, source_dir), snapshot, prepare.category_tree_load(spark, source_dir))
+
+
 def observation_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ev = events(spark, source_dir)
     return feats.observation_events(ev, lab.churn_labels(ev))
