@@ -127,7 +127,8 @@ def _portion_segments(windows: Windows, texts: list[bytes]) -> tuple[np.ndarray,
     anchors = least_places(hashes, windows.length - windows.anchor + 1)[starts]
     new = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     begin, end = starts[new], starts[np.r_[new[1:], len(starts)] - 1] + windows.length
-    return hashes[anchors[new]], document[begin], begin - before[document[begin]], first[begin], last[end - 1]
+    keys = scramble(hashes[anchors[new]])  # least hashes are small ones; keys must spread over all ranges
+    return keys, document[begin], begin - before[document[begin]], first[begin], last[end - 1]
 
 
 def _distinct(keys: np.ndarray, document: np.ndarray, per_document: bool) -> tuple[np.ndarray, np.ndarray]:

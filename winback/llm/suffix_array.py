@@ -19,6 +19,9 @@ from winback.llm.blocks import in_blocks, in_order
 from winback.llm.passages import Windows, byte_units, compare_passages, covered_units
 from winback.llm.texts import read_documents
 
+#: bytes of segments that are sorted at a time; one anchor's segments stay together
+SORTED_BYTES = 1 << 20
+
 
 def eight_bytes(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on as one number that sorts like them; zeros follow the end."""
@@ -105,6 +108,17 @@ def earlier_copies(length: int):
     """Judge of ``compare_passages``: spans whose windows also start in a document with a smaller id."""
 
     def judge(keys: np.ndarray, ids: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
+        part = np.cumsum([len(contents[i]) for i in order.tolist()])[first] // SORTED_BYTES
+        cuts = first[np.r_[False, part[1:] != part[:-1]]]
+        spans = []
+        for chosen in np.split(order, cuts):
+            segment, begin, end = judge_part(ids[chosen], [contents[i] for i in chosen.tolist()])
+            spans.append((chosen[segment], begin, end))
+        return tuple(np.concatenate(x) for x in zip(*spans, strict=True))
+
+    def judge_part(ids: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         number: dict[bytes, int] = {}
         kind = np.array([number.setdefault(c, len(number)) for c in contents])
         owners = np.full(len(number), np.iinfo(np.int64).max)
