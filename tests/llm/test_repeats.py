@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import odd_rows, ordered, table
-from winback.llm import automaton, blocks, suffix_array
+from winback.llm import automaton, blocks, passages, suffix_array
 
 
 def test_suffixes_are_sorted():
@@ -71,8 +71,9 @@ def recurring(rows, length=35):
     return found
 
 
-@pytest.mark.parametrize("block_bytes", [4 << 20, 3000])
-def test_whole_tables(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "frequent"), [(4 << 20, 1000), (3000, 1000), (3000, 2)])
+def test_whole_tables(spark, monkeypatch, block_bytes, frequent):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(blocks, "RANGE_BYTES", 2 * block_bytes)
     rows = [(i, t if len(t or "") < 10_000 else t[:5000]) for i, t in odd_rows()]

@@ -22,8 +22,6 @@ from winback.llm.texts import kept_apart, read_documents
 
 #: contexts are told apart by the power of two below their count
 BUCKETS = 40
-#: the weights are learned on the words of one block in so many; blocks are random sets of documents
-WEIGHT_BLOCKS = 8
 #: steps per power of two in which estimates are gathered for learning the weights
 _STEPS = 4
 _END = b"\n"  # can't be a word
@@ -126,11 +124,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         cells, counts = np.unique(np.c_[_bucket(context), *steps], axis=0, return_counts=True)
         return pa.table({"bucket": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": counts.astype(np.int64)})
 
-    def some(table: DataFrame) -> DataFrame:
-        return table.where(F.col("block") % WEIGHT_BLOCKS == 0).groupBy("block")
-
     cells = (
-        some(blocks).cogroup(some(answers)).applyInArrow(gather, "bucket long, pair long, word long, n long")
+        blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(gather, "bucket long, pair long, word long, n long")
         .groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()  # bounded by the steps between 1 and 1 / total
     )
 

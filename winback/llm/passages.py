@@ -4,12 +4,16 @@ A window of fixed length contains a run of units (bytes or words) whose hash is
 window, its anchor.  Equal windows have equal anchors, so windows whose anchor occurs once in the
 corpus need no further look.  The others go, as segments of consecutive windows with one anchor, to
 the range of their anchor's hash, where an operator compares the contents themselves.
+
+Two things keep a frequent anchor from filling one task.  Its segments are cut again by longer
+anchors, which differ where the surroundings do, and so spread over all ranges.  And of equal
+segments in a block only the first travels, as the block itself can tell that the others are copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,8 @@ from winback.llm.texts import portions
 
 #: bytes of text that are hashed at a time
 HASHED_BYTES = 1 << 19
+#: segments with one anchor beyond which they are cut again by longer anchors
+FREQUENT = 1000
 _BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
 
@@ -100,16 +106,16 @@ class Windows:
 def _segments(windows: Windows, texts: list[bytes]) -> tuple:
     """Runs of windows with one anchor, sorted by its hash.
 
-    Returns the hashes, the place of each segment's document, its first unit there, its first and
-    last byte in the joined texts, and these.  Hashes need many times the memory of the text, so a
+    Returns the hashes, the place of each segment's document, its first unit there and the unit
+    behind it, its first and last byte in the joined texts, and these.  Hashes need many times the memory of the text, so a
     block is worked through in portions.
     """
     texts = [windows.prepare(t) for t in texts]
     offsets = np.cumsum([0, *map(len, texts)])
-    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)]
+    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 5)]
     for part in portions([len(t) for t in texts], HASHED_BYTES):
-        keys, document, start, first, last = _portion_segments(windows, texts[part])
-        found.append((keys, document + part.start, start, first + offsets[part.start], last + offsets[part.start]))
+        keys, document, start, end, first, last = _portion_segments(windows, texts[part])
+        found.append((keys, document + part.start, start, end, first + offsets[part.start], last + offsets[part.start]))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
     order = np.argsort(columns[0], kind="stable")
     return *(c[order] for c in columns), b"".join(texts)
@@ -122,13 +128,38 @@ def _portion_segments(windows: Windows, texts: list[bytes]) -> tuple[np.ndarray,
     n = len(values) - windows.length + 1
     starts = np.flatnonzero(document[: max(n, 0)] == document[windows.length - 1 :]) if n > 0 else np.zeros(0, int)
     if not len(starts):
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
+        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 5)
     hashes = run_hashes(values, windows.anchor)
     anchors = least_places(hashes, windows.length - windows.anchor + 1)[starts]
     new = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     begin, end = starts[new], starts[np.r_[new[1:], len(starts)] - 1] + windows.length
     keys = scramble(hashes[anchors[new]])  # least hashes are small ones; keys must spread over all ranges
-    return keys, document[begin], begin - before[document[begin]], first[begin], last[end - 1]
+    skipped = before[document[begin]]
+    return keys, document[begin], begin - skipped, end - skipped, first[begin], last[end - 1]
+
+
+def _cut_again(windows: Windows, segments: tuple) -> tuple:
+    """``segments`` of ``_segments`` cut by anchors that are almost as long as a window."""
+    _, document, start, _, first, last, raw = segments
+    longer = replace(windows, anchor=max(windows.anchor, windows.length - 2))
+    contents = [raw[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+    keys, segment, begin, end, low, high, joined = _segments(longer, contents)
+    return keys, document[segment], start[segment] + begin, start[segment] + end, low, high, joined
+
+
+def _copies(contents: list[bytes], ids: np.ndarray, per_document: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments of a block must travel, and which are known to be copies.
+
+    Segments come in the order of their ids.  If repeats inside a document count once, a segment is a copy of
+    one with a smaller id; else both are copies of each other.
+    """
+    earliest: dict[bytes, int] = {}
+    of = np.array([earliest.setdefault(c, i) for i, c in enumerate(contents)])
+    later = ids > ids[of] if per_document else of != np.arange(len(of))
+    copies = later.copy()
+    if not per_document:
+        copies[of[later]] = True
+    return ~later, copies
 
 
 def _distinct(keys: np.ndarray, document: np.ndarray, per_document: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -157,28 +188,35 @@ def compare_passages(
 
     def recurring(block: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = in_order(block)
-        keys, document, start, first, last, raw = _segments(windows, texts)
+        *columns, raw = _segments(windows, texts)
+        keys, document = columns[:2]
         every, _ = _distinct(keys, document, windows.per_document)
-        stay = np.flatnonzero(totals_of(answers)[np.searchsorted(every, keys)] > 1) if len(keys) else keys.astype(int)
-        keys, document, start, first, last = (x[stay] for x in (keys, document, start, first, last))
+        totals = totals_of(answers)[np.searchsorted(every, keys)] if len(keys) else keys
+        seldom, often = ([c[chosen] for c in columns] for chosen in ((totals > 1) & (totals <= FREQUENT), totals > FREQUENT))
         numbers = np.array([_LAST if i is None else i for i in ids], "<i8")
-        cuts = np.searchsorted(key_range(keys, ranges), np.arange(ranges + 1))
-        squeeze = zstandard.ZstdCompressor(level=1).compress
         rows = []
-        for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-            if a < b:
-                contents = [raw[x:y] for x, y in zip(first[a:b].tolist(), last[a:b].tolist(), strict=True)]
-                rows.append({
-                    "block": block.column("block")[0].as_py(), "range": i, "keys": keys[a:b].astype("<u8").tobytes(),
-                    "ids": numbers[document[a:b]].tobytes(), "sizes": (last - first)[a:b].astype("<u4").tobytes(),
-                    "places": np.c_[document[a:b], start[a:b]].astype("<i4").tobytes(),
-                    "contents": squeeze(b"".join(contents)),
-                })
+        for *columns, raw in ((*seldom, raw), _cut_again(windows, (*often, raw))):
+            cuts = np.searchsorted(key_range(columns[0], ranges), np.arange(ranges + 1))
+            for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+                if a < b:
+                    rows.append({"block": block.column("block")[0].as_py(), "range": i, **packed([c[a:b] for c in columns], raw, numbers)})
         return pa.Table.from_pylist(rows, schema=pa.schema(
             [("block", pa.int64()), ("range", pa.int64())]
-            + [(x, pa.binary()) for x in ("keys", "ids", "sizes", "places", "contents")]
+            + [(x, pa.binary()) for x in ("keys", "ids", "sizes", "places", "contents", "known")]
         ))
 
+    def packed(columns: list[np.ndarray], raw: bytes, numbers: np.ndarray) -> dict[str, bytes]:
+        keys, document, start, end, first, last = columns
+        contents = [raw[x:y] for x, y in zip(first.tolist(), last.tolist(), strict=True)]
+        travel, copies = _copies(contents, numbers[document], windows.per_document)
+        return {
+            "keys": keys[travel].astype("<u8").tobytes(), "ids": numbers[document[travel]].tobytes(),
+            "sizes": (last - first)[travel].astype("<u4").tobytes(),
+            "places": np.c_[document, start][travel].astype("<i4").tobytes(),
+            "contents": zstandard.compress(b"".join([c for c, go in zip(contents, travel.tolist(), strict=True) if go]), 1),
+            "known": np.c_[document, start, end][copies].astype("<i4").tobytes(),
+        }
+
     def compare(table: pa.Table) -> pa.Table:
         def joined(name: str, kind: str) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
@@ -195,15 +233,14 @@ def compare_passages(
         spans = np.c_[places[:, 0], places[:, 1] + begin, places[:, 1] + end].astype("<i4")
         order = np.argsort(owner[number], kind="stable")
         cuts = np.searchsorted(owner[number][order], np.arange(len(counts) + 1))
-        found = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
-        return pa.table({
-            "block": table.column("block").take(pa.array([i for i, _, _ in found], pa.int64())),
-            "spans": pa.array([spans[order[a:b]].tobytes() for _, a, b in found], pa.binary()),
-        })
+        return pa.table({"block": table.column("block"), "spans": pa.array([
+            known + spans[order[a:b]].tobytes()
+            for known, a, b in zip(table.column("known").to_pylist(), cuts[:-1], cuts[1:], strict=True)
+        ], pa.binary())})
 
     answers = count_shared(blocks, size, keys_of).select("block", "range", "totals")
     segments = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        recurring, "block long, range long, keys binary, ids binary, sizes binary, places binary, contents binary"
+        recurring, "block long, range long, keys binary, ids binary, sizes binary, places binary, contents binary, known binary"
     )
     return segments.groupBy("range").applyInArrow(compare, "block long, spans binary")
 
