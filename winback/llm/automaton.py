@@ -118,7 +118,7 @@ def remove_recurring_passages(docs: DataFrame, length: int = 35, with_text: bool
     A null text has no words; repeated rows are copies of each other; other columns are ignored.
     """
     blocks, size = in_blocks(docs)
-    windows = Windows(word_units, one_blank, length, min(8, length), per_document=False)
+    windows = Windows(word_units, one_blank, length, min(14, length), per_document=False)
     spans = compare_passages(blocks, size, windows, recurring_passages(length))
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:

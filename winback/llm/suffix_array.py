@@ -155,7 +155,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, with_text: bool =
     counts as larger than all others; other columns of ``docs`` are ignored.
     """
     blocks, size = in_blocks(docs)
-    windows = Windows(byte_units, bytes, length, min(20, length), per_document=True)
+    windows = Windows(byte_units, bytes, length, min(28, length), per_document=True)
     spans = compare_passages(blocks, size, windows, earlier_copies(length))
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
