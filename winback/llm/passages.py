@@ -26,7 +26,7 @@ from winback.llm.texts import portions
 #: bytes of text that are hashed at a time
 HASHED_BYTES = 1 << 19
 #: segments with one anchor beyond which they are cut again by longer anchors
-FREQUENT = 1000
+FREQUENT = 10_000
 _BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
 
