@@ -5,12 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from winback.functions.columns import epoch_ms_to_ts
 from winback.operators import features as feats
-from winback.operators import history, items
+from winback.operators import baskets, history, items
 from winback.operators import labels as lab
 from winback.plans import prepare
 from winback.plans.common import default_labels, events, out_path
+from winback.sources.items import property_paths, read_raw_properties
 from winback.sources.storage import write_table
 
 log = logging.getLogger(__name__)
@@ -61,6 +64,22 @@ def item_category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.category_affinity(observation_events(spark, source_dir), snapshot, prepare.category_tree_load(spark, source_dir))
 
 
+def revenue_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each customer of the default cohort spent, at the prices of the time."""
+    ev = events(spark, source_dir)
+    labels = lab.churn_labels(ev)
+    facts = read_raw_properties(spark, property_paths(source_dir))
+    return baskets.revenue_features(feats.observation_events(ev, labels), labels, facts)
+
+
+def winback_offers(spark: SparkSession, source_dir: str, targets: DataFrame) -> DataFrame:
+    """Content of a win-back campaign: what the customers on a target list left in the cart."""
+    end = F.broadcast(window_bounds(spark, source_dir).select("obs_end"))  # one row
+    facts = read_raw_properties(spark, property_paths(source_dir))
+    known = facts.join(end, epoch_ms_to_ts("timestamp") <= F.col("obs_end"), "left_semi")
+    return baskets.winback_offers(targets, observation_events(spark, source_dir), known)
+
+
 def observation_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ev = events(spark, source_dir)
     return feats.observation_events(ev, lab.churn_labels(ev))

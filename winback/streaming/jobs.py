@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from winback.config import SESSION_TIMEOUT_MINUTES
 from winback.operators.features import session_summary
 from winback.sources import storage
 from winback.sources.events import CLEAN_COLUMNS, RAW_EVENT_SCHEMA, clean_events
@@ -51,7 +52,7 @@ def stream_daily_activity(
     """Daily row and visitor counts per event value, updated after every micro-batch.
 
     Each batch stores its ``(event_date, event, visitorid)`` row counts under
-    its batch id, then recomputes the days it touched from all stored
+    its batch id and day, then recomputes the days it touched from all stored
     partial counts and overwrites just those day partitions of the result.
     Late rows therefore land on their own day however late they arrive.
     """
@@ -60,7 +61,7 @@ def stream_daily_activity(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         part = clean_events(batch).groupBy("event_date", "event", "visitorid").agg(F.count(F.lit(1)).alias("n"))
-        part.write.mode("overwrite").parquet(storage.join_path(partials, f"batch_id={batch_id}"))
+        part.write.mode("overwrite").partitionBy("event_date").parquet(storage.join_path(partials, f"batch_id={batch_id}"))
         days = [r[0] for r in part.select("event_date").distinct().collect()]
         if not days:
             return
@@ -82,28 +83,38 @@ def stream_sessions(
 ) -> DataFrame:
     """Per-visitor sessions kept current, with late rows merged into the sessions they belong to.
 
-    Each batch stores its clean rows under its batch id, then re-sessionizes
-    the visitors it touched from their whole stored history and stores
-    their sessions under the same batch id.  A visitor's current sessions
-    are those of the latest batch that touched them.
+    Each batch finds the sessions of its own rows, merges them with the stored sessions of the
+    visitors it touched and stores these under its batch id; earlier rows are not read again.  A
+    visitor's current sessions are those of the latest batch that touched them.
     """
-    history = storage.join_path(root, "history")
     versions = storage.join_path(root, "sessions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_events(batch)
-        rows.write.mode("overwrite").parquet(storage.join_path(history, f"batch_id={batch_id}"))
-        mine = spark.read.parquet(storage.join_path(history, f"batch_id={batch_id}")).select("visitorid").distinct()
-        hist = spark.read.parquet(history).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = hist.join(mine, "visitorid", "left_semi")
-        sess = session_summary(touched)
-        sess.write.mode("overwrite").parquet(storage.join_path(versions, f"batch_id={batch_id}"))
+        path = storage.join_path(root, "fresh", f"batch_id={batch_id}")
+        fresh = storage.write_table(session_summary(clean_events(batch)), path)
+        known = current_sessions(spark, versions, before=batch_id).join(fresh.select("visitorid"), "visitorid", "left_semi")
+        merge_sessions(fresh.unionByName(known)).write.mode("overwrite").parquet(storage.join_path(versions, f"batch_id={batch_id}"))
 
     _run(raw_event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
     return current_sessions(spark, versions)
 
 
-def current_sessions(spark: SparkSession, versions: str) -> DataFrame:
+def merge_sessions(sessions: DataFrame, timeout_minutes: int = SESSION_TIMEOUT_MINUTES) -> DataFrame:
+    """Join sessions of one visitor that overlap or lie at most the timeout apart, adding up their counts."""
+    mine = Window.partitionBy("visitorid").orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(mine.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("session_start") > ended + F.make_dt_interval(mins=F.lit(timeout_minutes)), F.lit(True))
+    numbered = sessions.withColumn("apart", apart.cast("int")).withColumn(
+        "number", F.sum("apart").over(mine.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("visitorid", "number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *(F.sum(n).alias(n) for n in ("n_events", "n_views", "n_carts", "n_purchases")),
+    ).drop("number")
+
+
+def current_sessions(spark: SparkSession, versions: str, before: int | None = None) -> DataFrame:
+    """Every visitor's sessions as of the latest batch, or the latest one ``before`` a batch."""
     cols = ["visitorid", "session_start", "session_end", "n_events", "n_views", "n_carts", "n_purchases"]
     if not storage.path_exists(spark, versions):
         return spark.createDataFrame(
@@ -111,6 +122,8 @@ def current_sessions(spark: SparkSession, versions: str) -> DataFrame:
                 "n_views bigint, n_carts bigint, n_purchases bigint",
         )
     all_v = spark.read.parquet(versions)
+    if before is not None:
+        all_v = all_v.where(F.col("batch_id") < before)
     latest = all_v.groupBy("visitorid").agg(F.max("batch_id").alias("batch_id"))
     return all_v.join(latest, ["visitorid", "batch_id"]).select(*cols)
 
