@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import odd_rows, table
+from winback.llm import blocks
 from winback.llm import language_model as lm
 
 
@@ -50,6 +51,19 @@ def test_probabilities_add_up_and_beat_single_words(spark):
     assert all(np.isfinite(r.score) and r.score < 0 for r in scored)
 
 
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    draw = random.Random(6)
+    rows = [(i, " ".join(draw.choices("abcdefgh", range(1, 9), k=50))) for i in range(60)]
+
+    def scores():
+        return [r.score for r in lm.score_texts(table(spark, rows)).orderBy("doc_id").collect()]
+
+    together = scores()
+    for size in (300, 3000):
+        monkeypatch.setattr(blocks, "BLOCK_BYTES", size)
+        assert scores() == pytest.approx(together, rel=1e-9)
+
+
 def test_weights_follow_the_evidence():
     cells = [(3, 0.5, 0.01, 90.0), (3, 0.0, 0.01, 10.0), (1, 0.0, 0.01, 50.0)]
     weights = lm.learn_weights(cells, 1e-4)

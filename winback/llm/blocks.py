@@ -59,15 +59,22 @@ def key_range(keys: np.ndarray, ranges: int) -> np.ndarray:
     return (keys >> np.uint64(32)).astype(np.int64) * ranges >> 32
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers as all first bytes, then all second bytes, and so on: most are zeros."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, all first bytes, then all second bytes, and so on: most are zeros."""
-    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Sorted keys as packed differences."""
+    return pack_numbers(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<u8").ravel()
-    return np.cumsum(steps, dtype=np.uint64)
+    return np.cumsum(unpack_numbers(packed), dtype=np.uint64)
 
 
 def count_shared(

@@ -10,20 +10,19 @@ every estimate is judged on a word that it has not seen.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm.blocks import count_shared, in_blocks, in_order, totals_of
+from winback.llm.blocks import count_shared, in_blocks, in_order, pack_numbers, totals_of, unpack_numbers
 from winback.llm.passages import scramble, word_units
 from winback.llm.texts import kept_apart, read_documents
 
 #: contexts are told apart by the power of two below their count
 BUCKETS = 40
-#: the weights are learned on the words of one block in so many; blocks are random sets of documents
-WEIGHT_BLOCKS = 8
 #: steps per power of two in which estimates are gathered for learning the weights
 _STEPS = 4
 _END = b"\n"  # can't be a word
@@ -56,17 +55,29 @@ def _distinct_keys(ids: list, texts: list[bytes]) -> tuple[np.ndarray, np.ndarra
     return keys, np.bincount(place, np.tile(learned, 2), len(keys)).astype(np.int64)
 
 
-def _counts(table: pa.Table, answers: pa.Table) -> tuple:
-    """Ids, and for every token its document and the corpus counts of its word, context and pair."""
+def _count_tokens(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """One row for a block: its ids, their numbers of tokens, and the corpus counts of every token's word, then pair."""
     ids, texts = in_order(table)
     words, pairs, document = _tokens(texts)
-    keys, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-    totals = totals_of(answers).astype(np.int64)[place]
-    word, pair = totals[: len(words)], totals[len(words) :]
-    context = np.roll(word, 1)
-    start = np.flatnonzero(np.r_[True, document[1:] != document[:-1]])
-    context[start] = word[-1]  # the count of ends
-    return ids, document, word, context, pair
+    _, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+    return pa.table({
+        "ids": pa.array([ids], pa.list_(pa.int64())),
+        "tokens": pa.array([np.bincount(document, minlength=len(ids))], pa.list_(pa.int64())),
+        "counts": pa.array([pack_numbers(totals_of(answers)[place])], pa.binary()),
+        **{name: pa.array([sum(answers.column(name).to_pylist())], pa.int64()) for name in ("even_keys", "even_counts")},
+    })
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Ids of each block, and for every token its document and the corpus counts of its word, context and pair."""
+    for batch in batches:
+        for ids, tokens, counts in zip(*(batch.column(i) for i in range(3)), strict=True):
+            ids, document = ids.as_py(), np.repeat(np.arange(len(tokens)), tokens.as_py())
+            word, pair = unpack_numbers(counts.as_py()).astype(np.int64).reshape(2, -1)
+            context = np.roll(word, 1)
+            start = np.flatnonzero(np.r_[True, document[1:] != document[:-1]])
+            context[start] = word[-1]  # the count of ends
+            yield ids, document, word, context, pair
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -108,29 +119,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
     columns of ``docs`` are ignored.
     """
     blocks, size = in_blocks(docs)
-    answers = kept_apart(count_shared(blocks, size, _distinct_keys))
-    found = answers.agg(F.sum("even_keys"), F.sum("even_counts")).first()
+    answers = count_shared(blocks, size, _distinct_keys)
+    # kept, as the weights and the scores both need every token's counts
+    counted = kept_apart(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _count_tokens, "ids array<long>, tokens array<long>, counts binary, even_keys long, even_counts long"
+    ))
+    found = counted.agg(F.sum("even_keys"), F.sum("even_counts")).first()
     distinct, total = found[0] or 0, found[1] or 0
     even_share = 1 / (distinct + 1)
-    answers = answers.select("block", "range", "totals")
-
-    def gather(table: pa.Table, answer: pa.Table) -> pa.Table:
-        ids, document, word, context, pair = _counts(table, answer)
-        learned = np.array([is_learned(i) for i in ids])[document]
-        word, context, pair = word[learned] - 1, context[learned] - 1, pair[learned] - 1  # less the word itself
-        with np.errstate(divide="ignore", invalid="ignore"):
-            steps = [
-                np.where(x > 0, np.round(np.log2(x / np.maximum(of, 1)) * _STEPS), 1).astype(np.int64)
-                for x, of in ((pair, context), (word, np.full(len(word), total - 1)))
-            ]
-        cells, counts = np.unique(np.c_[_bucket(context), *steps], axis=0, return_counts=True)
-        return pa.table({"bucket": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": counts.astype(np.int64)})
-
-    def some(table: DataFrame) -> DataFrame:
-        return table.where(F.col("block") % WEIGHT_BLOCKS == 0).groupBy("block")
+    counted = counted.select("ids", "tokens", "counts")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, document, word, context, pair in _counts(batches):
+            learned = np.array([is_learned(i) for i in ids])[document]
+            word, context, pair = word[learned] - 1, context[learned] - 1, pair[learned] - 1  # less the word itself
+            with np.errstate(divide="ignore", invalid="ignore"):
+                steps = [
+                    np.where(x > 0, np.round(np.log2(x / np.maximum(of, 1)) * _STEPS), 1).astype(np.int64)
+                    for x, of in ((pair, context), (word, np.full(len(word), total - 1)))
+                ]
+            cells, counts = np.unique(np.c_[_bucket(context), *steps], axis=0, return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "bucket": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": counts.astype(np.int64),
+            })
 
     cells = (
-        some(blocks).cogroup(some(answers)).applyInArrow(gather, "bucket long, pair long, word long, n long")
+        counted.mapInArrow(gather, "bucket long, pair long, word long, n long")
         .groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()  # bounded by the steps between 1 and 1 / total
     )
 
@@ -139,20 +153,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     weights = learn_weights([(b, estimate(p), estimate(w), n) for b, p, w, n in cells], even_share)
 
-    def score(table: pa.Table, answer: pa.Table) -> pa.Table:
-        ids, document, word, context, pair = _counts(table, answer)
-        weight = weights[_bucket(context)]
-        mixed = weight[:, 0] * pair / np.maximum(context, 1) + weight[:, 1] * word / max(total, 1) + weight[:, 2] * even_share
-        n = len(ids)
-        return pa.table({
-            "doc_id": pa.array(ids, pa.int64()), "held_out": [not is_learned(i) for i in ids],
-            "n_tokens": np.bincount(document, minlength=n), "n_known": np.bincount(document, word > 0, n).astype(np.int64),
-            "train_tokens": np.full(n, total),
-            "base_score": np.bincount(document, np.log10((word + 1) / (total + distinct + 1)), n),
-            "score": np.bincount(document, np.log10(mixed), n),
-        })
-
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, document, word, context, pair in _counts(batches):
+            weight = weights[_bucket(context)]
+            mixed = weight[:, 0] * pair / np.maximum(context, 1) + weight[:, 1] * word / max(total, 1) + weight[:, 2] * even_share
+            n = len(ids)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(ids, pa.int64()), "held_out": [not is_learned(i) for i in ids],
+                "n_tokens": np.bincount(document, minlength=n), "n_known": np.bincount(document, word > 0, n).astype(np.int64),
+                "train_tokens": np.full(n, total),
+                "base_score": np.bincount(document, np.log10((word + 1) / (total + distinct + 1)), n),
+                "score": np.bincount(document, np.log10(mixed), n),
+            })
+
+    return counted.mapInArrow(
         score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
