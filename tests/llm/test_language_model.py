@@ -69,3 +69,14 @@ def test_weights_follow_the_evidence():
     weights = lm.learn_weights(cells, 1e-4)
     assert weights.sum(1) == pytest.approx(np.ones(len(weights)))
     assert weights[3, 0] > 0.8 and weights[1, 0] < 0.05 and weights[0, 0] == 0
+
+
+def test_totals_above_32_bits(spark):
+    def keys_of(ids, texts):
+        return np.array([2, 5], np.uint64), np.array([3_000_000_000, 1])
+
+    documents = blocks.in_blocks(table(spark, [(1, "a")]))[0].select("documents")
+    two = documents.crossJoin(spark.range(2).withColumnRenamed("id", "block")).select("block", "documents")
+    answers = blocks.count_shared(two, 0, keys_of).toArrow()
+    assert [blocks.totals_of(answers.slice(i, 1)).tolist() for i in range(2)] == [[6_000_000_000, 2]] * 2
+    assert sum(answers.column("even_counts").to_pylist()) == 6_000_000_000

@@ -105,11 +105,11 @@ def count_shared(
         every, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, counts, len(every))
         even = totals[(every & np.uint64(1)) == 0]
-        answers = np.split(np.minimum(totals, 2**32 - 1).astype("<u4")[place], np.cumsum([len(k) for k in keys])[:-1])
+        answers = np.split(totals.astype(np.uint64)[place], np.cumsum([len(k) for k in keys])[:-1])
         first = np.arange(len(answers)) == 0
         return pa.table({
             "block": table.column("block"), "range": table.column("range"),
-            "totals": pa.array([zstandard.compress(x.tobytes(), 1) for x in answers], pa.binary()),
+            "totals": pa.array([pack_numbers(x) for x in answers], pa.binary()),
             "even_keys": pa.array(first * int((even > 0).sum()), pa.int64()),
             "even_counts": pa.array(first * int(even.sum()), pa.int64()),
         })
@@ -123,4 +123,4 @@ def count_shared(
 def totals_of(table: pa.Table) -> np.ndarray:
     """A block's totals from ``count_shared``, in the order of its sorted keys."""
     parts = sorted(zip(table.column("range").to_pylist(), table.column("totals").to_pylist(), strict=True))
-    return np.frombuffer(b"".join([zstandard.decompress(x) for _, x in parts]), "<u4")
+    return np.concatenate([np.zeros(0, np.uint64), *(unpack_numbers(x) for _, x in parts)])
