@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm.spans import find_spans, overlapping, written
+from winback.llm.spans import find_spans, no_spans, overlapping, written
 from winback.llm.texts import id_and_text, kept_apart, read_documents
 
 # Each run of characters is tried from its first character only, so that a long run without a
@@ -191,7 +191,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets.
 
-    All columns and rows stay; a null text stays null.
+    Overlapping spans are replaced together, by the kind of the first.  All columns and rows stay; a null text stays null.
     """
     text = F.col("text")
     certain, possible = F.concat(*certain_spans(text).values()), candidate_spans(text)
@@ -203,10 +203,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         )
         return F.when(span["start"] >= state["at"], F.struct(
             span["end"].alias("at"), F.concat(state["pieces"], F.array(piece)).alias("pieces")
-        )).otherwise(state)
+        )).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["pieces"].alias("pieces")))
 
     spans = F.array_sort(
-        F.concat(certain, accepted_spans(certain, possible, odds)),
+        F.concat(certain, accepted_spans(no_spans(), possible, odds)),  # those that overlap certain ones too
         lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]),
     )
     masked = F.aggregate(
