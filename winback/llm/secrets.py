@@ -20,13 +20,13 @@ ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 #: weaker parts of a credential: kind, the part it plays, pattern
 CANDIDATES = {
-    "login": ("identifier", r"""(?i:\b(?:user(?:name)?|login|client_?id|account_?id))["']?\x20?[:=]\x20?["']?[A-Za-z0-9@._-]{3,64}"""),
+    "login": ("identifier", r"""(?i:\b(?:user(?:name)?|login|client_?id|account_?id))["']?\x20?[:=]\x20?["']?[A-Za-z0-9@._-]{3,}+"""),
     "random": (
         "secret",
-        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])(?=[a-z0-9+/_=-]{0,200}[A-Z])(?=[A-Z0-9+/_=-]{0,200}[a-z])"
-        r"[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])",
+        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])"
+        r"[A-Za-z0-9+/_=-]{20,}+",
     ),
-    "endpoint": ("endpoint", r"(?i:\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://)[^\s\"'<>]{4,200}"),
+    "endpoint": ("endpoint", r"(?i:\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://)[^\s\"'<>]{4,}+"),
 }
 #: the part that a certain find plays
 PARTS = {"assign": "secret", "access": "identifier", "hex": "secret"}
