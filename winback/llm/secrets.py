@@ -50,17 +50,20 @@ def certain_secrets(text: Column) -> Column:
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Join every part with the parts around it in the same text.
 
-    ``parts`` has ``row`` (the text), ``part`` and a ``span``.  Adds how many identifiers, secrets
-    and endpoints start within ``scope`` characters.  The join is a range over sorted starts, so it
+    ``parts`` has ``row`` (the text), ``part`` and a ``span``.  Adds whether identifiers, secrets and
+    endpoints lie at most ``scope`` characters from the span, itself included.  Of the parts that
+    start earlier the one that ends last is nearest, and of the later ones the first, so the join
     returns one row per part however many lie close together.
     """
-    near = Window.partitionBy("row").orderBy(F.col("span.start")).rangeBetween(-scope, scope)
-    return parts.select(
-        "*", *(
-            F.count(F.when(F.col("part") == part, 1)).over(near).alias(f"{part}s")
-            for part in ("identifier", "secret", "endpoint")
-        )
-    )
+    start, end = F.col("span.start"), F.col("span.end")
+    earlier, later = (Window.partitionBy("row").orderBy(order) for order in (start.asc(), start.desc()))
+
+    def near(part: str) -> Column:
+        same = F.col("part") == part
+        last_end, next_start = F.max(F.when(same, end)).over(earlier), F.min(F.when(same, start)).over(later)
+        return F.coalesce(last_end >= start - scope, F.lit(False)) | F.coalesce(next_start <= end + scope, F.lit(False))
+
+    return parts.select("*", *(near(part).alias(f"near_{part}") for part in ("identifier", "secret", "endpoint")))
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -81,7 +84,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     role = F.create_map(*(F.lit(x) for pair in roles.items() for x in pair))
     parts = found.where(F.size("weak") > 0).select("row", F.explode(F.concat("certain", "weak")).alias("span"))
     linked = link_parts(parts.withColumn("part", role[F.col("span.kind")]), scope).where(
-        F.col("span.kind").isin(*CANDIDATES) & (F.col("identifiers") > 0) & (F.col("secrets") > 0)
+        F.col("span.kind").isin(*CANDIDATES) & F.col("near_identifier") & F.col("near_secret")
     )
     reported = linked.groupBy("row").agg(F.collect_list("span").alias("linked"))
     every = F.concat("certain", F.coalesce("linked", no_spans()))
