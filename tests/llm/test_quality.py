@@ -41,6 +41,12 @@ def test_host_decides_about_common_failures(spark):
     assert all(kept[i] for i in range(30, 400))  # clean documents of the bad host, one lapse on the good one
 
 
+def test_repeated_lines_count_in_short_texts(spark):
+    lines = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(4)]
+    rows = [(i, "\n".join([*lines, *["more"] * 5])) for i in range(5)]
+    assert [(r.base_failed, r.kept) for r in quality.judge_documents(table(spark, rows)).collect()] == [(False, False)] * 5
+
+
 def test_classifier_separates_held_out_rows(spark):
     draw = random.Random(3)
 
