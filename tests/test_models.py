@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from winback.operators import attribution, clustering, evaluation, models
@@ -39,6 +40,15 @@ def test_models_learn_the_signal(planted, kind, params):
     assert again == {r.visitorid: r.risk for r in scored.collect()}
 
 
+@pytest.mark.parametrize("kind", ["logistic", "random_forest"])
+def test_models_work_in_a_session_that_observed_a_query(planted, kind):
+    seen = Observation("rows")
+    planted.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 600
+    params = {"numTrees": 3, "maxDepth": 2} if kind == "random_forest" else {}
+    assert models.score(models.fit(planted, COLS, kind, **params), planted).count() == 600
+
+
 def test_unknown_model_type(planted):
     with pytest.raises(ValueError):
         models.fit(planted, COLS, "lightgbm")

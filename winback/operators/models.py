@@ -114,7 +114,19 @@ def fit(
         params = {**params, "_regParam": 1.0 / ((params.get("C", 1.0)) * max(float(n or 1), 1.0))}
     stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
     stages.append(_estimator(model_type, dict(params), weighted))
-    return Pipeline(stages=stages).fit(data)
+    return _without_summary(Pipeline(stages=stages).fit(data))
+
+
+def _without_summary(model: PipelineModel) -> PipelineModel:
+    """Forget the training summary, as a saved model does.
+
+    A summary refers to the session, which can't be sent to executors once the session has observed a query.
+    """
+    fitted = model.stages[-1]
+    if getattr(fitted, "hasSummary", False):
+        jvm = SparkSession.getActiveSession().sparkContext._jvm
+        fitted._java_obj.setSummary(jvm.scala.Option.empty())
+    return model
 
 
 def in_fixed_order(rows: DataFrame, key: str = "visitorid") -> DataFrame:

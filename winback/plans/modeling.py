@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,13 +170,15 @@ def compare_models(spark: SparkSession, source_dir: str, types: tuple[str, ...]
     for t in types:
         try:
             model = models.fit(train, FEATURE_COLUMNS, t)
-            s = models.score(model, test, keep=("visitorid", "churned"))
-            s = storage.write_table(s, out_path(spark, source_dir, f"compared_{t}"))
-            r = evaluation.evaluation_summary(s).collect()[0]
-            rows.append((t, r["auc"], r["average_precision"], r["precision"], r["recall"], r["f1"], None))
-        except Exception as exc:  # a failed fit becomes a row with its message
+        except (ValueError, CapturedException, Py4JJavaError) as exc:  # a failed fit becomes a row with its message
             log.warning("model %s failed: %s", t, exc)
             rows.append((t, None, None, None, None, None, str(exc)))
+            continue
+        s = storage.write_table(
+            models.score(model, test, keep=("visitorid", "churned")), out_path(spark, source_dir, f"compared_{t}")
+        )
+        r = evaluation.evaluation_summary(s).collect()[0]
+        rows.append((t, r["auc"], r["average_precision"], r["precision"], r["recall"], r["f1"], None))
     df = spark.createDataFrame(
         rows, "model string, auc double, average_precision double, precision double, recall double, f1 double, error string"
     )
