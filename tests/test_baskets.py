@@ -1,6 +1,9 @@
 """Revenue and cart offers on a small made-up log."""
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -54,3 +57,39 @@ def test_offers_are_items_left_in_the_cart(spark, copies):
     assert sorted(map(tuple, baskets.winback_offers(targets, log, changes).collect())) == [
         (1, 1, "High", "Loyal", at(3), "Lamp", " 3,00"), (2, 3, "Low", None, at(1), None, None),
     ]
+
+
+def _pairs(rows, min_orders):
+    """Frequent pairs counted one order at a time."""
+    orders = defaultdict(set)
+    for visitor, event, item, order in rows:
+        if event == "transaction" and order is not None:
+            orders[visitor, order].add(item)
+    n = Counter(visitor for visitor, _ in orders)
+    kept = {o: items for o, items in orders.items() if n[o[0]] > 1}
+    sold = Counter(i for items in kept.values() for i in items)
+    found = defaultdict(list)
+    for (visitor, _), items in kept.items():
+        for pair in combinations(sorted(items), 2):
+            found[pair].append(visitor)
+    return {
+        (a, b): (len(v), len(set(v)), sold[a], sold[b], pytest.approx(len(v) * len(kept) / (sold[a] * sold[b])))
+        for (a, b), v in found.items() if len(v) >= min_orders
+    }
+
+
+@pytest.mark.parametrize("part_items,min_orders", [(100, 2), (4, 2), (4, 3)])
+def test_basket_pairs_equal_brute_force(spark, part_items, min_orders):
+    draw = random.Random(5)
+    rows = [(draw.randint(1, 8), draw.choice(["transaction", "transaction", "view", "Transaction"]), draw.randint(1, 15),
+             draw.choice([None, 1, 2, 3])) for _ in range(400)]
+    rows += [(9, "transaction", i, 1) for i in range(1, 40)] + [(9, "transaction", i, 2) for i in range(30, 60)]  # very large orders
+    rows += [(10, "transaction", 1, 7), (10, "transaction", 2, 7)]  # a customer with one order
+    events = spark.createDataFrame(rows * 2, "visitorid bigint, event string, itemid bigint, transactionid bigint")
+    got = {(r.item_a, r.item_b): tuple(r)[2:] for r in baskets.basket_pairs(events, min_orders, part_items).collect()}
+    assert got == _pairs(rows, min_orders)
+
+
+def test_basket_pairs_of_an_empty_log(spark):
+    events = spark.createDataFrame([], "visitorid bigint, event string, itemid bigint, transactionid bigint")
+    assert baskets.basket_pairs(events).collect() == []

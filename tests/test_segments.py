@@ -1,9 +1,12 @@
 """RFM scores, the segment rule table and segment summaries."""
 
 import itertools
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from winback.operators import profiling
 from winback.operators import segments as S
 
 CELLS = {
@@ -50,3 +53,22 @@ def test_standardize_long(spark):
     df = spark.createDataFrame([(1, 1.0, 5.0), (2, 3.0, 5.0)], "visitorid bigint, a double, b double")
     got = {(r.visitorid, r.feature): r.z for r in S.standardize_features(df).collect()}
     assert got == {(1, "a"): -1.0, (2, "a"): 1.0, (1, "b"): 0.0, (2, "b"): 0.0}
+
+
+def test_groups_are_scored_among_themselves(spark):
+    draw = random.Random(4)
+    rows = [(week, i, draw.randint(0, 9), draw.randint(1, 4), draw.randint(1, 30)) for week in "abc" for i in range(draw.randint(1, 40))]
+    table = spark.createDataFrame(
+        rows, "week string, visitorid bigint, days_since_purchase bigint, transaction_count bigint, total_items bigint"
+    )
+    together = S.rfm_scores(table, within=["week"]).collect()
+    for week in "abc":
+        alone = S.rfm_scores(table.where(F.col("week") == week)).collect()
+        assert sorted(tuple(r)[1:] for r in together if r.week == week) == sorted(map(tuple, alone))
+
+
+def test_distinct_ids_of_any_sign(spark):
+    ids = [None, 0, 1, -1, 32768, 32769, -32768, 2**62, -(2**62), 1, 2**62]
+    table = spark.createDataFrame([(i,) for i in ids], "id bigint").repartition(4)
+    assert profiling.distinct_ids(table, "id").first().id == len(set(ids)) - 1
+    assert profiling.distinct_ids(table.where("false"), "id").first().id == 0

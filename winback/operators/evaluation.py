@@ -51,6 +51,18 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     )
 
 
+def roc_auc_by(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """``roc_auc`` of each group of rows, say of each fold, with one sort for all groups."""
+    hist = scored.where(F.col("risk").isNotNull() & F.col("churned").isNotNull()).groupBy(*groups, "risk").agg(
+        F.count_if(F.col("churned") == 1).alias("pos"), F.count_if(F.col("churned") == 0).alias("neg")
+    )
+    cum, _ = running_sums(hist, [*groups, "risk"], {"cneg": F.col("neg")})
+    below = F.col("cneg") - F.col("neg")  # negatives of earlier groups included
+    twice = F.sum((F.col("pos") * (2 * below + F.col("neg"))).cast("decimal(38,0)")) - 2 * F.min(below).cast("decimal(38,0)") * F.sum("pos")
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return cum.groupBy(*groups).agg(F.when(pairs > 0, twice.cast("double") / 2.0 / pairs).alias("auc"))
+
+
 def average_precision(scored: DataFrame) -> DataFrame:
     """Step-wise average precision over distinct risks, highest first; NULL without positives."""
     hist = risk_histogram(scored)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +50,7 @@ def monthly_retention(events: DataFrame) -> DataFrame:
 def segment_migration(events: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Customers per move between segments from each weekly snapshot to the next.
 
-    Every cohort is scored on its own.  NULL stands for customers outside the cohort of that week.
+    Every cohort is scored on its own, all of them in the same three sorts.  NULL stands for customers outside the cohort of that week.
     """
     snapshots = rolling_snapshots(events, windows)
     schema = "snapshot timestamp_ntz, from_segment string, to_segment string, n_customers bigint"
@@ -60,11 +58,9 @@ def segment_migration(events: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
         return events.sparkSession.createDataFrame([], schema)
     labels = labels_at(events, [(str(i), Bounds.at(s, windows)) for i, s in enumerate(snapshots)], tag="week")
     features = feature_matrix(events, labels, ["recency", "frequency", "monetary"], ["week", "visitorid"]).checkpoint()
-    weeks = [
-        rfm_segments(rfm_scores(features.where(F.col("week") == str(i)))).select(F.lit(i).alias("week"), "visitorid", "segment")
-        for i in range(len(snapshots))
-    ]
-    segments = reduce(DataFrame.unionAll, weeks).checkpoint()
+    segments = rfm_segments(rfm_scores(features, within=["week"])).select(
+        F.col("week").cast("int").alias("week"), "visitorid", "segment"
+    ).checkpoint()
     earlier = segments.where(F.col("week") < len(snapshots) - 1).select(
         (F.col("week") + 1).alias("week"), "visitorid", F.col("segment").alias("from_segment")
     )

@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import partial, reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -33,6 +36,8 @@ DEFAULT_MODEL = "balanced_gbt"
 SEED = 42
 #: training rows that one task holds, roughly
 ROWS_PER_PARTITION = 25_000
+#: cross-validation fits that run at the same time
+PARALLEL_FITS = 5
 
 DEFAULT_PARAMS = {
     "logistic": {"C": 1.0, "maxIter": 1000},
@@ -114,18 +119,17 @@ def fit(
         params = {**params, "_regParam": 1.0 / ((params.get("C", 1.0)) * max(float(n or 1), 1.0))}
     stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
     stages.append(_estimator(model_type, dict(params), weighted))
-    return _without_summary(Pipeline(stages=stages).fit(data))
+    return _without_summary(Pipeline(stages=stages).fit(data), train.sparkSession)
 
 
-def _without_summary(model: PipelineModel) -> PipelineModel:
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
     """Forget the training summary, as a saved model does.
 
     A summary refers to the session, which can't be sent to executors once the session has observed a query.
     """
     fitted = model.stages[-1]
     if getattr(fitted, "hasSummary", False):
-        jvm = SparkSession.getActiveSession().sparkContext._jvm
-        fitted._java_obj.setSummary(jvm.scala.Option.empty())
+        fitted._java_obj.setSummary(spark.sparkContext._jvm.scala.Option.empty())
     return model
 
 
@@ -201,6 +205,30 @@ def stratified_folds(labels: DataFrame, k: int = 5, seed: int = SEED, label_col:
     )
 
 
+def held_out_risks(
+    folded: DataFrame, feature_cols: Sequence[str], candidates: Sequence[dict] = ({},), model_type: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Risk of every row from a model fitted on the other folds, for each candidate's settings.
+
+    Returns ``candidate`` (its place in the list), ``fold``, ``visitorid``, ``churned`` and ``risk``.  Fits are
+    independent and mostly wait for small jobs, so several run at once.
+    """
+    spark = folded.sparkSession
+    folds = sorted(r.fold for r in folded.select("fold").distinct().collect())
+
+    def scores(candidate: int, fold: int) -> DataFrame:
+        model = fit(folded.where(F.col("fold") != fold), feature_cols, model_type, **candidates[candidate])
+        risks = score(model, folded.where(F.col("fold") == fold), keep=("fold", "visitorid", "churned"))
+        return risks.select(F.lit(candidate).alias("candidate"), "*")
+
+    tasks = [
+        inheritable_thread_target(spark)(partial(scores, candidate, fold))
+        for candidate in range(len(candidates)) for fold in folds
+    ]
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return reduce(DataFrame.unionAll, pool.map(lambda task: task(), tasks))
+
+
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Node table of a saved tree ensemble: ``treeID`` and the node fields."""
     names = storage.list_names(spark, storage.join_path(model_path, "stages"))

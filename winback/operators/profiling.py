@@ -14,20 +14,30 @@ from winback.sources.events import PURCHASE
 SAMPLE_COLUMNS = ["ts", "visitorid", "event", "itemid", "transactionid"]
 
 
+def distinct_ids(table: DataFrame, column: str) -> DataFrame:
+    """One row with the exact number of distinct non-null values of a whole-number ``column``, under its name.
+
+    Ids are marked in bitmaps of 32,768 neighbouring numbers.  Each task makes its own, which are then merged, so one
+    bit per id and task is shuffled at most, and the scan reads only this column.
+    """
+    marked = table.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(column).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("ids")
+    )
+    return marked.agg(F.coalesce(F.sum(F.bitmap_count("ids")), F.lit(0)).alias(column))
+
+
 def dataset_summary(events: DataFrame) -> DataFrame:
     """One row: rows, distinct visitors and items, time range, whole days, purchase rows, orders."""
-    return events.agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("visitorid").alias("n_visitors"),
-        F.count_distinct("itemid").alias("n_items"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    totals = events.agg(
+        F.count(F.lit(1)).alias("n_events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count_if(F.col("event") == F.lit(PURCHASE)).alias("n_purchase_rows"),
-        F.count_distinct("transactionid").alias("n_transactions"),
-    ).select(
-        "n_events", "n_visitors", "n_items", "first_ts", "last_ts",
+    )
+    for column in ("visitorid", "itemid", "transactionid"):
+        totals = totals.crossJoin(distinct_ids(events, column))  # one row each
+    return totals.select(
+        "n_events", F.col("visitorid").alias("n_visitors"), F.col("itemid").alias("n_items"), "first_ts", "last_ts",
         whole_days(F.col("first_ts"), F.col("last_ts")).alias("span_days"),
-        "n_purchase_rows", "n_transactions",
+        "n_purchase_rows", F.col("transactionid").alias("n_transactions"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-from winback.functions.ranking import exact_percentile, quantile_bin, ranked
+from winback.functions.ranking import exact_percentile, quantile_bin, ranked, ranked_within
 
 #: default RFM measures: recency, frequency and value columns of the feature matrix
 RFM_MEASURES = ("days_since_purchase", "transaction_count", "total_items")
@@ -59,30 +59,35 @@ def rfm_scores(
     f_col: str | None = RFM_MEASURES[1],
     m_col: str | None = RFM_MEASURES[2],
     q: int = 5,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Recency, frequency and value scores 1..q from quantile bins of exact ranks.
 
     Each measure is ranked ascending with ties by ``visitorid``; the rank is
     cut into ``q`` equal-count bins; recency is reversed so recent buyers
-    score high.  A measure given as None scores the middle value 3.
+    score high.  A measure given as None scores the middle value 3.  With ``within``, the customers of
+    each group (say, of each week) are scored among themselves; all groups share the three sorts.
     """
     for c in (r_col, f_col, m_col):
         if c is not None and c not in features.columns:
             raise ValueError(f"unknown measure column {c!r}")
-    base = features.select("visitorid", *[c for c in {r_col, f_col, m_col} if c is not None])
-    n = None
     scores: dict[str, Column] = {}
-    cur = base
+    cur = features.select(*within, "visitorid", *[c for c in {r_col, f_col, m_col} if c is not None])
     for name, col in (("R", r_col), ("F", f_col), ("M", m_col)):
         if col is None:
             scores[name] = F.lit(3)
             continue
-        cur, n = ranked(cur, [F.col(col).asc(), F.col("visitorid").asc()], f"_rk_{name}")
+        order = [F.col(col).asc(), F.col("visitorid").asc()]
+        if within:
+            cur = ranked_within(cur, within, order, f"_rk_{name}", f"_n_{name}")
+            n = F.col(f"_n_{name}")
+        else:
+            cur, n = ranked(cur, order, f"_rk_{name}")
         b = quantile_bin(F.col(f"_rk_{name}"), n, q)
         scores[name] = (F.lit(q + 1) - b) if name == "R" else b
-    out = cur.select("visitorid", *[scores[k].cast("int").alias(k) for k in ("R", "F", "M")])
+    out = cur.select(*within, "visitorid", *[scores[k].cast("int").alias(k) for k in ("R", "F", "M")])
     return out.select(
-        "visitorid", "R", "F", "M",
+        *within, "visitorid", "R", "F", "M",
         (F.col("R") + F.col("F") + F.col("M")).cast("int").alias("RFM"),
         F.concat(F.col("R").cast("string"), F.col("F").cast("string"), F.col("M").cast("string")).alias("RFM_str"),
     )

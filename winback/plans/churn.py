@@ -72,6 +72,11 @@ def revenue_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.revenue_features(feats.observation_events(ev, labels), labels, facts)
 
 
+def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items that returning customers often buy together."""
+    return baskets.basket_pairs(events(spark, source_dir))
+
+
 def winback_offers(spark: SparkSession, source_dir: str, targets: DataFrame) -> DataFrame:
     """Content of a win-back campaign: what the customers on a target list left in the cart."""
     end = F.broadcast(window_bounds(spark, source_dir).select("obs_end"))  # one row

@@ -9,7 +9,7 @@ from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.operators import attribution, evaluation, history, models
+from winback.operators import attribution, calibration, evaluation, history, models
 from winback.operators.features import FEATURE_COLUMNS
 from winback.plans.common import default_features, out_path, split_features
 from winback.sources import storage
@@ -123,6 +123,59 @@ def cross_validate(spark: SparkSession, source_dir: str, k: int = 5) -> DataFram
     return per_fold.crossJoin(stats)
 
 
+def _training_folds(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The training split's rows dealt into stratified folds, stored so that every fit sees the same ones."""
+    train = split_feature_table(spark, source_dir).where(F.col("split") == "train").drop("split")
+    return storage.write_table(models.stratified_folds(train, k), out_path(spark, source_dir, "training_folds"))
+
+
+def risk_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risks of the later test customers, as the default model gives them and as honest probabilities.
+
+    The calibration learns from training customers only, each rated by a model that has not seen them.
+    """
+    held_out = storage.write_table(
+        models.held_out_risks(_training_folds(spark, source_dir), FEATURE_COLUMNS), out_path(spark, source_dir, "held_out_risks")
+    )
+    model, _ = _default_model(spark, source_dir)
+    test = split_feature_table(spark, source_dir).where(F.col("split") == "test")
+    scored = models.score(model, test, keep=("visitorid", "churned"))
+    return calibration.calibrated(scored, calibration.fit_calibration(held_out)).select(
+        "visitorid", F.col("churned").cast("int").alias("churned"), "risk", "calibrated_risk"
+    )
+
+
+#: tree depths and learning rates that model tuning tries
+TUNED_DEPTHS, TUNED_RATES = (3, 6), (0.05, 0.1)
+
+
+def model_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Choose tree depth and learning rate by cross-validation on the training customers, check once on later ones.
+
+    Every candidate sees the same folds.  The chosen model is fitted on all training rows and saved.
+    """
+    grid = [{"maxDepth": depth, "stepSize": rate} for depth in TUNED_DEPTHS for rate in TUNED_RATES]
+    risks = storage.write_table(
+        models.held_out_risks(_training_folds(spark, source_dir), FEATURE_COLUMNS, grid), out_path(spark, source_dir, "tuning_risks")
+    )
+    per_fold = evaluation.roc_auc_by(risks, ["candidate", "fold"])
+    found = {r.candidate: r.auc for r in per_fold.groupBy("candidate").agg(F.avg("auc").alias("auc")).collect()}
+    best = max(range(len(grid)), key=lambda i: (found.get(i) or 0.0, -i))  # the grid runs from low to high
+
+    sf = split_feature_table(spark, source_dir)
+    model = models.fit(sf.where(F.col("split") == "train"), FEATURE_COLUMNS, models.DEFAULT_MODEL, **grid[best])
+    models.save(model, out_path(spark, source_dir, "model_tuned"), {
+        "source": _source_state(spark, source_dir), "model_type": models.DEFAULT_MODEL, "seed": models.SEED,
+        **models.DEFAULT_PARAMS[models.DEFAULT_MODEL], **grid[best],
+    })
+    checked = models.score(model, sf.where(F.col("split") == "test"), keep=("visitorid", "churned"))
+    test_auc = evaluation.roc_auc(checked).first()["auc"]
+    return spark.createDataFrame(
+        [(c["maxDepth"], c["stepSize"], found.get(i), test_auc if i == best else None, i == best) for i, c in enumerate(grid)],
+        "max_depth int, learning_rate double, cv_auc double, test_auc double, chosen boolean",
+    )
+
+
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     _default_model(spark, source_dir)
     return models.feature_importance(spark, default_model_path(spark, source_dir))
