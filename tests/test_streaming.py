@@ -58,6 +58,7 @@ def test_ingest_daily_sessions_survive_restart(spark, folder):
     jobs.stream_ingest(spark, log, f"{out}/ing", f"{out}/ing_ck", **args)
     jobs.stream_daily_activity(spark, log, f"{out}/day", f"{out}/day_ck", **args)
     jobs.stream_sessions(spark, log, f"{out}/ses", f"{out}/ses_ck", **args)
+    jobs.compact_sessions(spark, f"{out}/ses")
     _write(spark, folder, 2, b[2])
     ing = jobs.stream_ingest(spark, log, f"{out}/ing", f"{out}/ing_ck", **args)
     day = jobs.stream_daily_activity(spark, log, f"{out}/day", f"{out}/day_ck", **args)
@@ -87,3 +88,28 @@ def test_log_stored_as_folder_is_read_whole(spark):
     assert daily.agg(F.sum("n_rows")).first()[0] == _all(spark).count()
     sessions = jobs.streaming_sessions(spark, shop)
     assert _rows(sessions) == _rows(session_summary(_all(spark)).select(*sessions.columns))
+
+
+def test_small_batch_leaves_the_history_alone(spark, folder):
+    """A batch after a long history reads and writes only its own rows, and merging the pieces changes no session."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log, args = f"{folder}/shop_events_*.parquet", dict(max_files_per_trigger=1)
+    history = [(T0 + i * 7 * MIN, i % 9 + 1, "view", 5, None) for i in range(900)]
+    _write(spark, folder, 0, history)
+    for job, name in ((jobs.stream_sessions, "ses"), (jobs.stream_daily_activity, "day")):
+        job(spark, log, f"{out}/{name}", f"{out}/{name}_ck", **args)
+    before = {p: os.path.getmtime(p) for p in _files(out) if "_ck" not in p}
+    _write(spark, folder, 1, [(T0 + 30 * MIN, 3, "view", 5, None), (T0 + 31 * MIN, 77, "view", 5, None)])
+    sessions = jobs.stream_sessions(spark, log, f"{out}/ses", f"{out}/ses_ck", **args)
+    daily = jobs.stream_daily_activity(spark, log, f"{out}/day", f"{out}/day_ck", **args)
+    after = {p: os.path.getmtime(p) for p in _files(out) if "_ck" not in p}
+    assert before.items() <= after.items()
+    assert spark.read.parquet(f"{out}/ses/pieces").where("batch_id = 1").count() == 2
+    assert spark.read.parquet(f"{out}/day/added").where("batch_id = 1").agg(F.sum("n_rows"), F.sum("n_visitors")).first() == (2, 1)
+    assert sessions.agg(F.sum("n_events")).first()[0] == daily.agg(F.sum("n_rows")).first()[0] == 902
+    want = _rows(sessions)
+    assert _rows(jobs.compact_sessions(spark, f"{out}/ses")) == want == _rows(jobs.compact_sessions(spark, f"{out}/ses"))
+
+
+def _files(folder):
+    return [os.path.join(at, f) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet")]

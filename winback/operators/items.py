@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from winback.functions.columns import epoch_ms_to_ts, ts_to_epoch_ms
 from winback.sources import storage
+from winback.sources.parts import PartedTable
 
 
 def latest_item_properties(raw: DataFrame) -> DataFrame:
@@ -102,37 +103,15 @@ def merge_latest(current: DataFrame, batch_latest: DataFrame) -> DataFrame:
     return best.select("itemid", "property", F.col("b.value").alias("value"), F.col("b.updated_at").alias("updated_at"))
 
 
-class VersionedTable:
-    """A table whose readers see one complete version at a time.
+#: columns of a stored table of current facts
+FACT_SCHEMA = "itemid bigint, property string, value string, updated_at timestamp_ntz"
 
-    Each write goes to a new version folder; a marker file is created only
-    after the write has finished, and readers take the highest marked
-    version, so they never see a partly written table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def current_version(self) -> int | None:
-        marks = [n for n in storage.list_names(self.spark, self.root) if n.endswith(".committed")]
-        return max(int(n.split(".")[0][1:]) for n in marks) if marks else None
-
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(storage.join_path(self.root, f"v{v:06d}"))
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        v = (self.current_version() or 0) + 1
-        path = storage.join_path(self.root, f"v{v:06d}")
-        df.write.mode("overwrite").parquet(path)
-        storage.write_text(self.spark, storage.join_path(self.root, f"v{v:06d}.committed"), str(v))
-        return self.spark.read.parquet(path)
+def fact_table(spark: SparkSession, root: str, parts: int = 64) -> PartedTable:
+    """The stored current value of every item property, in parts of whole items."""
+    return PartedTable(spark, root, FACT_SCHEMA, ["itemid"], parts)
 
 
-def upsert_item_facts(table: VersionedTable, batch_raw: DataFrame) -> DataFrame:
-    """Merge a batch of raw fact rows into the stored current-value table."""
-    batch = latest_item_properties(batch_raw)
-    cur = table.read()
-    merged = batch if cur is None else merge_latest(cur, batch)
-    return table.commit(merged)
+def upsert_item_facts(table: PartedTable, batch_raw: DataFrame) -> DataFrame:
+    """Merge a batch of raw fact rows into the stored current values; parts without an item of the batch stay as they are."""
+    return table.change(latest_item_properties(batch_raw), merge_latest)

@@ -76,7 +76,7 @@ def item_snapshot_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the current facts of the first file, then merge the second file as one batch."""
     a, b = property_paths(source_dir)
     root = out_path(spark, source_dir, f"item_facts_{dt.datetime.now():%Y%m%d%H%M%S%f}")
-    table = items.VersionedTable(spark, root)
+    table = items.fact_table(spark, root)
     items.upsert_item_facts(table, read_raw_properties(spark, [a]))
     return items.upsert_item_facts(table, read_raw_properties(spark, [b]))
 

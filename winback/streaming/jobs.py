@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,18 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; Spark's default holds all of it in the executors' memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stream_ingest(
     spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -49,33 +64,38 @@ def stream_ingest(
 def stream_daily_activity(
     spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Daily row and visitor counts per event value, updated after every micro-batch.
+    """Daily row and visitor counts per event value, kept current with every micro-batch.
 
-    Each batch stores its ``(event_date, event, visitorid)`` row counts under
-    its batch id and day, then recomputes the days it touched from all stored
-    partial counts and overwrites just those day partitions of the result.
-    Late rows therefore land on their own day however late they arrive.
+    Spark's state store remembers which visitors a day and event value have had, so only the first row of each
+    counts as a visitor.  A batch stores what it adds to each day, a few small rows, and reads no earlier ones; the counts are
+    their sum.  Late rows land on their own day however late they arrive.
     """
-    partials = storage.join_path(root, "partials")
-    daily = storage.join_path(root, "daily")
+    day = ["event_date", "event"]
+    added = storage.join_path(root, "added")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        part = clean_events(batch).groupBy("event_date", "event", "visitorid").agg(F.count(F.lit(1)).alias("n"))
-        part.write.mode("overwrite").partitionBy("event_date").parquet(storage.join_path(partials, f"batch_id={batch_id}"))
-        days = [r[0] for r in part.select("event_date").distinct().collect()]
-        if not days:
-            return
-        allp = spark.read.parquet(partials).where(F.col("event_date").isin(days))
-        res = allp.groupBy("event_date", "event").agg(
-            F.sum("n").alias("n_rows"), F.count_distinct("visitorid").alias("n_visitors")
-        )
-        (res.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(daily))
+        sums = batch.groupBy(*day).agg(F.sum("row").alias("n_rows"), F.sum("visitor").alias("n_visitors"))
+        sums.write.mode("overwrite").parquet(storage.join_path(added, f"batch_id={batch_id}"))
 
-    _run(raw_event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
-    if not storage.path_exists(spark, daily):
-        return spark.createDataFrame([], "event_date date, event string, n_rows bigint, n_visitors bigint")
-    return spark.read.parquet(daily).select("event_date", "event", "n_rows", "n_visitors")
+    rows = clean_events(raw_event_stream(spark, source, max_files_per_trigger)).select(*day, "visitorid")
+    counted = rows.select(*day, F.lit(1).alias("row"), F.lit(0).alias("visitor")).union(
+        rows.dropDuplicates([*day, "visitorid"]).select(*day, F.lit(0), F.lit(1))
+    )
+    with _state_on_disk(spark):
+        _run(counted.writeStream.foreachBatch(apply), checkpoint)
+    schema = "event_date date, event string, n_rows bigint, n_visitors bigint"
+    return _stored_batches(spark, added, schema).groupBy(*day).agg(*(F.sum(c).alias(c) for c in ("n_rows", "n_visitors")))
+
+
+def _stored_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all batches stored at ``path``, with their ``batch_id``."""
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+
+
+_COUNTS = ("n_events", "n_views", "n_carts", "n_purchases")
+_SESSIONS = "visitorid bigint, session_start timestamp_ntz, session_end timestamp_ntz, " + ", ".join(f"{c} bigint" for c in _COUNTS)
 
 
 def stream_sessions(
@@ -83,20 +103,16 @@ def stream_sessions(
 ) -> DataFrame:
     """Per-visitor sessions kept current, with late rows merged into the sessions they belong to.
 
-    Each batch finds the sessions of its own rows, merges them with the stored sessions of the
-    visitors it touched and stores these under its batch id; earlier rows are not read again.  A
-    visitor's current sessions are those of the latest batch that touched them.
+    Each batch stores the sessions of its own rows and reads nothing else, so its cost does not grow with the history.
+    Pieces of one session that came in different batches are joined when the sessions are read; see ``current_sessions``.
     """
-    versions = storage.join_path(root, "sessions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        path = storage.join_path(root, "fresh", f"batch_id={batch_id}")
-        fresh = storage.write_table(session_summary(clean_events(batch)), path)
-        known = current_sessions(spark, versions, before=batch_id).join(fresh.select("visitorid"), "visitorid", "left_semi")
-        merge_sessions(fresh.unionByName(known)).write.mode("overwrite").parquet(storage.join_path(versions, f"batch_id={batch_id}"))
+        pieces = session_summary(clean_events(batch)).select("visitorid", "session_start", "session_end", *_COUNTS)
+        pieces.write.mode("overwrite").parquet(storage.join_path(root, "pieces", f"batch_id={batch_id}"))
 
     _run(raw_event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
-    return current_sessions(spark, versions)
+    return current_sessions(spark, root)
 
 
 def merge_sessions(sessions: DataFrame, timeout_minutes: int = SESSION_TIMEOUT_MINUTES) -> DataFrame:
@@ -109,23 +125,32 @@ def merge_sessions(sessions: DataFrame, timeout_minutes: int = SESSION_TIMEOUT_M
     )
     return numbered.groupBy("visitorid", "number").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        *(F.sum(n).alias(n) for n in ("n_events", "n_views", "n_carts", "n_purchases")),
+        *(F.sum(n).alias(n) for n in _COUNTS),
     ).drop("number")
 
 
-def current_sessions(spark: SparkSession, versions: str, before: int | None = None) -> DataFrame:
-    """Every visitor's sessions as of the latest batch, or the latest one ``before`` a batch."""
-    cols = ["visitorid", "session_start", "session_end", "n_events", "n_views", "n_carts", "n_purchases"]
-    if not storage.path_exists(spark, versions):
-        return spark.createDataFrame(
-            [], "visitorid bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint, "
-                "n_views bigint, n_carts bigint, n_purchases bigint",
-        )
-    all_v = spark.read.parquet(versions)
-    if before is not None:
-        all_v = all_v.where(F.col("batch_id") < before)
-    latest = all_v.groupBy("visitorid").agg(F.max("batch_id").alias("batch_id"))
-    return all_v.join(latest, ["visitorid", "batch_id"]).select(*cols)
+def _merged_up_to(spark: SparkSession, root: str) -> int:
+    """The last batch whose pieces are in a complete merged table; -1 if there is none."""
+    merged = storage.join_path(root, "merged")
+    done = [n for n in storage.list_names(spark, merged) if storage.path_exists(spark, storage.join_path(merged, n, "_SUCCESS"))]
+    return max((int(n.split("=")[1]) for n in done), default=-1)
+
+
+def current_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every visitor's sessions as of the latest batch: the last merged table joined with the pieces since."""
+    last = _merged_up_to(spark, root)
+    pieces = _stored_batches(spark, storage.join_path(root, "pieces"), _SESSIONS).where(F.col("batch_id") > last).drop("batch_id")
+    if last >= 0:
+        pieces = pieces.unionByName(spark.read.schema(_SESSIONS).parquet(storage.join_path(root, "merged", f"up_to={last}")))
+    return merge_sessions(pieces)
+
+
+def compact_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the sessions merged, so that later reads find few pieces; to be run between two runs of the stream."""
+    last = _stored_batches(spark, storage.join_path(root, "pieces"), _SESSIONS).agg(F.max("batch_id")).first()[0]
+    if last is not None and last > _merged_up_to(spark, root):
+        storage.write_table(current_sessions(spark, root), storage.join_path(root, "merged", f"up_to={last}"))
+    return current_sessions(spark, root)
 
 
 def _paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str, str]:
