@@ -41,6 +41,16 @@ def test_host_decides_about_common_failures(spark):
     assert all(kept[i] for i in range(30, 400))  # clean documents of the bad host, one lapse on the good one
 
 
+def test_single_lapses_on_tiny_hosts_are_forgiven(spark):
+    plain = " ".join(f"word{i}" for i in range(60))
+    marked = plain + " #" * 20  # fails the rule on symbols
+    rows = [(i, marked if i < 5 or i >= 1000 and i % 3 == 0 else plain) for i in range(1300)]
+    hosts = table(spark, rows, lambda i: f"host{i}" if i < 1000 else "large")
+    kept = {r.doc_id: r.kept for r in quality.judge_documents(hosts).collect()}
+    assert all(kept[i] for i in range(1000))  # one document each, rare failures
+    assert not any(kept[i] for i in range(1000, 1300) if i % 3 == 0)
+
+
 def test_repeated_lines_count_in_short_texts(spark):
     lines = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(4)]
     rows = [(i, "\n".join([*lines, *["more"] * 5])) for i in range(5)]

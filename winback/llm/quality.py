@@ -54,19 +54,22 @@ def measure(text: bytes) -> tuple[int, int, int, int, int, int]:
 def host_verdicts(measured: DataFrame, usual: float) -> DataFrame:
     """One row per host with ``strict_<rule>``: its shrunken failure rate is above ``usual``.
 
-    The beta prior of a rule has the mean and variance of the hosts' own rates.  With a single
-    host, or hosts that are all alike, it weighs as much as a thousand documents.
+    The beta prior of a rule has the mean of the hosts' rates, and their variance less what chance adds to it:
+    the rates of small hosts scatter even if all are alike.  Where nothing is left, as with a single host or with hosts of
+    one document each, the prior weighs as much as a thousand documents.
     """
     hosts = measured.groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), *(F.sum(F.col(f"fails_{r}").cast("long")).alias(r) for r in HOST_RULES)
     )
     moments = hosts.agg(
+        F.avg(1 / F.col("n")).alias("chance"),
         *(F.coalesce(F.avg(F.col(r) / F.col("n")), F.lit(0.0)).alias(f"mean_{r}") for r in HOST_RULES),
         *(F.coalesce(F.var_pop(F.col(r) / F.col("n")), F.lit(0.0)).alias(f"var_{r}") for r in HOST_RULES),
     )
 
     def shrunken(rule: str):
-        mean, spread = F.col(f"mean_{rule}"), F.col(f"var_{rule}")
+        mean, chance = F.col(f"mean_{rule}"), F.col("chance")
+        spread = F.when(chance < 1, (F.col(f"var_{rule}") - mean * (1 - mean) * chance) / (1 - chance))
         weight = F.when(spread > 0, F.least(F.lit(1000.0), mean * (1 - mean) / spread - 1)).otherwise(1000.0)
         weight = F.greatest(weight, F.lit(0.0))
         return (F.col(rule) + weight * mean) / (F.col("n") + weight)
