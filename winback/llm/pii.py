@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm.spans import find_spans, no_spans, overlapping, written
+from winback.llm.spans import apart_from, bound, find_spans, in_groups, no_spans, running, written
 from winback.llm.texts import id_and_text, kept_apart, read_documents
 
 # Each run of characters is tried from its first character only, so that a long run without a
@@ -162,13 +162,13 @@ def candidate_spans(text: Column) -> Column:
     return F.concat(*(find_spans(text, kind, pattern) for kind, pattern in CANDIDATES.items()))
 
 
-def accepted_spans(certain: Column, possible: Column, odds: dict[str, float]) -> Column:
+def accepted_spans(possible: Column, odds: dict[str, float]) -> Column:
     """The ``possible`` spans that the trained classifier takes for personal data."""
     table = F.create_map(*(F.lit(x) for pair in odds.items() for x in pair))
 
     def accepted(span: Column) -> Column:
         parts = [F.coalesce(table[F.concat(F.lit(f"{k}="), v)], F.lit(0.0)) for k, v in _shape(span).items()]
-        return (reduce(Column.__add__, parts, F.lit(odds[""])) > 0) & ~overlapping(span, certain)
+        return reduce(Column.__add__, parts, F.lit(odds[""])) > 0
 
     return F.filter(possible, accepted)
 
@@ -185,7 +185,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "doc_id", F.concat(*certain_spans(text).values()).alias("certain"), candidate_spans(text).alias("possible")
     ))
     odds = train_span_classifier(found)
-    return found.select("doc_id", "certain", F.concat(certain, accepted_spans(certain, possible, odds)).alias("spans"))
+    return found.select("doc_id", "certain", F.concat(certain, apart_from(accepted_spans(possible, odds), certain)).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -194,26 +194,55 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together, by the kind of the first.  All columns and rows stay; a null text stays null.
     """
     text = F.col("text")
-    certain, possible = F.concat(*certain_spans(text).values()), candidate_spans(text)
-    odds = train_span_classifier(id_and_text(docs).select(certain.alias("certain"), possible.alias("possible")))
+    found = kept_apart(docs.select(  # texts are searched once, for training and masking
+        F.struct(*docs.columns).alias("row"), F.concat(*certain_spans(text).values()).alias("certain"), candidate_spans(text).alias("possible")
+    ))
+    odds = train_span_classifier(found)
+    spans = F.concat(  # accepted ones that overlap certain ones too
+        F.coalesce("certain", no_spans()), accepted_spans(F.coalesce("possible", no_spans()), odds)
+    )
+    chosen = found.select("row", spans.alias("spans"))
+    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(masked(F.col("row.text"), F.col("spans")))
+    return chosen.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
-    def step(state: Column, span: Column) -> Column:
-        piece = F.concat(
-            F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]")
-        )
-        return F.when(span["start"] >= state["at"], F.struct(
-            span["end"].alias("at"), F.concat(state["pieces"], F.array(piece)).alias("pieces")
-        )).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["pieces"].alias("pieces")))
 
-    spans = F.array_sort(
-        F.concat(certain, accepted_spans(no_spans(), possible, odds)),  # those that overlap certain ones too
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]),
-    )
-    masked = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces")), step,
-        lambda state: F.concat(F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, F.length(text))),
-    )
-    return docs.withColumn("text", F.when(text.isNull(), None).otherwise(masked))
+#: spans whose stretch of text is cut out together before it is masked: a cut takes time in proportion to the text before it
+_STRETCHES = (4096, 64)
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with each span, or group of overlapping spans, replaced by the kind of the first in brackets."""
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("last"), s["kind"].alias("kind"))))
+
+    def apart(every: Column) -> Column:
+        """Where each group of overlapping spans starts, with its kind and its end."""
+        reach = running(F.transform(every, lambda s: -s["last"]), 0, F.greatest)
+        starts = F.filter(
+            F.arrays_zip(every.alias("span"), reach.alias("reach")), lambda x: (x["span"]["start"] >= x["reach"])
+        )
+        last = F.array_max(F.transform(every, lambda s: -s["last"]))
+        return bound(starts, lambda first: F.zip_with(
+            first, F.concat(F.transform(F.slice(first, 2, F.size(first)), lambda x: x["reach"]), F.array(last)),
+            lambda x, end: F.struct(x["span"]["start"].alias("start"), end.alias("end"), x["span"]["kind"].alias("kind")),
+        ))
+
+    def replaced(part: Column, offset: Column, mine: Column, sizes: tuple[int, ...]) -> Column:
+        """A stretch of text, which starts at ``offset`` and runs to the end of its last span."""
+        if not sizes:
+            ends = F.concat(F.array(offset), F.transform(mine, lambda s: s["end"]))
+            return F.array_join(F.zip_with(mine, F.slice(ends, 1, F.size(mine)), lambda s, at: F.concat(
+                F.substring(part, at - offset + 1, s["start"] - at), F.lit("["), F.upper(s["kind"]), F.lit("]")
+            )), "")
+        return bound(in_groups(mine, sizes[0]), lambda groups: F.array_join(F.transform(groups, lambda g, i: bound(
+            F.when(i == 0, offset).otherwise(F.element_at(F.get(groups, i - 1), -1)["end"]),
+            lambda at: bound(
+                F.substring(part, at - offset + 1, F.element_at(g, -1)["end"] - at), lambda inner: replaced(inner, at, g, sizes[1:])
+            ),
+        )), ""))
+
+    return bound(bound(ordered, apart), lambda groups: F.concat(
+        replaced(text, F.lit(0), groups, _STRETCHES), F.substring(text, F.element_at(groups, -1)["end"] + 1, F.length(text))
+    ))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

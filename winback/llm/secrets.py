@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from winback.llm.spans import find_spans, no_spans, overlapping, written
+from winback.llm.spans import apart_from, find_spans, no_spans, written
 from winback.llm.texts import id_and_text, kept_apart, read_documents
 
 _NAMED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
@@ -77,7 +77,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     weak = [find_spans(text, kind, pattern) for kind, (_, pattern) in CANDIDATES.items()]
     found = kept_apart(
         id_and_text(docs).select("doc_id", certain_secrets(text).alias("certain"), F.concat(*weak).alias("weak"))
-        .withColumn("weak", F.filter("weak", lambda s: ~overlapping(s, F.col("certain"))))
+        .withColumn("weak", apart_from(F.col("weak"), F.col("certain")))
         .withColumn("row", F.monotonically_increasing_id())
     )
     roles = PARTS | {kind: part for kind, (part, _) in CANDIDATES.items()}
