@@ -11,6 +11,6 @@ filters into the Parquet scan and picks join strategies; only small
 statistics (a handful of numbers) ever reach the driver.
 """
 
-from winback.config import Campaign, Windows
+from winback.config import Campaign
 
-__all__ = ["Campaign", "Windows"]
+__all__ = ["Campaign"]

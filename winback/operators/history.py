@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winback.config import DEFAULT_WINDOWS, Windows
 from winback.operators.features import FEATURE_COLUMNS, feature_matrix
-from winback.operators.labels import Bounds, labels_at, rolling_snapshots
+from winback.operators.labels import LABEL_DAYS, Bounds, labels_at, rolling_snapshots
 from winback.operators.segments import rfm_scores, rfm_segments
 from winback.sources.events import PURCHASE
 
 
-def churn_trend(events: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def churn_trend(events: DataFrame, days: Mapping[str, int] = LABEL_DAYS) -> DataFrame:
     """Cohort size and churn rate at every weekly snapshot; an empty cohort keeps its row."""
-    spark, snapshots = events.sparkSession, rolling_snapshots(events, windows)
+    spark, snapshots = events.sparkSession, rolling_snapshots(events, days)
     weeks = spark.createDataFrame([(s,) for s in snapshots], "snapshot timestamp_ntz")
     if not snapshots:
         return weeks.selectExpr("snapshot", "0L n_customers", "0L n_churned", "double(NULL) churn_rate")
-    labels = labels_at(events, [(s.isoformat(), Bounds.at(s, windows)) for s in snapshots], tag=None)
+    labels = labels_at(events, [(s.isoformat(), Bounds.at(s, days)) for s in snapshots], tag=None)
     counts = labels.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("churned").cast("long")).alias("c"))
     return weeks.join(counts, "snapshot", "left").select(
         "snapshot", F.coalesce("n", F.lit(0)).alias("n_customers"), F.coalesce("c", F.lit(0)).alias("n_churned"),
@@ -47,16 +48,16 @@ def monthly_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(events: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def segment_migration(events: DataFrame, days: Mapping[str, int] = LABEL_DAYS) -> DataFrame:
     """Customers per move between segments from each weekly snapshot to the next.
 
     Every cohort is scored on its own, all of them in the same three sorts.  NULL stands for customers outside the cohort of that week.
     """
-    snapshots = rolling_snapshots(events, windows)
+    snapshots = rolling_snapshots(events, days)
     schema = "snapshot timestamp_ntz, from_segment string, to_segment string, n_customers bigint"
     if len(snapshots) < 2:
         return events.sparkSession.createDataFrame([], schema)
-    labels = labels_at(events, [(str(i), Bounds.at(s, windows)) for i, s in enumerate(snapshots)], tag="week")
+    labels = labels_at(events, [(str(i), Bounds.at(s, days)) for i, s in enumerate(snapshots)], tag="week")
     features = feature_matrix(events, labels, ["recency", "frequency", "monetary"], ["week", "visitorid"]).checkpoint()
     segments = rfm_segments(rfm_scores(features, within=["week"])).select(
         F.col("week").cast("int").alias("week"), "visitorid", "segment"

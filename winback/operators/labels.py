@@ -15,18 +15,22 @@ large share of rows does not make one task large.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.config import DEFAULT_WINDOWS, Windows
 from winback.functions.columns import ts_literal
 from winback.sources.events import PURCHASE
 
 DAY = dt.timedelta(days=1)
 
 
+#: where the windows begin and end, in days from the snapshot
+LABEL_DAYS = {"obs_start": -67, "obs_end": -7, "chk_start": 0, "chk_end": 30}
+
+
 @dataclass(frozen=True)
 class Bounds:
     """The window bounds of one snapshot."""
@@ -38,15 +42,9 @@ class Bounds:
     chk_end: dt.datetime
 
     @classmethod
-    def at(cls, snapshot: dt.datetime, windows: Windows = DEFAULT_WINDOWS) -> "Bounds":
-        obs_end = snapshot - windows.gap * DAY
-        return cls(
-            snapshot=snapshot,
-            obs_start=obs_end - windows.obs * DAY,
-            obs_end=obs_end,
-            chk_start=snapshot,
-            chk_end=snapshot + windows.chk * DAY,
-        )
+    def at(cls, snapshot: dt.datetime, days: Mapping[str, int] = LABEL_DAYS) -> Bounds:
+        """The bounds around ``snapshot``; ``days`` places each, as ``LABEL_DAYS`` does."""
+        return cls(snapshot, **{name: snapshot + n * DAY for name, n in days.items()})
 
 
 def midnight(value: dt.datetime | dt.date) -> dt.datetime:
@@ -59,29 +57,29 @@ def time_range(events: DataFrame) -> tuple[dt.datetime | None, dt.datetime | Non
     return r["a"], r["b"]
 
 
-def default_snapshot(events: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> dt.datetime | None:
-    """Latest ``ts`` over all event values minus the check window, time of day kept."""
+def default_snapshot(events: DataFrame, days: Mapping[str, int] = LABEL_DAYS) -> dt.datetime | None:
+    """Latest ``ts`` over all event values minus the check window; the time of day is kept."""
     latest = events.agg(F.max("ts")).collect()[0][0]
-    return None if latest is None else latest - windows.chk * DAY
+    return None if latest is None else latest - days["chk_end"] * DAY
 
 
 def resolve_bounds(
     events: DataFrame,
-    windows: Windows = DEFAULT_WINDOWS,
+    days: Mapping[str, int] = LABEL_DAYS,
     snapshot: dt.datetime | dt.date | None = None,
 ) -> Bounds | None:
     """Bounds at ``snapshot`` (a date means its midnight) or at the default snapshot."""
     if snapshot is None:
-        snap = default_snapshot(events, windows)
-        return None if snap is None else Bounds.at(snap, windows)
+        snap = default_snapshot(events, days)
+        return None if snap is None else Bounds.at(snap, days)
     if not isinstance(snapshot, dt.datetime):
         snapshot = midnight(snapshot)
-    return Bounds.at(snapshot, windows)
+    return Bounds.at(snapshot, days)
 
 
 def window_bounds(
     events: DataFrame,
-    windows: Windows = DEFAULT_WINDOWS,
+    days: Mapping[str, int] = LABEL_DAYS,
     snapshot: dt.datetime | dt.date | None = None,
 ) -> DataFrame:
     """One row of window bounds; no row for an empty input without a snapshot."""
@@ -93,16 +91,9 @@ def window_bounds(
         snap = (
             events.agg(F.max("ts").alias("m"))
             .where(F.col("m").isNotNull())
-            .select((F.col("m") - F.expr(f"INTERVAL {windows.chk} DAYS")).alias("snapshot"))
+            .select(F.timestamp_add("DAY", F.lit(-days["chk_end"]), "m").alias("snapshot"))
         )
-    obs_end = F.col("snapshot") - F.expr(f"INTERVAL {windows.gap} DAYS")
-    return snap.select(
-        "snapshot",
-        (obs_end - F.expr(f"INTERVAL {windows.obs} DAYS")).alias("obs_start"),
-        obs_end.alias("obs_end"),
-        F.col("snapshot").alias("chk_start"),
-        (F.col("snapshot") + F.expr(f"INTERVAL {windows.chk} DAYS")).alias("chk_end"),
-    )
+    return snap.select("snapshot", *(F.timestamp_add("DAY", F.lit(n), "snapshot").alias(name) for name, n in days.items()))
 
 
 def _within(col: Column, lo: dt.datetime, hi: dt.datetime) -> Column:
@@ -193,12 +184,12 @@ def empty_labels(events: DataFrame, extra: list[str] | None = None) -> DataFrame
 
 def churn_labels(
     events: DataFrame,
-    windows: Windows = DEFAULT_WINDOWS,
+    days: Mapping[str, int] = LABEL_DAYS,
     snapshot: dt.datetime | dt.date | None = None,
     min_txns: int = 1,
 ) -> DataFrame:
     """One row per cohort customer at one snapshot (the default: latest time minus ``chk``)."""
-    b = resolve_bounds(events, windows, snapshot)
+    b = resolve_bounds(events, days, snapshot)
     if b is None:
         return empty_labels(events)
     return labels_at(events, [("s", b)], min_txns, tag=None).select(*LABEL_COLUMNS)
@@ -222,7 +213,7 @@ class SplitSnapshots:
 
 def split_snapshots(
     events: DataFrame,
-    windows: Windows = DEFAULT_WINDOWS,
+    days: Mapping[str, int] = LABEL_DAYS,
     test_size: float = 0.2,
     val_size: float = 0.1,
 ) -> SplitSnapshots:
@@ -237,12 +228,13 @@ def split_snapshots(
     if first is None:
         raise ValueError("temporal splits need a non-empty event log")
     span = (last - first) // DAY
-    usable = span - windows.total
+    total = days["chk_end"] - days["obs_start"]
+    usable = span - total
     if usable <= 0:
-        raise ValueError(f"the log spans {span} days, not more than the {windows.total}-day window")
+        raise ValueError(f"the log spans {span} days, not more than the {total}-day window")
     test_days = int(usable * test_size)
     val_days = int(usable * val_size)
-    test_snap = last - windows.chk * DAY
+    test_snap = last - days["chk_end"] * DAY
     val_snap = test_snap - test_days * DAY
     train_snap = val_snap - val_days * DAY
     return SplitSnapshots(midnight(train_snap), midnight(val_snap), midnight(test_snap))
@@ -250,20 +242,20 @@ def split_snapshots(
 
 def temporal_splits(
     events: DataFrame,
-    windows: Windows = DEFAULT_WINDOWS,
+    days: Mapping[str, int] = LABEL_DAYS,
     test_size: float = 0.2,
     val_size: float = 0.1,
     min_txns: int = 1,
 ) -> DataFrame:
     """Train, validation and test labels in one pass, tagged by ``split``."""
-    s = split_snapshots(events, windows, test_size, val_size)
-    snaps = [("train", Bounds.at(s.train, windows)), ("val", Bounds.at(s.val, windows)),
-             ("test", Bounds.at(s.test, windows))]
+    s = split_snapshots(events, days, test_size, val_size)
+    snaps = [("train", Bounds.at(s.train, days)), ("val", Bounds.at(s.val, days)),
+             ("test", Bounds.at(s.test, days))]
     return labels_at(events, snaps, min_txns, tag="split").select("split", *LABEL_COLUMNS)
 
 
-def rolling_snapshots(events: DataFrame, windows: Windows = DEFAULT_WINDOWS, step_days: int = 7) -> list[dt.datetime]:
-    """Midnights ``M + (obs + gap) days + k * step`` whose check window ends by the last event."""
+def rolling_snapshots(events: DataFrame, days: Mapping[str, int] = LABEL_DAYS, step_days: int = 7) -> list[dt.datetime]:
+    """Midnights ``M + k * step``, the first late enough for a whole observation window, whose check window ends by the last event."""
     first, last = time_range(events)
     if first is None:
         return []
@@ -271,8 +263,8 @@ def rolling_snapshots(events: DataFrame, windows: Windows = DEFAULT_WINDOWS, ste
     if m < first:
         m += DAY
     out = []
-    s = m + (windows.obs + windows.gap) * DAY
-    while s + windows.chk * DAY <= last:
+    s = m - days["obs_start"] * DAY
+    while s + days["chk_end"] * DAY <= last:
         out.append(s)
         s += step_days * DAY
     return out
@@ -280,16 +272,16 @@ def rolling_snapshots(events: DataFrame, windows: Windows = DEFAULT_WINDOWS, ste
 
 def rolling_churn_labels(
     events: DataFrame,
-    windows: Windows = DEFAULT_WINDOWS,
+    days: Mapping[str, int] = LABEL_DAYS,
     step_days: int = 7,
     min_txns: int = 1,
 ) -> DataFrame:
     """Labels at every weekly snapshot the log supports, one row per (snapshot, visitor)."""
-    snaps = rolling_snapshots(events, windows, step_days)
+    snaps = rolling_snapshots(events, days, step_days)
     cols = ["snapshot", "visitorid", "n_obs", "n_chk", "churned"]
     if not snaps:
         return events.sparkSession.createDataFrame(
             [], "snapshot timestamp_ntz, visitorid bigint, n_obs bigint, n_chk bigint, churned int"
         )
-    pairs = [(s.isoformat(), Bounds.at(s, windows)) for s in snaps]
+    pairs = [(s.isoformat(), Bounds.at(s, days)) for s in snaps]
     return labels_at(events, pairs, min_txns, tag=None).select(*cols)

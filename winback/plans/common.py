@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.config import DEFAULT_WINDOWS, Windows
 from winback.operators import features as feats
 from winback.operators import labels as lab
 from winback.sources import storage
@@ -21,8 +20,8 @@ def out_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return storage.join_path(storage.table_root(spark, source_dir), name)
 
 
-def default_labels(spark: SparkSession, source_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    return lab.churn_labels(events(spark, source_dir), windows)
+def default_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lab.churn_labels(events(spark, source_dir))
 
 
 def default_features(spark: SparkSession, source_dir: str) -> DataFrame:
