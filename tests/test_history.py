@@ -47,6 +47,24 @@ def test_monthly_retention(events, log):
     assert got == want
 
 
+def test_repurchase_curve(events, log):
+    days = {}
+    for ts, v, event, _, _ in log:
+        if event == "transaction":
+            days.setdefault(v, set()).add(ts.date())
+    end, waits = max(r[0] for r in log).date(), []
+    for mine in map(sorted, days.values()):
+        waits += [((b - a).days, True) for a, b in zip(mine, mine[1:], strict=False)] + [((end - mine[-1]).days, False)]
+    want, still = {}, 1.0
+    for day in range(1, max(n for n, _ in waits) + 1):
+        waiting, returned = sum(n >= day for n, _ in waits), waits.count((day, True))
+        still *= 1 - returned / waiting
+        want[day] = (waiting, returned, pytest.approx(1 - still))
+    got = history.repurchase_curve(events.union(events)).collect()
+    assert {r.day: (r.n_waiting, r.n_returned, r.share_returned) for r in got} == want and len(got) == len(want)
+    assert history.repurchase_curve(events.where("false")).count() == 0
+
+
 def test_segment_moves_add_up_to_the_cohorts(events):
     sizes = {r.snapshot: r.n_customers for r in history.churn_trend(events).collect()}
     moves, weeks = history.segment_migration(events).collect(), sorted(sizes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.operators.features import FEATURE_COLUMNS, feature_matrix
@@ -48,6 +48,26 @@ def monthly_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_curve(events: DataFrame) -> DataFrame:
+    """Share of customers who have bought again, for each number of days since a purchase (Kaplan-Meier estimate).
+
+    Every day on which a customer buys starts a wait for the next one.  Waits that are still open when the log ends count as
+    long as they have been seen, so recent buyers don't pass for lost ones.  There is a row for every day up to the longest wait.
+    """
+    bought = events.where(F.col("event") == PURCHASE).select("visitorid", "event_date").distinct()
+    last = F.broadcast(events.agg(F.max("event_date").alias("last")))  # one row
+    again = F.lead("event_date").over(Window.partitionBy("visitorid").orderBy("event_date"))  # at most one row per day
+    waits = bought.withColumn("again", again).crossJoin(last).groupBy(
+        F.datediff(F.coalesce("again", "last"), "event_date").alias("day")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("again").alias("n_returned"))
+    days = waits.agg(F.max("day").alias("longest")).where("longest > 0").select(F.explode(F.expr("sequence(1, longest)")).alias("day"))
+    # from here on there is one row per day of the log
+    filled = days.join(waits, "day", "left").fillna(0, ["n", "n_returned"])
+    counted = filled.withColumn("n_waiting", F.sum("n").over(Window.orderBy(F.desc("day"))))
+    still = F.product(1 - F.col("n_returned") / F.col("n_waiting")).over(Window.orderBy("day"))
+    return counted.select("day", "n_waiting", "n_returned", (1 - still).alias("share_returned"))
+
+
 def segment_migration(events: DataFrame, days: Mapping[str, int] = LABEL_DAYS) -> DataFrame:
     """Customers per move between segments from each weekly snapshot to the next.
 

@@ -53,6 +53,11 @@ def monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.monthly_retention(events(spark, source_dir))
 
 
+def repurchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How soon customers buy again, to choose windows that tell churn from an ordinary pause."""
+    return history.repurchase_curve(events(spark, source_dir))
+
+
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly moves of customers between RFM segments."""
     return history.segment_migration(events(spark, source_dir))
