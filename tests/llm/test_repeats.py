@@ -71,11 +71,47 @@ def recurring(rows, length=35):
     return found
 
 
-@pytest.mark.parametrize(("block_bytes", "frequent"), [(4 << 20, 1000), (3000, 1000), (3000, 2)])
-def test_whole_tables(spark, monkeypatch, block_bytes, frequent):
+def windows_of(kind, texts):
+    """Anchor, document and place of every window, from its segments."""
+    keys, document, start, end, first, last, raw = passages._segments(kind, texts)
+    contents = [raw[a:b] for a, b in zip(first, last, strict=True)]
+    found = []
+    for key, i, a, b, content in zip(keys.tolist(), document.tolist(), start.tolist(), end.tolist(), contents, strict=True):
+        units = content.split() if kind.units is passages.word_units else content
+        assert len(units) == b - a
+        found += [(i, a + k, key, units[k : k + kind.length]) for k in range(b - a - kind.length + 1)]
+    return sorted(found)
+
+
+@pytest.mark.parametrize(("units", "prepare", "length", "anchor"), [
+    (passages.byte_units, bytes, 50, 20), (passages.word_units, automaton.one_blank, 35, 14),
+])
+def test_long_texts_are_hashed_in_pieces(monkeypatch, units, prepare, length, anchor):
+    draw = random.Random(3)
+    words = [bytes(draw.choices(b"abcdef", k=draw.choice([1, 3, 9, 700]))) for _ in range(40)]
+    texts = [b" ".join(draw.choices(words, k=k)) for k in (0, 20, 34, 35, 36, 300, 900)] + [b"x" * 5000]
+    kind = passages.Windows(units, prepare, length, anchor, per_document=False)
+    whole = windows_of(kind, texts)
+    assert len(whole) == sum(max(len(t.split() if length == 35 else t) - length + 1, 0) for t in texts)
+    monkeypatch.setattr(passages, "HASHED_BYTES", 600)
+    assert windows_of(kind, texts) == whole
+
+
+def test_rows_sent_by_a_block_stay_bounded():
+    for ranges in (1, 7, 512, 513, 8000, 300_000, 25_000_000):
+        steps, parts = blocks.steps_to(ranges)
+        assert parts <= blocks.FAN_OUT and parts**steps >= ranges and steps <= 3
+
+
+@pytest.mark.parametrize(
+    ("block_bytes", "frequent", "fan_out"), [(4 << 20, 1000, 512), (3000, 1000, 512), (3000, 2, 512), (3000, 1000, 3), (3000, 2, 7)]
+)
+def test_whole_tables(spark, monkeypatch, block_bytes, frequent, fan_out):
     monkeypatch.setattr(passages, "FREQUENT", frequent)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(blocks, "RANGE_BYTES", 2 * block_bytes)
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     rows = [(i, t if len(t or "") < 10_000 else t[:5000]) for i, t in odd_rows()]
     assert ordered(suffix_array.remove_earlier_strings(table(spark, rows)).collect()) == ordered(earlier_strings(rows))
     assert ordered(automaton.remove_recurring_passages(table(spark, rows)).collect()) == ordered(recurring(rows))

@@ -4,10 +4,14 @@ Documents are dealt into blocks of a few megabytes.  To learn how often its n-gr
 whole corpus, a block asks for each distinct key once: the sorted keys travel packed, one row per
 block and key range, are added up there, and the totals come back in the same order.  A key that
 fills a third of the corpus is thus asked for once per block, and no task gets its occurrences.
+
+A block sends a bounded number of rows, however many key ranges there are.  In a large corpus it
+sends wide ranges, and blocks that are neighbours are merged there and send narrower ones on.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -23,6 +27,8 @@ from winback.llm.texts import id_and_text
 BLOCK_BYTES = 4 << 20
 #: bytes of text behind the keys of one range
 RANGE_BYTES = 24 << 20
+#: rows that a block, or a group of merged blocks, sends in one step at most
+FAN_OUT = 512
 
 
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -59,6 +65,20 @@ def key_range(keys: np.ndarray, ranges: int) -> np.ndarray:
     return (keys >> np.uint64(32)).astype(np.int64) * ranges >> 32
 
 
+def steps_to(ranges: int) -> tuple[int, int]:
+    """In how many steps that many ranges, or a few more, are reached, and into how many parts each step cuts."""
+    steps = 1
+    while FAN_OUT**steps < ranges:
+        steps += 1
+    return steps, math.ceil(ranges ** (1 / steps))
+
+
+def runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    edges = np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]).tolist() if len(values) else []
+    return list(zip(edges, edges[1:], strict=False))
+
+
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Whole numbers as all first bytes, then all second bytes, and so on: most are zeros."""
     return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
@@ -86,38 +106,65 @@ def count_shared(
     counts there.  Returns ``block``, ``range`` and ``totals``; see ``totals_of``.  Over all rows,
     ``even_keys`` and ``even_counts`` add up to how many even keys have a count, and to their counts.
     """
-    ranges = size // RANGE_BYTES + 1
+    steps, fan = steps_to(size // RANGE_BYTES + 1)
+    question = "block long, range long, keys binary, counts binary"
+    answer = "block long, range long, totals binary, even_keys long, even_counts long"
 
-    def ask(table: pa.Table) -> pa.Table:
-        keys, counts = keys_of(*in_order(table))
-        cuts = np.searchsorted(key_range(keys, ranges), np.arange(ranges + 1))
-        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+    def questions(sender: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
+        ranges = key_range(keys, parts)
+        cuts = runs(ranges)
         return pa.table({
-            "block": pa.array([table.column("block")[0].as_py()] * len(parts), pa.int64()),
-            "range": pa.array([i for i, _, _ in parts], pa.int64()),
-            "keys": pa.array([pack(keys[a:b]) for _, a, b in parts], pa.binary()),
-            "counts": pa.array([zstandard.compress(counts[a:b].astype("<u4").tobytes(), 1) for _, a, b in parts], pa.binary()),
+            "block": pa.array([sender] * len(cuts), pa.int64()),
+            "range": pa.array([ranges[a] for a, _ in cuts], pa.int64()),
+            "keys": pa.array([pack(keys[a:b]) for a, b in cuts], pa.binary()),
+            "counts": pa.array([pack_numbers(counts[a:b]) for a, b in cuts], pa.binary()),
         })
 
-    def add(table: pa.Table) -> pa.Table:
+    def ask(table: pa.Table) -> pa.Table:
+        return questions(table.column("block")[0].as_py(), *keys_of(*in_order(table)), fan)
+
+    def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """All keys of the senders, sorted; where each sender's keys are among them; and how many each has."""
         keys = [unpack(x) for x in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(zstandard.decompress(x), "<u4") for x in table.column("counts").to_pylist()])
-        every, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, counts, len(every))
-        even = totals[(every & np.uint64(1)) == 0]
-        answers = np.split(totals.astype(np.uint64)[place], np.cumsum([len(k) for k in keys])[:-1])
-        first = np.arange(len(answers)) == 0
+        return *np.unique(np.concatenate(keys), return_inverse=True), [len(k) for k in keys]
+
+    def added(table: pa.Table, place: np.ndarray) -> np.ndarray:
+        counts = np.concatenate([unpack_numbers(x) for x in table.column("counts").to_pylist()])
+        return np.bincount(place, counts).astype(np.uint64)
+
+    def answers(table: pa.Table, totals: np.ndarray, sizes: list[int], even_keys: int, even_counts: int) -> pa.Table:
+        first = np.arange(len(sizes)) == 0
         return pa.table({
             "block": table.column("block"), "range": table.column("range"),
-            "totals": pa.array([pack_numbers(x) for x in answers], pa.binary()),
-            "even_keys": pa.array(first * int((even > 0).sum()), pa.int64()),
-            "even_counts": pa.array(first * int(even.sum()), pa.int64()),
+            "totals": pa.array([pack_numbers(x) for x in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary()),
+            "even_keys": pa.array(first * even_keys, pa.int64()), "even_counts": pa.array(first * even_counts, pa.int64()),
         })
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary, counts binary")
-    return asked.groupBy("range").applyInArrow(
-        add, "block long, range long, totals binary, even_keys long, even_counts long"
-    )
+    def add(table: pa.Table) -> pa.Table:
+        every, place, sizes = merged(table)
+        totals = added(table, place)
+        even = totals[(every & np.uint64(1)) == 0]
+        return answers(table, totals[place], sizes, int((even > 0).sum()), int(even.sum()))
+
+    def share(table: pa.Table, found: pa.Table) -> pa.Table:
+        _, place, sizes = merged(table)
+        even = (sum(found.column(name).to_pylist()) for name in ("even_keys", "even_counts"))
+        return answers(table, totals_of(found)[place], sizes, *even)
+
+    def answered(asked: DataFrame, step: int) -> DataFrame:
+        if step == steps:
+            return asked.groupBy("range").applyInArrow(add, answer)
+
+        def ask_on(table: pa.Table) -> pa.Table:
+            every, place, _ = merged(table)
+            return questions(table.column("team")[0].as_py(), every, added(table, place), fan ** (step + 1))
+
+        teams = asked.withColumn("team", F.expr(f"block div {fan}")).groupBy("team", "range")
+        found = answered(teams.applyInArrow(ask_on, question), step + 1)
+        found = found.withColumnRenamed("block", "team").withColumn("wide", F.expr(f"range div {fan}"))
+        return teams.cogroup(found.groupBy("team", "wide")).applyInArrow(share, answer)
+
+    return answered(blocks.groupBy("block").applyInArrow(ask, question), 1)
 
 
 def totals_of(table: pa.Table) -> np.ndarray:

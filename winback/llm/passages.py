@@ -8,22 +8,26 @@ the range of their anchor's hash, where an operator compares the contents themse
 Two things keep a frequent anchor from filling one task.  Its segments are cut again by longer
 anchors, which differ where the surroundings do, and so spread over all ranges.  And of equal
 segments in a block only the first travels, as the block itself can tell that the others are copies.
+
+Segments reach their range, and spans their block, in as many steps as the size of the corpus asks
+for, so that each task sends a bounded number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from winback.llm.blocks import BLOCK_BYTES, count_shared, in_order, key_range, totals_of
+from winback.llm.blocks import BLOCK_BYTES, count_shared, in_order, key_range, runs, steps_to, totals_of
 from winback.llm.texts import portions
 
-#: bytes of text that are hashed at a time
+#: bytes of text that are hashed at a time, as hashes need many times the memory of the text
 HASHED_BYTES = 1 << 19
 #: segments with one anchor beyond which they are cut again by longer anchors
 FREQUENT = 10_000
@@ -81,15 +85,18 @@ def byte_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def word_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same for words; in each text they must be separated and followed by one blank."""
-    raw = np.frombuffer(b"".join(texts), np.uint8)
-    values, _, _ = byte_units(texts)
-    ends = np.flatnonzero(raw == 32)
+    joined = b"".join(texts)
+    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
     if not len(ends):
         return np.zeros(0, np.uint64), ends, ends
     starts = np.r_[0, ends[:-1] + 1]
     powers = np.multiply.accumulate(np.full(int((ends - starts).max()) + 1, _BASE, np.uint64))
-    inside = np.arange(len(raw)) - np.repeat(starts, ends - starts + 1)
-    return scramble(np.add.reduceat(values * powers[inside], starts)), starts, ends
+    hashes = []
+    for a, b in runs(starts // HASHED_BYTES):
+        values, inside, _ = byte_units([joined[starts[a] : ends[b - 1] + 1]])
+        inside = inside - np.repeat(starts[a:b] - starts[a], ends[a:b] - starts[a:b] + 1)
+        hashes.append(np.add.reduceat(values * powers[inside], starts[a:b] - starts[a]))
+    return scramble(np.concatenate(hashes)), starts, ends
 
 
 @dataclass(frozen=True)
@@ -103,19 +110,45 @@ class Windows:
     per_document: bool  # whether repeats inside one document count once
 
 
+def _pieces(windows: Windows, text: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """A prepared text in pieces, with the first unit and byte of each; every window lies in exactly one."""
+    unit = at = 0
+    while len(text) - at > HASHED_BYTES:
+        end = at + HASHED_BYTES
+        following = end - windows.length + 1
+        if windows.units is word_units:
+            least = at
+            for _ in range(windows.length):
+                least = text.find(b" ", least) + 1 or len(text)
+            end = max(least, text.find(b" ", end) + 1)
+            following = end
+            for _ in range(windows.length - 1):
+                following = text.rfind(b" ", 0, following - 1) + 1
+        if end == len(text):
+            break
+        yield unit, at, text[at:end]
+        unit += text.count(b" ", at, following) if windows.units is word_units else following - at
+        at = following
+    yield unit, at, text[at:]
+
+
 def _segments(windows: Windows, texts: list[bytes]) -> tuple:
     """Runs of windows with one anchor, sorted by its hash.
 
     Returns the hashes, the place of each segment's document, its first unit there and the unit
-    behind it, its first and last byte in the joined texts, and these.  Hashes need many times the memory of the text, so a
-    block is worked through in portions.
+    behind it, its first and last byte in the joined texts, and these.  Texts are worked through in
+    portions, and a long one in overlapping pieces.
     """
     texts = [windows.prepare(t) for t in texts]
     offsets = np.cumsum([0, *map(len, texts)])
+    pieces = [(i, unit, offsets[i] + at, piece) for i, t in enumerate(texts) for unit, at, piece in _pieces(windows, t)]
     found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 5)]
-    for part in portions([len(t) for t in texts], HASHED_BYTES):
-        keys, document, start, end, first, last = _portion_segments(windows, texts[part])
-        found.append((keys, document + part.start, start, end, first + offsets[part.start], last + offsets[part.start]))
+    for part in portions([len(piece) for *_, piece in pieces], HASHED_BYTES):
+        document, unit, offset = np.array([p[:3] for p in pieces[part]], np.int64).T
+        inside = [p[3] for p in pieces[part]]
+        keys, piece, start, end, first, last = _portion_segments(windows, inside)
+        moved = (offset - np.cumsum([0, *map(len, inside)])[:-1])[piece]
+        found.append((keys, document[piece], start + unit[piece], end + unit[piece], first + moved, last + moved))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
     order = np.argsort(columns[0], kind="stable")
     return *(c[order] for c in columns), b"".join(texts)
@@ -154,7 +187,7 @@ def _copies(contents: list[bytes], ids: np.ndarray, per_document: bool) -> tuple
     one with a smaller id; else both are copies of each other.
     """
     earliest: dict[bytes, int] = {}
-    of = np.array([earliest.setdefault(c, i) for i, c in enumerate(contents)])
+    of = np.array([earliest.setdefault(c, i) for i, c in enumerate(contents)], np.int64)
     later = ids > ids[of] if per_document else of != np.arange(len(of))
     copies = later.copy()
     if not per_document:
@@ -178,9 +211,11 @@ def compare_passages(
 
     ``judge`` gets the anchor hashes, document ids (the largest integer for null) and contents of the
     segments of one hash range and returns spans: number of the segment, first unit and end unit in
-    it.  ``spans_of`` unpacks them.
+    it.  ``covered_units`` unpacks them.
     """
-    ranges = size // BLOCK_BYTES + 1
+    steps, fan = steps_to(size // BLOCK_BYTES + 1)  # hash ranges, and as many blocks
+    segment = "sender long, range long, keys binary, ids binary, sizes binary, places binary, contents binary, known binary"
+    span = "sender long, block long, spans binary"
 
     def keys_of(ids: list, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         keys, document, *_ = _segments(windows, texts)
@@ -194,61 +229,94 @@ def compare_passages(
         totals = totals_of(answers)[np.searchsorted(every, keys)] if len(keys) else keys
         seldom, often = ([c[chosen] for c in columns] for chosen in ((totals > 1) & (totals <= FREQUENT), totals > FREQUENT))
         numbers = np.array([_LAST if i is None else i for i in ids], "<i8")
-        rows = []
-        for *columns, raw in ((*seldom, raw), _cut_again(windows, (*often, raw))):
-            cuts = np.searchsorted(key_range(columns[0], ranges), np.arange(ranges + 1))
-            for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-                if a < b:
-                    rows.append({"block": block.column("block")[0].as_py(), "range": i, **packed([c[a:b] for c in columns], raw, numbers)})
-        return pa.Table.from_pylist(rows, schema=pa.schema(
-            [("block", pa.int64()), ("range", pa.int64())]
-            + [(x, pa.binary()) for x in ("keys", "ids", "sizes", "places", "contents", "known")]
-        ))
+        sender = block.column("block")[0].as_py()
+        return pa.concat_tables(
+            travelling(sender, *columns, raw, numbers) for *columns, raw in ((*seldom, raw), _cut_again(windows, (*often, raw)))
+        )
 
-    def packed(columns: list[np.ndarray], raw: bytes, numbers: np.ndarray) -> dict[str, bytes]:
-        keys, document, start, end, first, last = columns
+    def travelling(sender: int, keys, document, start, end, first, last, raw: bytes, numbers: np.ndarray) -> pa.Table:
         contents = [raw[x:y] for x, y in zip(first.tolist(), last.tolist(), strict=True)]
         travel, copies = _copies(contents, numbers[document], windows.per_document)
-        return {
-            "keys": keys[travel].astype("<u8").tobytes(), "ids": numbers[document[travel]].tobytes(),
-            "sizes": (last - first)[travel].astype("<u4").tobytes(),
-            "places": np.c_[document, start][travel].astype("<i4").tobytes(),
-            "contents": zstandard.compress(b"".join([c for c, go in zip(contents, travel.tolist(), strict=True) if go]), 1),
-            "known": np.c_[document, start, end][copies].astype("<i4").tobytes(),
-        }
-
-    def compare(table: pa.Table) -> pa.Table:
-        def joined(name: str, kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        block = np.full(len(keys), sender)
+        contents = [c for c, go in zip(contents, travel.tolist(), strict=True) if go]
+        known = np.c_[block, document, start, end][copies]
+        return by_range(sender, keys[travel], numbers[document[travel]], np.c_[block, document, start][travel], contents, known, fan)
+
+    def by_range(sender: int, keys, ids, places, contents: list[bytes], known, parts: int) -> pa.Table:
+        """Sorted segments as one row for each hash range that has any; known spans go with the first."""
+        ranges = key_range(keys, parts)
+        return pa.Table.from_pylist([
+            {
+                "sender": sender, "range": int(ranges[a]), "keys": keys[a:b].astype("<u8").tobytes(), "ids": ids[a:b].tobytes(),
+                "sizes": np.array([len(c) for c in contents[a:b]], "<u4").tobytes(), "places": places[a:b].astype("<i4").tobytes(),
+                "contents": zstandard.compress(b"".join(contents[a:b]), 1), "known": b"" if a else known.astype("<i4").tobytes(),
+            }
+            for a, b in runs(ranges)
+        ], schema=pa.schema(
+            [("sender", pa.int64()), ("range", pa.int64())]
+            + [(x, pa.binary()) for x in ("keys", "ids", "sizes", "places", "contents", "known")]
+        ))
 
+    def opened(table: pa.Table) -> tuple:
+        """Keys, ids, places, contents and known spans of all rows."""
+        keys, ids, places, known = (
+            np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+            for name, kind in (("keys", "<u8"), ("ids", "<i8"), ("places", "<i4"), ("known", "<i4"))
+        )
         contents: list[bytes] = []
-        counts = []
         for packed, sizes in zip(table.column("contents").to_pylist(), table.column("sizes").to_pylist(), strict=True):
             raw, ends = zstandard.ZstdDecompressor().decompress(packed), np.cumsum(np.frombuffer(sizes, "<u4"))
             contents += [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-            counts.append(len(ends))
-        owner = np.repeat(np.arange(len(counts)), counts)
-        number, begin, end = judge(joined("keys", "<u8"), joined("ids", "<i8"), contents)
-        places = joined("places", "<i4").reshape(-1, 2)[number]
-        spans = np.c_[places[:, 0], places[:, 1] + begin, places[:, 1] + end].astype("<i4")
-        order = np.argsort(owner[number], kind="stable")
-        cuts = np.searchsorted(owner[number][order], np.arange(len(counts) + 1))
-        return pa.table({"block": table.column("block"), "spans": pa.array([
-            known + spans[order[a:b]].tobytes()
-            for known, a, b in zip(table.column("known").to_pylist(), cuts[:-1], cuts[1:], strict=True)
-        ], pa.binary())})
+        return keys, ids, places.reshape(-1, 3), contents, known.reshape(-1, 4)
+
+    def by_block(sender: int, spans: np.ndarray, width: int) -> pa.Table:
+        """Spans as one row for each run of ``width`` blocks that has any."""
+        spans = spans[np.argsort(spans[:, 0], kind="stable")]
+        cuts = runs(spans[:, 0] // width)
+        return pa.table({
+            "sender": pa.array([sender] * len(cuts), pa.int64()),
+            "block": pa.array([int(spans[a, 0]) // width for a, _ in cuts], pa.int64()),
+            "spans": pa.array([spans[a:b].astype("<i4").tobytes() for a, b in cuts], pa.binary()),
+        })
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys, ids, places, contents, known = opened(table)
+        number, begin, end = judge(keys, ids, contents)
+        block, document, start = places[number].T
+        spans = np.concatenate([known, np.c_[block, document, start + begin, start + end]])
+        return by_block(table.column("range")[0].as_py(), spans, fan ** (steps - 1))
+
+    def narrower_ranges(parts: int) -> Callable[[pa.Table], pa.Table]:
+        def send_on(table: pa.Table) -> pa.Table:
+            keys, ids, places, contents, known = opened(table)
+            order = np.argsort(keys, kind="stable")
+            contents = [contents[i] for i in order.tolist()]
+            return by_range(table.column("team")[0].as_py(), keys[order], ids[order], places[order], contents, known, parts)
+
+        return send_on
+
+    def fewer_blocks(width: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda table: by_block(table.column("team")[0].as_py(), _spans(table), width)
 
     answers = count_shared(blocks, size, keys_of).select("block", "range", "totals")
-    segments = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        recurring, "block long, range long, keys binary, ids binary, sizes binary, places binary, contents binary, known binary"
-    )
-    return segments.groupBy("range").applyInArrow(compare, "block long, spans binary")
+    moved = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(recurring, segment)
+    team = F.expr(f"sender div {fan}")
+    for step in range(2, steps + 1):
+        moved = moved.withColumn("team", team).groupBy("team", "range").applyInArrow(narrower_ranges(fan**step), segment)
+    found = moved.groupBy("range").applyInArrow(compare, span)
+    for step in range(2, steps + 1):
+        found = found.withColumn("team", team).groupBy("team", "block").applyInArrow(fewer_blocks(fan ** (steps - step)), span)
+    return found.select("block", "spans")
+
+
+def _spans(table: pa.Table) -> np.ndarray:
+    """Block, document, first unit and end unit of all packed spans."""
+    return np.frombuffer(b"".join(table.column("spans").to_pylist()), "<i4").reshape(-1, 4).astype(np.int64)
 
 
 def covered_units(spans: pa.Table, lengths: list[int]) -> list[np.ndarray]:
     """For each document of a block, which of its units the spans cover."""
-    packed = b"".join(spans.column("spans").to_pylist())
-    document, start, end = np.frombuffer(packed, "<i4").reshape(-1, 3).T.astype(np.int64)
+    _, document, start, end = _spans(spans).T
     offsets = np.cumsum([0, *(n + 1 for n in lengths)])
     change = np.bincount(offsets[document] + start, minlength=offsets[-1]) - np.bincount(
         offsets[document] + end, minlength=offsets[-1]
