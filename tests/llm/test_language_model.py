@@ -59,8 +59,10 @@ def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
         return [r.score for r in lm.score_texts(table(spark, rows)).orderBy("doc_id").collect()]
 
     together = scores()
-    for size in (300, 3000):
+    for size, fan_out in ((300, 512), (3000, 512), (300, 3)):
         monkeypatch.setattr(blocks, "BLOCK_BYTES", size)
+        monkeypatch.setattr(blocks, "RANGE_BYTES", 2 * size)
+        monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
         assert scores() == pytest.approx(together, rel=1e-9)
 
 

@@ -3,12 +3,11 @@
 Every run of ten normalised words of a benchmark item becomes a hash, and the set of hashes is sent
 to all executors.  The scan turns each document into the hashes of its own word windows and keeps
 those in the set; a second step compares the words themselves, so a chance collision never counts.
+Texts without hits are never shuffled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from winback.sources.storage import join_path
 #: what separates words: all of ASCII but digits and letters
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: windows that are sent to all executors at most; a larger set is joined by shuffling
+#: windows, and ids of documents with hits, that are sent to all executors at most; more are joined by shuffling
 MOST_BROADCAST = 1_000_000
 
 
@@ -75,23 +74,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     windows = kept_apart(benchmark_windows(benchmark, length))
     sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())  # at most ``length``
     hashed = F.transform(split_words(_rough(F.col("text"))), lambda w: F.xxhash64(w))
-    hashes = docs.select(F.col("doc_id").alias("hit_id"), hashed.alias("words"))
-    places = [
-        hashes.select("hit_id", F.lit(size).alias("size"), F.posexplode(_window_hashes(F.col("words"), size)).alias("at", "hash"))
-        for size in sizes
-    ]
+    hashes = docs.select(F.col("doc_id").alias("_hit_id"), hashed.alias("words"))
     known = windows.select("hash", "size", "item_id", "window")
     if windows.count() <= MOST_BROADCAST:
         known = F.broadcast(known)
-    nothing = "array<struct<at:int,size:int,item_id:string,window:string>>"
-    if places:
-        hits = reduce(DataFrame.unionAll, places).join(known, ["hash", "size"]).groupBy("hit_id").agg(
-            F.collect_set(F.struct(F.expr("at + 1").alias("at"), "size", "item_id", "window")).alias("likely")
-        )
-        found = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").drop("hit_id")
-    else:
-        found = docs.withColumn("likely", F.lit(None).cast(nothing))
-    likely = F.coalesce("likely", F.array().cast(nothing))
+    nothing = F.array().cast("array<struct<at:int,size:int,item_id:string,window:string>>")
+    found = docs.withColumn("_likely", nothing)
+    if sizes:
+        lengths = F.array(*(
+            F.struct(F.lit(size).alias("size"), _window_hashes(F.col("words"), size).alias("hashes")) for size in sizes
+        ))
+        places = hashes.select("_hit_id", F.inline(lengths)).select("_hit_id", "size", F.posexplode("hashes").alias("at", "hash"))
+        hits = kept_apart(places.join(known, ["hash", "size"]).groupBy("_hit_id").agg(
+            F.collect_set(F.struct(F.expr("at + 1").alias("at"), "size", "item_id", "window")).alias("_likely")
+        ))
+        same = F.col("doc_id").eqNullSafe(F.col("_hit_id"))
+        if hits.count() <= MOST_BROADCAST:
+            ids = F.broadcast(hits.select("_hit_id"))
+            touched = docs.join(ids, same, "left_semi").join(hits, same).drop("_hit_id")
+            found = docs.join(ids, same, "left_anti").withColumn("_likely", nothing).unionByName(touched)
+        else:
+            found = docs.join(hits, same, "left").drop("_hit_id").withColumn("_likely", F.coalesce("_likely", nothing))
+    likely = F.col("_likely")
     words = F.when(F.size(likely) > 0, split_words(lower_ascii(F.col("text")))).otherwise(split_words(F.col("text")))
 
     def verified(hit: Column) -> Column:
@@ -99,7 +103,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
 
     return found.withColumn("words", words).withColumn(
         "hits", F.transform(F.filter(likely, verified), lambda h: F.struct(h["at"], h["size"], h["item_id"]))
-    ).drop("likely")
+    ).drop("_likely")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
