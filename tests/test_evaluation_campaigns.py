@@ -148,3 +148,19 @@ def test_approx_top_pct_matches_exact_interpolation(spark):
     assert not {i for i, v in enumerate(vals) if v < lo} & got
     exact = {r.visitorid for r in C.campaign_audience(df, top_pct=10.0).collect()}
     assert got == exact
+
+
+def test_offer_plan_takes_the_best_open_campaign(spark):
+    scored = spark.createDataFrame(
+        [(1, 1, 0.9), (2, 0, 0.6), (3, 0, 0.2), (4, 0, None), (5, 0, float("nan")), (6, 1, 0.9), (7, 1, 0.9)], SCHEMA
+    )
+    revenue = spark.createDataFrame([(1, 100.0), (2, 100.0), (3, 900.0), (4, 9.0), (5, 9.0), (6, 0.0), (7, float("nan"))], "visitorid bigint, revenue double")
+    scenarios = spark.createDataFrame(
+        [("rich", 5.0, 10.0, 1.0, 0.5, 0.8, None), ("plain", 1.0, 0.0, 0.5, 0.5, 0.5, None), ("Plain", 1.0, 0.0, 0.5, 0.5, None, None)],
+        "name string, cost double, discount double, lift double, response double, threshold double, top_pct double",
+    )
+    got = {r.visitorid: (r.campaign, r.exp_gain) for r in C.offer_plan(scored, revenue, scenarios).collect()}
+    assert got[1] == ("rich", pytest.approx(0.9 * 0.5 * 100 - 10)) and got[2] == ("Plain", pytest.approx(14.0))
+    assert all(got[i] == (None, 0.0) for i in (3, 4, 5, 6, 7))
+    fewer = {r.visitorid: r.exp_gain for r in C.offer_plan(scored, revenue, scenarios.where("name != 'rich'")).collect()}
+    assert all(fewer[i] <= got[i][1] for i in got)

@@ -158,8 +158,8 @@ def campaign_roi(
     return _priced(audience_stats(s, grid), ["campaign"]).select("campaign", *ROI_COLUMNS)
 
 
-def compare_campaigns(scored: DataFrame, scenarios: DataFrame, ltv: float = DEFAULT_LTV) -> DataFrame:
-    """Each scenario row priced on the same customers, in the scenarios' order.
+def scenario_cuts(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """``campaign``, ``cut`` (the risk from which on it contacts customers) and the prices of every scenario.
 
     Scenario columns: ``name, cost, discount, lift, response, threshold, top_pct``;
     ``top_pct`` wins over ``threshold``, and 0.5 applies when both are NULL.
@@ -170,15 +170,45 @@ def compare_campaigns(scored: DataFrame, scenarios: DataFrame, ltv: float = DEFA
     cut = F.when(F.col("top_pct").isNull(), F.coalesce(F.col("threshold"), F.lit(0.5)))
     for share, value in zip(shares, found, strict=True):
         cut = cut.when(F.col("top_pct") == F.lit(share), F.lit(value).cast("double"))
-    grid = scenarios.select(
+    return scenarios.select(
         F.monotonically_increasing_id().alias("scenario_id"), F.col("name").alias("campaign"), cut.cast("double").alias("cut"),
         *(F.col(c).cast("double").alias(c) for c in ("cost", "discount", "lift", "response")),
-        F.lit(float(ltv)).alias("ltv"),
     )
+
+
+def compare_campaigns(scored: DataFrame, scenarios: DataFrame, ltv: float = DEFAULT_LTV) -> DataFrame:
+    """Each scenario row (see ``scenario_cuts``) priced on the same customers, in the scenarios' order."""
+    grid = scenario_cuts(scored, scenarios).withColumn("ltv", F.lit(float(ltv)))
     out = _priced(audience_stats(scored, grid), ["scenario_id", "campaign"])
     return out.orderBy("scenario_id").select("campaign", *ROI_COLUMNS)
 
 
+def offer_plan(scored: DataFrame, revenue: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The campaign that earns most on each customer, and what it is expected to gain.
+
+    Only campaigns whose audience includes the customer are open to them.  A customer's own ``revenue`` takes the
+    place of the common lifetime value.  Where every campaign would lose money, ``campaign`` is NULL and the
+    gain 0.  Of equal gains the first name counts.
+    """
+    offers = scenario_cuts(scored, scenarios).agg(
+        F.collect_list(F.struct("campaign", "cut", "cost", "discount", "lift", "response")).alias("offers")
+    )
+    risk, spent = F.col("risk"), F.col("revenue")
+
+    def loss(offer: Column) -> Column:
+        gain = risk * offer["lift"] * offer["response"] * spent - offer["cost"] - offer["response"] * offer["discount"]
+        return F.struct((-gain).alias("loss"), offer["campaign"].alias("campaign"))
+
+    reached = F.filter("offers", lambda offer: _risk(scored) >= offer["cut"])
+    best = F.array_min(F.filter(F.transform(reached, loss), lambda offer: offer["loss"] < 0))  # never true of NaN
+    return (
+        scored.select("visitorid", "risk").join(revenue.select("visitorid", "revenue"), "visitorid", "left")
+        .crossJoin(F.broadcast(offers))  # one row
+        .withColumn("best", best)
+        .select("visitorid", "risk", "revenue", F.col("best.campaign"), F.coalesce(-F.col("best.loss"), F.lit(0.0)).alias("exp_gain"))
+    )
+
+
 #: default threshold grid, written as exact decimal literals
 THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from winback.functions.columns import epoch_ms_to_ts
 from winback.operators import features as feats
-from winback.operators import baskets, history, items
+from winback.operators import baskets, campaigns, history, items, lifetime
 from winback.operators import labels as lab
 from winback.plans import prepare
 from winback.plans.common import default_labels, events, out_path
-from winback.sources.items import property_paths, read_raw_properties
-from winback.sources.storage import write_table
+from winback.sources.items import property_paths, read_raw_properties, read_scenarios
+from winback.sources.storage import join_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,17 @@ def winback_offers(spark: SparkSession, source_dir: str, targets: DataFrame) ->
     return baskets.winback_offers(targets, observation_events(spark, source_dir), known)
 
 
+def offer_plan(spark: SparkSession, source_dir: str, scored: DataFrame) -> DataFrame:
+    """The stored campaign that earns most on each scored customer, given what they spent."""
+    scenarios = read_scenarios(spark, join_path(source_dir, "campaign_scenarios.parquet"))
+    return campaigns.offer_plan(scored, revenue_features(spark, source_dir), scenarios)
+
+
+def buy_till_you_die(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which buyers are still active, forecast from their purchase dates without training labels."""
+    return lifetime.active_customers(events(spark, source_dir))
+
+
 def observation_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ev = events(spark, source_dir)
     return feats.observation_events(ev, lab.churn_labels(ev))
