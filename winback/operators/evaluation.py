@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.functions.ranking import ranked, running_sums
+from winback.functions.ranking import ranked, ranked_within, running_sums
 from winback.sources.storage import shared_root
 
 
@@ -133,6 +133,18 @@ def precision_lift_at_k(scored: DataFrame, ks: tuple[int, ...] = (5, 10, 20, 30)
 CALIBRATION_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 
+def precision_lift_by(scored: DataFrame, groups: list[str], k: int) -> DataFrame:
+    """``precision`` and ``lift`` among the riskiest ``k`` percent of each group of rows, with one sort for all groups."""
+    known = scored.where(F.col("risk").isNotNull() & F.col("churned").isNotNull())
+    placed = ranked_within(known, groups, [F.col("risk").desc(), F.col("visitorid").asc()], "_nth", "_n")
+    churned = F.col("churned").cast("double")
+    top = placed.groupBy(*groups).agg(
+        F.avg(F.when(F.col("_nth") * 100 <= F.col("_n") * k, churned)).alias("precision"), F.avg(churned).alias("_base")
+    )
+    lift = F.when(F.col("precision").isNotNull(), F.coalesce(F.try_divide("precision", "_base"), F.lit(0.0)))
+    return top.select(*groups, "precision", lift.alias("lift"))
+
+
 def calibration_curve(scored: DataFrame, edges: tuple[float, ...] = CALIBRATION_EDGES) -> DataFrame:
     """Observed churn rate and mean risk per right-closed bin; empty bins have no row."""
     s = _clean(scored)

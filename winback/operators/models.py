@@ -16,7 +16,7 @@ loaded with MLlib's own persistence.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from multiprocessing.pool import ThreadPool
 
@@ -36,7 +36,7 @@ DEFAULT_MODEL = "balanced_gbt"
 SEED = 42
 #: training rows that one task holds, roughly
 ROWS_PER_PARTITION = 25_000
-#: cross-validation fits that run at the same time
+#: independent fits that run at the same time
 PARALLEL_FITS = 5
 
 DEFAULT_PARAMS = {
@@ -221,12 +221,14 @@ def held_out_risks(
         risks = score(model, folded.where(F.col("fold") == fold), keep=("fold", "visitorid", "churned"))
         return risks.select(F.lit(candidate).alias("candidate"), "*")
 
-    tasks = [
-        inheritable_thread_target(spark)(partial(scores, candidate, fold))
-        for candidate in range(len(candidates)) for fold in folds
-    ]
+    fits = [partial(scores, candidate, fold) for candidate in range(len(candidates)) for fold in folds]
+    return reduce(DataFrame.unionAll, side_by_side(spark, fits))
+
+
+def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Results of ``fits`` in their order; a few run at the same time."""
     with ThreadPool(PARALLEL_FITS) as pool:
-        return reduce(DataFrame.unionAll, pool.map(lambda task: task(), tasks))
+        return pool.map(lambda task: task(), [inheritable_thread_target(spark)(fit) for fit in fits])
 
 
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.operators import attribution, calibration, evaluation, history, models
+from winback.operators import attribution, backtest, calibration, evaluation, history, models
 from winback.operators.features import FEATURE_COLUMNS
-from winback.plans.common import default_features, out_path, split_features
+from winback.operators.labels import rolling_snapshots
+from winback.plans.common import default_features, events, out_path, split_features
 from winback.sources import storage
 
 log = logging.getLogger(__name__)
@@ -176,6 +177,15 @@ def model_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the default model would have done in every past week, trained on what was known then."""
+    ev = events(spark, source_dir)
+    features = storage.write_table(backtest.weekly_features(ev), out_path(spark, source_dir, "weekly_features"), ["snapshot"])
+    weeks = backtest.judged_weeks(rolling_snapshots(ev, backtest.BACKTEST_DAYS))
+    risks = storage.write_table(backtest.replayed_risks(features, weeks), out_path(spark, source_dir, "replayed_risks"))
+    return backtest.backtest_report(features, risks, weeks)
+
+
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     _default_model(spark, source_dir)
     return models.feature_importance(spark, default_model_path(spark, source_dir))
