@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from winback.llm.spans import apart_from, bound, find_spans, in_groups, no_spans, running, written
@@ -29,21 +29,52 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}(?![\x20-]?[0-9
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+#: common given names that are no ordinary words
+GIVEN_NAMES = """
+Aaron Adam Ahmed Alan Albert Alexander Ali Alice Amanda Amy Andrea Andreas Andrew Angela Anna Anthony Antonio Barbara Benjamin
+Brian Carlos Carol Caroline Catherine Charles Chen Christine Christopher Claudia Daniel David Deborah Dennis Diana Donald Dorothy
+Edward Elena Elizabeth Emily Emma Eric Fatima Francesca Franz George Giovanni Giulia Gregory Hannah Hans Heather Helen Henry
+Isabella Jacob James Jason Javier Jean Jennifer Jeremy Jessica Johann John Jonathan Jose Joseph Joshua Juan Julia Karen Katharina
+Kenneth Kevin Kimberly Klaus Larry Laura Linda Lisa Lucia Luis Margaret Maria Marie Martin Mary Matthew Melissa Michael Michelle
+Miguel Mohammed Nancy Nicholas Nicole Olivia Pamela Patricia Patrick Paul Pedro Peter Philip Pierre Priya Rachel Raymond Rebecca
+Richard Robert Ronald Ryan Samuel Sandra Sarah Scott Sophie Stefan Stephanie Stephen Steven Susan Thomas Timothy Ursula Wei
+William Wolfgang Yusuf
+""".split()
+#: words behind a name that make it a place or an institution
+PLACES = "Avenue|Bridge|Church|College|County|Drive|Hospital|Institute|Lane|Library|Museum|Park|River|Road|School|Square|Street|University"
+_NAME = r"\p{Lu}\p{Ll}++(?:['-]\p{Lu}\p{Ll}++)?+"
+_SURNAME = rf"(?!(?:{PLACES})\b)(?:(?:de|van|von)\x20)?{_NAME}(?!\x20(?:{PLACES})\b)"
+
 #: weaker forms: kind, pattern
 CANDIDATES = {
     "local_phone": r"(?<![0-9+.(-])(?<!\+[0-9]{1,3}\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    # a known given name with a surname, or whatever name follows a title
+    "person": (
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{'|'.join(GIVEN_NAMES)})(?:\x20\p{{Lu}}\.)?\x20{_SURNAME}"
+        rf"|(?<=\b(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20){_NAME}(?:\x20{_SURNAME})?)"
+    ),
+    # 12 Long Hill Road, Lange Straße 12, Bergstraße 12
+    "street_address": (
+        rf"(?<![0-9.,-])[0-9]{{1,5}}[A-Za-z]?\x20(?:{_NAME}\x20){{1,3}}(?:Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Way)\b"
+        r"|(?=\p{Lu})(?<!\p{L})\p{Lu}\p{Ll}{0,30}(?:\x20S|s)tra(?:ß|ss)e\x20[0-9]{1,4}[a-z]?(?![\p{L}0-9])"
+    ),
 }
-#: mail domains, card issuers' first digits, calling codes, countries with account numbers
+#: mail domains, card issuers' first digits, calling codes, countries with account numbers, names, street words written in full
 GAZETTEER = {
     "email": r"\.(?:com|org|net|edu|gov|info|de|fr|es|uk|eu)$", "card": r"^[3-6]", "phone": r"^\+(?:1|3[0-9]|4[0-9])",
     "ip": r"^(?!0|127\.|10\.|192\.168\.)", "local_phone": r"^\(?[2-9]", "national_id": r"^(?!000|666|9)",
     "iban": r"^(?:AT|BE|CH|DE|ES|FR|GB|IE|IT|LU|NL|PL|PT)",
+    "person": rf"^(?:{'|'.join(GIVEN_NAMES)})\b", "street_address": r"(?:Avenue|Boulevard|Drive|Lane|Road|Street|tra(?:ß|ss)e\x20[0-9]+[a-z]?)$",
 }
 #: words that announce personal data, and words that announce other numbers
 ANNOUNCES = r"(?i)\b(?:call|phone|tel|mobile|fax|mail|contact|card|visa|ssn|social|iban|account|address|ip)\b"
 DENIES = r"(?i)\b(?:version|page|chapter|isbn|order|invoice|total|figure|section|build)\b"
+#: names and postal addresses: learned apart from numbers, and left alone where an organisation is spoken of
+NAMED = ("person", "street_address")
+ANNOUNCES_NAMED = r"(?i)\b(?:name|mrs?|ms|dr|prof|dear|regards|sincerely|signed|contact|lives?|living|resident|home|address|born|patient)\b"
+ORGANISATION = r"(?i)\b(?:inc|ltd|llc|gmbh|corp|corporation|company|foundation|university|institute|museum|copyright|office|store)\b"
 VOTERS = ("form", "gazetteer", "context")
 
 
@@ -74,6 +105,15 @@ def certain_spans(text: Column) -> dict[str, Column]:
     }
 
 
+def _context(span: Column) -> Column:
+    """What the words in front of a span say about it."""
+    before, named = span["before"], span["kind"].isin(*NAMED)
+    return (
+        F.when(named, F.when(before.rlike(ANNOUNCES_NAMED), 1).otherwise(0))
+        .when(before.rlike(ANNOUNCES), 1).when(before.rlike(DENIES), -1).otherwise(0)
+    )
+
+
 def _votes(span: Column) -> dict[str, Column]:
     """1 for personal data, -1 against, 0 for no opinion."""
     digits = F.length(digits_of(span["value"]))
@@ -82,9 +122,10 @@ def _votes(span: Column) -> dict[str, Column]:
         list(GAZETTEER)[1:], F.when(span["kind"] == "email", span["value"].rlike(GAZETTEER["email"])),
     )
     return {
-        "form": F.when(span["kind"].isin("email", "card", "ip", "phone"), 1).when(digits.isin(9, 10), 1).otherwise(0),
+        "form": F.when(span["kind"].isin("email", "card", "ip", "phone"), 1).when(digits.isin(9, 10), 1)
+        .when(span["kind"].isin(*NAMED) & span["value"].contains(" "), 1).otherwise(0),
         "gazetteer": F.when(known, 1).otherwise(-1),
-        "context": F.when(span["before"].rlike(ANNOUNCES), 1).when(span["before"].rlike(DENIES), -1).otherwise(0),
+        "context": _context(span),
     }
 
 
@@ -129,9 +170,10 @@ def estimate_reliability(patterns: list[tuple[tuple[int, ...], float]], rounds:
 
 
 def train_span_classifier(found: DataFrame) -> dict[str, float]:
-    """Log-odds of each ``feature=value`` of a span's shape, and of any span under ``""``.
+    """Log-odds of each ``family:feature=value`` of a span's shape, and of any span of a family under ``family:``.
 
-    ``found`` has the ``certain`` and ``possible`` spans of each text.
+    ``found`` has the ``certain`` and ``possible`` spans of each text.  Numbers are one family, names and postal addresses the other:
+    their labelers err in other ways.  A rare value says little, so it is drawn towards the odds of its family.
 
     Only counts of distinct vote patterns and shapes reach the driver.
     """
@@ -141,25 +183,38 @@ def train_span_classifier(found: DataFrame) -> dict[str, float]:
     counts = spans.groupBy(
         *(v.alias(f"vote_{k}") for k, v in votes.items()), *(v.alias(f"shape_{k}") for k, v in shape.items())
     ).count().collect()
+    odds: dict[str, float] = {}
+    for family in ("number", "named"):
+        odds |= _family_odds(family, [r for r in counts if (r.shape_kind in NAMED) == (family == "named")], list(shape))
+    return odds
+
+
+def _family_odds(family: str, counts: list[Row], features: list[str]) -> dict[str, float]:
     patterns: dict[tuple[int, ...], float] = {}
     for row in counts:
         key = tuple(row[f"vote_{k}"] for k in VOTERS)
         patterns[key] = patterns.get(key, 0) + row["count"]
     believed = estimate_reliability(list(patterns.items()))
-    yes: dict[str, float] = {}
-    no: dict[str, float] = {}
+    seen: dict[str, tuple[float, float]] = {}
     for row in counts:
         p = believed[tuple(row[f"vote_{k}"] for k in VOTERS)]
-        for name in ["", *(f"{k}={row[f'shape_{k}']}" for k in shape)]:
-            yes[name] = yes.get(name, 0) + p * row["count"]
-            no[name] = no.get(name, 0) + (1 - p) * row["count"]
-    odds = {k: math.log((yes[k] + 1) / (no[k] + 1)) for k in yes}
-    overall = odds.get("", 0.0)
-    return {k: v if not k else v - overall for k, v in odds.items()} | {"": overall}
+        for name in ["", *(f"{k}={row[f'shape_{k}']}" for k in features)]:
+            yes, no = seen.get(name, (0.0, 0.0))
+            seen[name] = yes + p * row["count"], no + (1 - p) * row["count"]
+    yes, no = seen.pop("", (0.0, 0.0))
+    share = (yes + 1) / (yes + no + 2)
+    overall = math.log(share / (1 - share))
+    return {f"{family}:": overall} | {
+        f"{family}:{k}": math.log((yes + 2 * share) / (no + 2 * (1 - share))) - overall for k, (yes, no) in seen.items()
+    }
 
 
 def candidate_spans(text: Column) -> Column:
-    return F.concat(*(find_spans(text, kind, pattern) for kind, pattern in CANDIDATES.items()))
+    """Spans of the weaker forms; the name or address of an organisation is none."""
+    return F.concat(*(
+        F.filter(spans, lambda s: ~s["before"].rlike(ORGANISATION)) if kind in NAMED else spans
+        for kind, spans in ((kind, find_spans(text, kind, pattern)) for kind, pattern in CANDIDATES.items())
+    ))
 
 
 def accepted_spans(possible: Column, odds: dict[str, float]) -> Column:
@@ -167,8 +222,9 @@ def accepted_spans(possible: Column, odds: dict[str, float]) -> Column:
     table = F.create_map(*(F.lit(x) for pair in odds.items() for x in pair))
 
     def accepted(span: Column) -> Column:
-        parts = [F.coalesce(table[F.concat(F.lit(f"{k}="), v)], F.lit(0.0)) for k, v in _shape(span).items()]
-        return reduce(Column.__add__, parts, F.lit(odds[""])) > 0
+        family = F.when(span["kind"].isin(*NAMED), "named:").otherwise("number:")
+        parts = [F.coalesce(table[F.concat(family, F.lit(f"{k}="), v)], F.lit(0.0)) for k, v in _shape(span).items()]
+        return reduce(Column.__add__, parts, table[family]) > 0
 
     return F.filter(possible, accepted)
 
