@@ -42,7 +42,7 @@ William Wolfgang Yusuf
 """.split()
 #: words behind a name that make it a place or an institution
 PLACES = "Avenue|Bridge|Church|College|County|Drive|Hospital|Institute|Lane|Library|Museum|Park|River|Road|School|Square|Street|University"
-_NAME = r"\p{Lu}\p{Ll}++(?:['-]\p{Lu}\p{Ll}++)?+"
+_NAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
 _SURNAME = rf"(?!(?:{PLACES})\b)(?:(?:de|van|von)\x20)?{_NAME}(?!\x20(?:{PLACES})\b)"
 
 #: weaker forms: kind, pattern
