@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import odd_rows, ordered, table
 from winback.llm import automaton, blocks, passages, suffix_array
@@ -117,6 +118,46 @@ def test_whole_tables(spark, monkeypatch, block_bytes, frequent, fan_out):
     assert ordered(automaton.remove_recurring_passages(table(spark, rows)).collect()) == ordered(recurring(rows))
 
 
+def test_a_word_written_often_travels_once():
+    kind = passages.Windows(passages.byte_units, bytes, 50, 20, per_document=True)
+    keys, document, _, _, first, last, raw = passages._segments(kind, [b"the " * 3000])
+    contents = [raw[a:b] for a, b in zip(first, last, strict=True)]
+    travel, copies, repeats, of = passages._copies(contents, np.zeros(len(keys), int), document, per_document=True)
+    assert travel.sum() == len(set(contents)) < 10 < repeats.sum() and not copies.any()
+    assert [contents[i] for i in of] == contents
+
+
+@pytest.mark.parametrize(("block_bytes", "frequent", "fan_out"), [(4 << 20, 1000, 512), (2000, 2, 3)])
+def test_words_written_often(spark, monkeypatch, block_bytes, frequent, fan_out):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
+    draw = random.Random(4)
+    often = [w * draw.randint(5, 60) for w in ("the ", "a ", "of it ", "x", "thing, ") for _ in range(12)]
+    rows = [(i // 2 * 2 if i % 9 else i, "".join(draw.choices(often, k=draw.randint(1, 5)))) for i in range(60)]
+    assert ordered(suffix_array.remove_earlier_strings(table(spark, rows)).collect()) == ordered(earlier_strings(rows))
+
+
+def test_copies_known_to_their_blocks_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        text = " ".join(map(str, range(100, 200)))
+        packed, size = blocks.in_blocks(table(spark, [(i, text) for i in range(200)]))
+        kind = passages.Windows(passages.byte_units, bytes, 50, 20, per_document=True)
+        nothing = np.zeros(0, int)
+        found = passages.compare_passages(packed, size, kind, lambda keys, ids, contents: (nothing, nothing, nothing))
+        assert found.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_empty_tables(spark):
     assert suffix_array.remove_earlier_strings(table(spark, [])).count() == 0
     assert automaton.remove_recurring_passages(table(spark, [])).count() == 0

@@ -125,7 +125,7 @@ def remove_recurring_passages(docs: DataFrame, length: int = 35, with_text: bool
         ids, texts = in_order(block)
         split = [t.split() for t in texts]
         rows = []
-        for number, words, gone in zip(ids, split, covered_units(found, list(map(len, split))), strict=True):
+        for number, words, gone in zip(ids, split, covered_units(found, list(map(len, split)), length), strict=True):
             kept = b" ".join([w for w, out in zip(words, gone.tolist(), strict=True) if not out] if gone.any() else words)
             rows.append((number, len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
         columns = list(zip(*rows, strict=True))[: 4 + with_text]

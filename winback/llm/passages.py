@@ -180,11 +180,14 @@ def _cut_again(windows: Windows, segments: tuple) -> tuple:
     return keys, document[segment], start[segment] + begin, start[segment] + end, low, high, joined
 
 
-def _copies(contents: list[bytes], ids: np.ndarray, per_document: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which segments of a block must travel, and which are known to be copies.
+def _copies(
+    contents: list[bytes], ids: np.ndarray, document: np.ndarray, per_document: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which segments of a block must travel, which are known to be copies, and which share the fate of another.
 
     Segments come in the order of their ids.  If repeats inside a document count once, a segment is a copy of
-    one with a smaller id; else both are copies of each other.
+    one with a smaller id; else both are copies of each other.  A repeat inside a document that counts once, as in
+    a word written a thousand times, shares the fate of the first one; the last array has the place of that.
     """
     earliest: dict[bytes, int] = {}
     of = np.array([earliest.setdefault(c, i) for i, c in enumerate(contents)], np.int64)
@@ -192,7 +195,8 @@ def _copies(contents: list[bytes], ids: np.ndarray, per_document: bool) -> tuple
     copies = later.copy()
     if not per_document:
         copies[of[later]] = True
-    return ~later, copies
+    repeats = ~later & (of != np.arange(len(of))) & (document == document[of])
+    return ~later & ~repeats, copies, repeats, of
 
 
 def _distinct(keys: np.ndarray, document: np.ndarray, per_document: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -236,22 +240,27 @@ def compare_passages(
 
     def travelling(sender: int, keys, document, start, end, first, last, raw: bytes, numbers: np.ndarray) -> pa.Table:
         contents = [raw[x:y] for x, y in zip(first.tolist(), last.tolist(), strict=True)]
-        travel, copies = _copies(contents, numbers[document], windows.per_document)
+        travel, copies, repeats, of = _copies(contents, numbers[document], document, windows.per_document)
         block = np.full(len(keys), sender)
         contents = [c for c, go in zip(contents, travel.tolist(), strict=True) if go]
-        known = np.c_[block, document, start, end][copies]
+        known = np.c_[block, document, start, end, np.where(repeats, start[of], -1)][copies | repeats]
         return by_range(sender, keys[travel], numbers[document[travel]], np.c_[block, document, start][travel], contents, known, fan)
 
     def by_range(sender: int, keys, ids, places, contents: list[bytes], known, parts: int) -> pa.Table:
-        """Sorted segments as one row for each hash range that has any; known spans go with the first."""
+        """Sorted segments as one row for each hash range that has any.
+
+        Known spans go with one of them, another for each sender, so that no range gets those of the whole corpus.
+        """
         ranges = key_range(keys, parts)
+        cuts = runs(ranges)
+        carrier = cuts[sender % len(cuts)][0] if cuts else 0
         return pa.Table.from_pylist([
             {
                 "sender": sender, "range": int(ranges[a]), "keys": keys[a:b].astype("<u8").tobytes(), "ids": ids[a:b].tobytes(),
                 "sizes": np.array([len(c) for c in contents[a:b]], "<u4").tobytes(), "places": places[a:b].astype("<i4").tobytes(),
-                "contents": zstandard.compress(b"".join(contents[a:b]), 1), "known": b"" if a else known.astype("<i4").tobytes(),
+                "contents": zstandard.compress(b"".join(contents[a:b]), 1), "known": known.astype("<i4").tobytes() if a == carrier else b"",
             }
-            for a, b in runs(ranges)
+            for a, b in cuts
         ], schema=pa.schema(
             [("sender", pa.int64()), ("range", pa.int64())]
             + [(x, pa.binary()) for x in ("keys", "ids", "sizes", "places", "contents", "known")]
@@ -267,7 +276,7 @@ def compare_passages(
         for packed, sizes in zip(table.column("contents").to_pylist(), table.column("sizes").to_pylist(), strict=True):
             raw, ends = zstandard.ZstdDecompressor().decompress(packed), np.cumsum(np.frombuffer(sizes, "<u4"))
             contents += [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-        return keys, ids, places.reshape(-1, 3), contents, known.reshape(-1, 4)
+        return keys, ids, places.reshape(-1, 3), contents, known.reshape(-1, 5)
 
     def by_block(sender: int, spans: np.ndarray, width: int) -> pa.Table:
         """Spans as one row for each run of ``width`` blocks that has any."""
@@ -283,7 +292,7 @@ def compare_passages(
         keys, ids, places, contents, known = opened(table)
         number, begin, end = judge(keys, ids, contents)
         block, document, start = places[number].T
-        spans = np.concatenate([known, np.c_[block, document, start + begin, start + end]])
+        spans = np.concatenate([known, np.c_[block, document, start + begin, start + end, np.full(len(number), -1)]])
         return by_block(table.column("range")[0].as_py(), spans, fan ** (steps - 1))
 
     def narrower_ranges(parts: int) -> Callable[[pa.Table], pa.Table]:
@@ -310,16 +319,24 @@ def compare_passages(
 
 
 def _spans(table: pa.Table) -> np.ndarray:
-    """Block, document, first unit and end unit of all packed spans."""
-    return np.frombuffer(b"".join(table.column("spans").to_pylist()), "<i4").reshape(-1, 4).astype(np.int64)
+    """Block, document, first unit and end unit of all packed spans, and for a repeat where its first one starts, else -1."""
+    return np.frombuffer(b"".join(table.column("spans").to_pylist()), "<i4").reshape(-1, 5).astype(np.int64)
+
+
+def _painted(begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    return np.cumsum(np.bincount(begin, minlength=size) - np.bincount(end, minlength=size)) > 0
 
 
-def covered_units(spans: pa.Table, lengths: list[int]) -> list[np.ndarray]:
-    """For each document of a block, which of its units the spans cover."""
-    _, document, start, end = _spans(spans).T
+def covered_units(spans: pa.Table, lengths: list[int], window: int) -> list[np.ndarray]:
+    """For each document of a block, which of its units the spans cover; ``window`` is the length of the windows."""
+    _, document, start, end, source = _spans(spans).T
     offsets = np.cumsum([0, *(n + 1 for n in lengths)])
-    change = np.bincount(offsets[document] + start, minlength=offsets[-1]) - np.bincount(
-        offsets[document] + end, minlength=offsets[-1]
-    )
-    depth = np.cumsum(change) > 0
+    start, end, source, repeats = offsets[document] + start, offsets[document] + end, offsets[document] + source, source >= 0
+    again = np.zeros(0, int)
+    if repeats.any():  # a window of a repeat is covered if the same one of the first is
+        starts = _painted(start[~repeats], end[~repeats] - window + 1, offsets[-1])
+        windows = (end - start)[repeats] - window + 1
+        inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        again = (np.repeat(start[repeats], windows) + inside)[starts[np.repeat(source[repeats], windows) + inside]]
+    depth = _painted(np.r_[start[~repeats], again], np.r_[end[~repeats], again + window], offsets[-1])
     return [depth[a : a + n] for a, n in zip(offsets[:-1].tolist(), lengths, strict=True)]

@@ -161,7 +161,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, with_text: bool =
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
         ids, texts = in_order(block)
         rows = []
-        for number, text, gone in zip(ids, texts, covered_units(found, list(map(len, texts))), strict=True):
+        for number, text, gone in zip(ids, texts, covered_units(found, list(map(len, texts)), length), strict=True):
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if gone.any() else text
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append((number, len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
