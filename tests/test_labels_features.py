@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from winback.functions import tasks
 from winback.operators import features as FE
 from winback.operators import labels as L
 
@@ -206,3 +207,13 @@ def test_trend_epsilon_and_clip(spark):
     got = {r.visitorid: r for r in FE.feature_matrix(ev, labels, families=["trend"]).collect()}
     assert got[1].is_declining == 0 and got[1].activity_trend == pytest.approx(-1 / 5.000001)
     assert got[2].activity_trend == 10.0
+
+
+def test_tasks_follow_the_number_of_events(spark, label_log, monkeypatch):
+    events = spark.createDataFrame(label_log * 3, SCHEMA)
+    labels = L.churn_labels(events, snapshot=dt.date(2024, 3, 21))
+    want = sorted(FE.feature_matrix(events, labels).collect())
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 5)
+    parts = tasks.tasks_for(events)
+    assert FE.windowed_events(events, labels).rdd.getNumPartitions() == parts > spark.sparkContext.defaultParallelism
+    assert sorted(FE.feature_matrix(events, labels).collect()) == want and want

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from winback.config import SESSION_TIMEOUT_MINUTES
 from winback.functions.columns import clip, ratio_or, whole_days
+from winback.functions.tasks import in_even_tasks, tasks_for
 from winback.sources.events import CART, PURCHASE, VIEW
 from winback.sources.storage import shared_root
 
@@ -90,8 +91,8 @@ def windowed_events(events: DataFrame, labels: DataFrame, keys: Sequence[str] =
         F.explode(F.sequence(F.to_date("obs_start"), F.to_date("obs_end"))).alias("event_date"),
     )
     ev = events.select(*EVENT_COLUMNS, "event_date")
-    other = [k for k in keys if k != "visitorid"]
-    joined = ev.join(spans, ["visitorid", "event_date"], "inner").where(
+    other, day, tasks = [k for k in keys if k != "visitorid"], ["visitorid", "event_date"], tasks_for(events)
+    joined = in_even_tasks(ev, tasks, day).join(in_even_tasks(spans, tasks, day), day, "inner").where(
         (F.col("ts") >= F.col("obs_start")) & (F.col("ts") < F.col("obs_end"))
     )
     return joined.select(*other, *EVENT_COLUMNS, "event_date", "obs_start", "obs_end")
@@ -164,7 +165,7 @@ def session_summary(
     keys = list(keys)
     if "event_date" not in events.columns:
         events = events.withColumn("event_date", F.to_date("ts"))
-    rows = number_sessions(events, keys, timeout_minutes)
+    rows = number_sessions(in_even_tasks(events, tasks_for(events), [*keys, "event_date"]), keys, timeout_minutes)
     ev = F.col("event")
     return rows.groupBy(*keys, "sess_id").agg(
         F.min("ts").alias("session_start"),
@@ -246,9 +247,8 @@ def feature_matrix(
         per_cust = obs.groupBy(*keys).agg(
             *(sums[c].alias(k) for k, c in names.items()), *(c.alias(k) for k, c in latest.items())
         )
-    out = labels.select(*keys, F.col("churned").cast("int").alias("churned"), "obs_end").join(
-        per_cust, keys, "left"
-    )
+    cohort = labels.select(*keys, F.col("churned").cast("int").alias("churned"), "obs_end")
+    out = in_even_tasks(cohort, tasks_for(events), keys).join(per_cust, keys, "left")
 
     if "frequency" in fams:
         slots = fine.groupBy(*keys, *SLOT).agg(
