@@ -127,3 +127,8 @@ def test_kmeans_laws(spark):
         assert len({labels[i] for i in range(g * 50, g * 50 + 50)}) == 1
     elbow = {r.k: r.wssse for r in clustering.kmeans_elbow(df, max_k=4).collect()}
     assert elbow[3] < elbow[2] and elbow[2] <= 150 * 2
+
+
+def test_fits_of_some_ten_thousand_rows_take_one_task_a_step(spark):
+    rows = spark.range(60_000).withColumnRenamed("id", "visitorid")
+    assert models.in_fixed_order(rows).rdd.getNumPartitions() == 1
