@@ -217,3 +217,15 @@ def test_tasks_follow_the_number_of_events(spark, label_log, monkeypatch):
     parts = tasks.tasks_for(events)
     assert FE.windowed_events(events, labels).rdd.getNumPartitions() == parts > spark.sparkContext.defaultParallelism
     assert sorted(FE.feature_matrix(events, labels).collect()) == want and want
+
+
+def test_labels_are_spread_before_they_become_a_row_per_date(spark, label_log, monkeypatch):
+    events = spark.createDataFrame(label_log * 3, SCHEMA)
+    labels = L.churn_labels(events, snapshot=dt.date(2024, 3, 21))
+    want = sorted(map(str, FE.windowed_events(events, labels).collect()))
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(FE, "EVENT_TASKS_PER_LABEL_TASK", 1)
+    spread = FE.windowed_events(events, labels)
+    below = spread._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[1]
+    assert "RepartitionByExpression [visitorid" in below
+    assert sorted(map(str, spread.collect())) == want and want

@@ -34,6 +34,8 @@ from winback.sources.storage import shared_root
 #: the stretch of time that one task sees of a customer
 SLOT = ["event_date", "hour"]
 EVENT_COLUMNS = ["ts", "visitorid", "event", "itemid", "transactionid"]
+#: labels are far fewer than events, so one task expands those of several event tasks
+EVENT_TASKS_PER_LABEL_TASK = 10
 
 FAMILIES = {
     "recency": ["days_view", "days_since_cart", "days_since_purchase", "days_since_any"],
@@ -86,12 +88,14 @@ def windowed_events(events: DataFrame, labels: DataFrame, keys: Sequence[str] =
     labels = _label_bounds(labels)
     if "event_date" not in events.columns:
         events = events.withColumn("event_date", F.to_date("ts"))
-    spans = labels.select(
+    tasks = tasks_for(events)
+    # few bytes hold many labels, each of which becomes a row for every date
+    spans = in_even_tasks(labels, tasks // EVENT_TASKS_PER_LABEL_TASK + 1, keys).select(
         *keys, "obs_start", "obs_end",
         F.explode(F.sequence(F.to_date("obs_start"), F.to_date("obs_end"))).alias("event_date"),
     )
     ev = events.select(*EVENT_COLUMNS, "event_date")
-    other, day, tasks = [k for k in keys if k != "visitorid"], ["visitorid", "event_date"], tasks_for(events)
+    other, day = [k for k in keys if k != "visitorid"], ["visitorid", "event_date"]
     joined = in_even_tasks(ev, tasks, day).join(in_even_tasks(spans, tasks, day), day, "inner").where(
         (F.col("ts") >= F.col("obs_start")) & (F.col("ts") < F.col("obs_end"))
     )
