@@ -39,3 +39,20 @@ def test_unreadable_values_and_missing_columns_fail(spark):
     rows.write.option("header", True).csv(f"{folder}/b")
     with pytest.raises(Exception, match="timestamp is not bigint"):
         read_raw_events(spark, f"{folder}/b", "csv").collect()
+
+
+def test_a_file_is_split_unless_a_record_has_several_lines(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, i, 'a "quoted", word' if i % 7 else "", i, None) for i in range(1, 2001)]
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "8k")
+    try:
+        for name, more in (("short", []), ("long", [(1, 1, "two\nlines", 1, None)])):
+            table = spark.createDataFrame(rows + more, RAW_EVENT_SCHEMA).coalesce(1)
+            table.write.option("header", True).option("escape", '"').option("emptyValue", '""').csv(f"{folder}/{name}")
+            read = read_raw_events(spark, f"{folder}/{name}", "csv")
+            assert sorted(map(str, read.collect())) == sorted(map(str, table.collect()))
+            assert (read.rdd.getNumPartitions() > 1) == (name == "short")
+    finally:
+        spark.conf.set(size, before)

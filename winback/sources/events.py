@@ -62,7 +62,8 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if not storage.path_exists(spark, path):
         raise FileNotFoundError(path)
     if fmt == "csv":
-        df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("emptyValue", _EMPTY).csv(path)
+        reader = spark.read.option("header", True).option("escape", '"').option("emptyValue", _EMPTY)
+        df = reader.option("multiLine", _has_long_records(spark, path)).csv(path)
         if missing := [f.name for f in schema.fields if f.name not in df.columns]:
             raise ValueError(f"{path}: missing columns {missing}")
         return df.select(*[_converted(f, path).alias(f.name) for f in schema.fields])
@@ -72,6 +73,19 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return df.select(*[f.name for f in schema.fields])
 
 
+def _has_long_records(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV record may go on in the next line.
+
+    Files with such records are read whole, one task each; all others are split, so that a task's memory
+    does not grow with the file.  The first line of a long record has an odd number of quotes.
+    """
+    line = F.col("value")
+    odd_quotes = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    other_ends = F.instr(line, "\r").between(1, F.length(line) - 1)
+    blank = line.rlike("^[\\x00-\\x20]+$") & (line != "\r")  # a row in whole files, skipped in split ones
+    return not spark.read.option("lineSep", "\n").text(path).where(odd_quotes | other_ends | blank).isEmpty()
+
+
 def _converted(field: T.StructField, source: str) -> F.Column:
     """A text column in its declared type; text that can't be read as that is an error."""
     text = F.when(F.col(field.name) == _EMPTY, "").otherwise(F.col(field.name))
