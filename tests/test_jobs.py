@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 from collections import Counter, defaultdict
 
 import pytest
@@ -33,6 +34,19 @@ def test_model_jobs(spark, sf01, small_models):
     assert scores.where("predicted <> int(risk >= 0.5) OR risk < 0 OR risk > 1").count() == 0
 
 
+def test_cross_validation_fits_folds_side_by_side(spark, sf01, small_models, monkeypatch):
+    fit, together = models.fit, threading.Barrier(2)
+
+    def met(*args, **settings):
+        together.wait(timeout=60)  # breaks unless another fit begins meanwhile
+        return fit(*args, **settings)
+
+    monkeypatch.setattr(models, "fit", met)
+    folds = sorted(modeling.cross_validate(spark, sf01, k=4).collect())
+    assert [r.fold for r in folds] == [1, 2, 3, 4] and all(0.5 < r.auc <= 1 for r in folds)
+    assert sum(r.n_customers for r in folds) == modeling.feature_table(spark, sf01).count()
+
+
 def test_calibration_and_tuning_jobs(spark, sf01, small_models, monkeypatch):
     calibrated = sorted(modeling.risk_calibration(spark, sf01).collect(), key=lambda r: r.risk)
     assert len(calibrated) == modeling.split_feature_table(spark, sf01).where("split = 'test'").count()

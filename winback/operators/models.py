@@ -19,6 +19,7 @@ import json
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from multiprocessing.pool import ThreadPool
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
@@ -225,7 +226,7 @@ def held_out_risks(
     return reduce(DataFrame.unionAll, side_by_side(spark, fits))
 
 
-def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], Any]]) -> list:
     """Results of ``fits`` in their order; a few run at the same time."""
     with ThreadPool(PARALLEL_FITS) as pool:
         return pool.map(lambda task: task(), [inheritable_thread_target(spark)(fit) for fit in fits])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
@@ -113,12 +114,14 @@ def cross_validate(spark: SparkSession, source_dir: str, k: int = 5) -> DataFram
     """Stratified k-fold AUC of the default model; weights are fitted inside each fold."""
     feats = feature_table(spark, source_dir)
     folded = storage.write_table(models.stratified_folds(feats, k), out_path(spark, source_dir, "cv_folds"))
-    rows = []
-    for f in range(1, k + 1):
+
+    def judged(f: int) -> tuple[int, int, float | None]:
         model = models.fit(folded.where(F.col("fold") != f), FEATURE_COLUMNS, models.DEFAULT_MODEL)
         held = folded.where(F.col("fold") == f)
         r = evaluation.roc_auc(models.score(model, held, keep=("visitorid", "churned"))).collect()[0]
-        rows.append((f, int(r["n_pos"]) + int(r["n_neg"]), r["auc"]))
+        return f, int(r["n_pos"]) + int(r["n_neg"]), r["auc"]
+
+    rows = models.side_by_side(spark, [partial(judged, f) for f in range(1, k + 1)])
     per_fold = spark.createDataFrame(rows, "fold int, n_customers bigint, auc double")
     stats = per_fold.agg(F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_std"))
     return per_fold.crossJoin(stats)
