@@ -229,3 +229,16 @@ def test_labels_are_spread_before_they_become_a_row_per_date(spark, label_log, m
     below = spread._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[1]
     assert "RepartitionByExpression [visitorid" in below
     assert sorted(map(str, spread.collect())) == want and want
+
+
+def test_features_are_put_together_in_even_tasks(spark, label_log, monkeypatch):
+    events = spark.createDataFrame(label_log * 3, SCHEMA)
+    labels = L.churn_labels(events, snapshot=dt.date(2024, 3, 21))
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 5)
+    parts = tasks.tasks_for(FE.windowed_events(events, labels))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        assert FE.feature_matrix(events, labels).rdd.getNumPartitions() == parts > spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

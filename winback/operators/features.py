@@ -11,8 +11,8 @@ never lands in one task:
    per-hour table that carries the last time of the previous active hour, so
    that one task gets no more than an hour of a customer.
 3. The observed events are stored once, in compressed columns.  Three aggregations
-   with map-side partial results read only what they need: per hour (counts,
-   latest times and sessions), per item and per order.
+   read only what they need: per hour (counts, latest times and sessions), per
+   item and per order.  Their results meet in tasks whose number follows the events.
 
 ``keys`` is the customer key of the label table: ``["visitorid"]``, or for
 example ``["split", "visitorid"]`` to build several label sets in one pass;
@@ -234,7 +234,11 @@ def feature_matrix(
         seen = stored_step(_with_inner_starts(halved, keys, timeout_minutes).select(
             *keys, *SLOT, "ts", "event", "itemid", "transactionid", "first_half", "_inner_start"
         ))
-        slots = seen.groupBy(*keys, *SLOT).agg(*totals, F.min("ts").alias("first_ts"), F.sum("_inner_start").alias("inner_starts"))
+        tasks = tasks_for(seen)
+        slots = in_even_tasks(seen, tasks, [*keys, "event_date"]).groupBy(*keys, *SLOT).agg(
+            *totals, F.min("ts").alias("first_ts"), F.sum("_inner_start").alias("inner_starts")
+        )
+        slots = in_even_tasks(slots, tasks, keys)
         previous_date = F.lag("event_date").over(Window.partitionBy(*keys).orderBy(*SLOT))
         per_cust = _slot_starts(slots.withColumn("last_ts", F.col("last_any")), keys, timeout_minutes).withColumn(
             "new_date", previous_date.isNull() | (previous_date != F.col("event_date"))
@@ -243,9 +247,10 @@ def feature_matrix(
             F.sum("starts").alias("session_count"), F.count_if("new_date").alias("active_days"),
         )
         has_item = F.col("itemid").isNotNull()
-        per_item = seen.groupBy(*keys, "itemid").agg(
+        items = seen.groupBy(*keys, "itemid").agg(
             F.count(F.lit(1)).alias("n"), F.max(is_v).alias("viewed"), F.max(is_c).alias("carted"), F.count_if(is_p).alias("bought")
-        ).groupBy(*keys).agg(
+        )
+        per_item = in_even_tasks(items, tasks, keys).groupBy(*keys).agg(
             F.count_if(has_item & F.col("viewed")).alias("uniq_view"), F.count_if(has_item & F.col("carted")).alias("uniq_addtocart"),
             F.count_if(has_item & (F.col("bought") > 0)).alias("uniq_transaction"),
             F.sum(F.when(has_item, F.col("bought")).otherwise(0)).alias("total_items"),
@@ -253,13 +258,14 @@ def feature_matrix(
         )
         per_cust = per_cust.join(per_item, keys, "left")
     else:
+        tasks = tasks_for(events)
         per_cust = halved.groupBy(*keys).agg(*totals)
     cohort = labels.select(*keys, F.col("churned").cast("int").alias("churned"), "obs_end")
-    out = in_even_tasks(cohort, tasks_for(events), keys).join(per_cust, keys, "left")
+    out = in_even_tasks(cohort, tasks, keys).join(per_cust, keys, "left")
 
     if "monetary" in fams:
         orders = seen.where(is_p & F.col("transactionid").isNotNull()).select(*keys, "transactionid").distinct()
-        out = out.join(orders.groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count")), keys, "left")
+        out = out.join(in_even_tasks(orders, tasks, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count")), keys, "left")
 
     n = F.col("total_events")
     V, C, P = F.col("view_count"), F.col("addtocart_count"), F.col("transaction_count")
