@@ -10,6 +10,7 @@ import pytest
 from winback.functions import tasks
 from winback.operators import features as FE
 from winback.operators import labels as L
+from winback.sources.storage import stored_step
 
 D0 = dt.datetime(2024, 1, 1)
 SCHEMA = "ts timestamp_ntz, visitorid bigint, event string, itemid bigint, transactionid bigint"
@@ -231,6 +232,13 @@ def test_labels_are_spread_before_they_become_a_row_per_date(spark, label_log, m
     assert sorted(map(str, spread.collect())) == want and want
 
 
+def test_labels_spread_over_dates_are_not_broadcast(spark, label_log):
+    events = spark.createDataFrame(label_log, SCHEMA)
+    labels = stored_step(L.churn_labels(events, snapshot=dt.date(2024, 3, 21)))  # a small file, which Spark likes to broadcast
+    plan = FE.windowed_events(events, labels)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
+
+
 def test_features_are_put_together_in_even_tasks(spark, label_log, monkeypatch):
     events = spark.createDataFrame(label_log * 3, SCHEMA)
     labels = L.churn_labels(events, snapshot=dt.date(2024, 3, 21))
