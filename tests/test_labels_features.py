@@ -250,3 +250,11 @@ def test_features_are_put_together_in_even_tasks(spark, label_log, monkeypatch):
         assert FE.feature_matrix(events, labels).rdd.getNumPartitions() == parts > spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_items_are_counted_in_even_tasks(spark):
+    seen = spark.createDataFrame([(v, i, e) for v in range(4) for i in range(5) for e in ("view", "transaction")], "visitorid long, itemid long, event string")
+    parts = spark.sparkContext.defaultParallelism + 3  # another number than the shuffle setting
+    counts = FE._item_counts(seen, ["visitorid"], parts)
+    assert counts.rdd.getNumPartitions() == parts
+    assert {tuple(r) for r in counts.collect()} == {(v, i, 2, True, False, 1) for v in range(4) for i in range(5)}

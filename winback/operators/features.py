@@ -195,6 +195,18 @@ def _families(families: Sequence[str] | None) -> list[str]:
     return [f for f in FAMILIES if f in families]
 
 
+def _item_counts(seen: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """How often each customer met each item, and in what ways.
+
+    Few events of a customer share an item, so there are nearly as many rows as events, and they need as many tasks.
+    """
+    ev, item = F.col("event"), [*keys, "itemid"]
+    return in_even_tasks(seen.select(*item, "event"), tasks, item).groupBy(*item).agg(
+        F.count(F.lit(1)).alias("n"), F.max(ev == F.lit(VIEW)).alias("viewed"), F.max(ev == F.lit(CART)).alias("carted"),
+        F.count_if(ev == F.lit(PURCHASE)).alias("bought"),
+    )
+
+
 def feature_matrix(
     events: DataFrame,
     labels: DataFrame,
@@ -248,10 +260,7 @@ def feature_matrix(
             F.sum("starts").alias("session_count"), F.count_if("new_date").alias("active_days"),
         )
         has_item = F.col("itemid").isNotNull()
-        items = seen.groupBy(*keys, "itemid").agg(
-            F.count(F.lit(1)).alias("n"), F.max(is_v).alias("viewed"), F.max(is_c).alias("carted"), F.count_if(is_p).alias("bought")
-        )
-        per_item = in_even_tasks(items, tasks, keys).groupBy(*keys).agg(
+        per_item = in_even_tasks(_item_counts(seen, keys, tasks), tasks, keys).groupBy(*keys).agg(
             F.count_if(has_item & F.col("viewed")).alias("uniq_view"), F.count_if(has_item & F.col("carted")).alias("uniq_addtocart"),
             F.count_if(has_item & (F.col("bought") > 0)).alias("uniq_transaction"),
             F.sum(F.when(has_item, F.col("bought")).otherwise(0)).alias("total_items"),
@@ -265,7 +274,8 @@ def feature_matrix(
     out = in_even_tasks(cohort, tasks, keys).join(per_cust, keys, "left")
 
     if "monetary" in fams:
-        orders = seen.where(is_p & F.col("transactionid").isNotNull()).select(*keys, "transactionid").distinct()
+        orders = seen.where(is_p & F.col("transactionid").isNotNull()).select(*keys, "transactionid")
+        orders = in_even_tasks(orders, tasks, [*keys, "transactionid"]).distinct()
         out = out.join(in_even_tasks(orders, tasks, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count")), keys, "left")
 
     n = F.col("total_events")
