@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from winback.functions.ranking import exact_percentile, quantile_bin, ranked, running_sums
+from winback.functions.ranking import exact_percentile, quantile_bin, ranked, ranked_within, running_sums
 
 
 def test_rank_equals_sorted_position_for_any_partitioning(spark):
@@ -29,6 +29,20 @@ def test_running_sums(spark):
     assert totals["c"] == sum(i % 3 for i in range(100))
 
 
+def test_a_large_group_is_not_gathered_to_be_ranked(spark):
+    rows = spark.range(100).select((F.col("id") % 10 == 0).cast("int").alias("g"), "id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as when Spark can't tell that the groups are few
+    try:
+        placed = ranked_within(rows, ["g"], [F.col("id").asc()], "nth", "n")
+        most = placed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert most < 50
+    want = [(int(i % 10 == 0), i, i // 10 + 1 if i % 10 == 0 else i - i // 10, 10 if i % 10 == 0 else 90) for i in range(100)]
+    assert sorted((r.g, r.id, r.nth, r.n) for r in placed.collect()) == sorted(want)
+
+
 def test_quantile_bins_seven_rows(spark):
     df = spark.range(1, 8).select(quantile_bin(F.col("id"), 7, 5).alias("b"))
     assert [r.b for r in df.orderBy(F.monotonically_increasing_id()).collect()] == [1, 1, 2, 3, 4, 5, 5]

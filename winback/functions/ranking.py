@@ -85,11 +85,12 @@ def ranked_within(df: DataFrame, groups: Sequence[str], order: Sequence[str | Co
     """Add each row's 1-based rank inside its group, and the group's size, for all groups in one sort.
 
     A group may hold most of the rows: rows are numbered over all groups together, and each group's first
-    number is taken off.  Within a group, ``order`` must be total.
+    number is taken off.  Within a group, ``order`` must be total.  Groups are few, such as weeks or folds: their sizes
+    go to every task, because a shuffle by group would put each group's rows into one.
     """
     numbered, _ = ranked(df, [*groups, *order], "_place")
     sizes = numbered.groupBy(*groups).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias(size_col))
-    return numbered.join(sizes, list(groups)).withColumn(rank_col, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+    return numbered.join(F.broadcast(sizes), list(groups)).withColumn(rank_col, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
 
 
 def running_sums(

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from winback.functions.tasks import in_even_tasks, tasks_for
 from winback.operators.features import FEATURE_COLUMNS, feature_matrix
 from winback.operators.labels import LABEL_DAYS, Bounds, labels_at, rolling_snapshots
 from winback.operators.segments import rfm_scores, rfm_segments
@@ -87,7 +88,8 @@ def segment_migration(events: DataFrame, days: Mapping[str, int] = LABEL_DAYS) -
     )
     later = segments.where("week > 0").withColumnRenamed("segment", "to_segment")
     times = events.sparkSession.createDataFrame(list(enumerate(snapshots)), "week int, snapshot timestamp_ntz")
-    moves = earlier.join(later, ["week", "visitorid"], "full").groupBy("week", "from_segment", "to_segment").agg(
+    tasks, customer = tasks_for(segments), ["week", "visitorid"]
+    moves = in_even_tasks(earlier, tasks, customer).join(in_even_tasks(later, tasks, customer), customer, "full").groupBy("week", "from_segment", "to_segment").agg(
         F.count(F.lit(1)).alias("n_customers")
     )
     return moves.join(F.broadcast(times), "week").select("snapshot", "from_segment", "to_segment", "n_customers")
