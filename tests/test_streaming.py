@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from winback.functions import tasks
 from winback.operators.features import session_summary
 from winback.sources.events import RAW_EVENT_SCHEMA, clean_events
 from winback.streaming import jobs
@@ -111,5 +113,23 @@ def test_small_batch_leaves_the_history_alone(spark, folder):
     assert _rows(jobs.compact_sessions(spark, f"{out}/ses")) == want == _rows(jobs.compact_sessions(spark, f"{out}/ses"))
 
 
+def test_sessions_are_put_together_in_even_tasks(spark, monkeypatch):
+    """The number of tasks follows the events and sessions, whatever the shuffle setting, and changes no session."""
+    rows = [(T0 + i * 7 * MIN + (i // 40) * 60 * MIN, i % 3 + 1, "view", 5, None) for i in range(300)]
+    events = clean_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    want = _rows(session_summary(events))
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 5)
+    sessions = session_summary(events)
+    parts = tasks.tasks_for(events)
+    shuffles = re.findall(r"hashpartitioning\(.*?, (\d+)\)", sessions._jdf.queryExecution().executedPlan().toString())
+    assert {int(n) for n in shuffles} == {parts} and parts > spark.sparkContext.defaultParallelism
+    assert _rows(sessions) == want and len(want) > 6
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    stored = spark.createDataFrame(sessions.collect(), sessions.schema)
+    merged = jobs.merge_sessions(stored)
+    assert merged.rdd.getNumPartitions() == tasks.tasks_for(stored) > spark.sparkContext.defaultParallelism
+    assert _rows(merged.select(*sessions.columns)) == want
+
+
 def _files(folder):
     return [os.path.join(at, f) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet")]

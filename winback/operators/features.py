@@ -113,15 +113,13 @@ def observation_events(events: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _with_inner_starts(obs: DataFrame, keys: list[str], timeout: int) -> DataFrame:
-    """Rows with their ``hour`` and whether they start a session after another row of that hour.
+    """Rows with whether they start a session after another row of their ``hour``.
 
     A row starts a session when its time is strictly more than ``timeout``
     after the customer's previous row; rows with equal times share one.
     """
     prev = F.lag("ts").over(Window.partitionBy(*keys, *SLOT).orderBy("ts"))
-    return obs.withColumn("hour", F.hour("ts")).withColumn(
-        "_inner_start", (prev.isNotNull() & (F.col("ts") > prev + _timeout(timeout))).cast("int")
-    )
+    return obs.withColumn("_inner_start", (prev.isNotNull() & (F.col("ts") > prev + _timeout(timeout))).cast("int"))
 
 
 def _slot_starts(slots: DataFrame, keys: list[str], timeout: int) -> DataFrame:
@@ -135,23 +133,26 @@ def _slot_starts(slots: DataFrame, keys: list[str], timeout: int) -> DataFrame:
 
 
 def number_sessions(
-    rows: DataFrame, keys: Sequence[str] = ("visitorid",), timeout_minutes: int = SESSION_TIMEOUT_MINUTES
+    rows: DataFrame, keys: Sequence[str] = ("visitorid",), timeout_minutes: int = SESSION_TIMEOUT_MINUTES, tasks: int = 1
 ) -> DataFrame:
-    """Add ``sess_id`` (1, 2, ... per customer in time order) to rows with ``ts`` and ``event_date``."""
+    """Add ``hour`` and ``sess_id`` (1, 2, ... per customer in time order) to rows with ``ts`` and ``event_date``.
+
+    ``tasks`` says how many the rows ask for; without it, Spark's settings decide.
+    """
     keys = list(keys)
-    flagged = _with_inner_starts(rows, keys, timeout_minutes)
-    slots = _slot_starts(
-        flagged.groupBy(*keys, *SLOT).agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("_inner_start").alias("inner_starts")
-        ), keys, timeout_minutes,
+    slot = [*keys, *SLOT]
+    flagged = _with_inner_starts(in_even_tasks(rows.withColumn("hour", F.hour("ts")), tasks, slot), keys, timeout_minutes)
+    hours = flagged.groupBy(*slot).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("_inner_start").alias("inner_starts")
     )
+    slots = _slot_starts(in_even_tasks(hours, tasks, keys), keys, timeout_minutes)
     earlier = Window.partitionBy(*keys).orderBy(*SLOT).rowsBetween(Window.unboundedPreceding, -1)
     before = (F.coalesce(F.sum("starts").over(earlier), F.lit(0)) + F.col("slot_start")).alias("_before")
-    w = Window.partitionBy(*keys, *SLOT).orderBy("ts")  # rows of equal time count together
+    w = Window.partitionBy(*slot).orderBy("ts")  # rows of equal time count together
     out = flagged.withColumn("_in_slot", F.sum("_inner_start").over(w)).join(
-        slots.select(*keys, *SLOT, before), [*keys, *SLOT]
+        in_even_tasks(slots.select(*slot, before), tasks, slot), slot
     ).withColumn("sess_id", (F.col("_before") + F.col("_in_slot")).cast("int"))
-    return out.select(*rows.columns, "sess_id")
+    return out.select(*rows.columns, "hour", "sess_id")
 
 
 def sessionize(
@@ -174,15 +175,18 @@ def session_summary(
     keys = list(keys)
     if "event_date" not in events.columns:
         events = events.withColumn("event_date", F.to_date("ts"))
-    rows = number_sessions(in_even_tasks(events, tasks_for(events), [*keys, "event_date"]), keys, timeout_minutes)
-    ev = F.col("event")
-    return rows.groupBy(*keys, "sess_id").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(ev == F.lit(VIEW)).alias("n_views"),
-        F.count_if(ev == F.lit(CART)).alias("n_carts"),
-        F.count_if(ev == F.lit(PURCHASE)).alias("n_purchases"),
+    tasks, ev = tasks_for(events), F.col("event")
+    rows = number_sessions(events, keys, timeout_minutes, tasks)
+    counts = {
+        "n_events": F.count(F.lit(1)), "n_views": F.count_if(ev == F.lit(VIEW)), "n_carts": F.count_if(ev == F.lit(CART)),
+        "n_purchases": F.count_if(ev == F.lit(PURCHASE)),
+    }
+    # each hour's share of a session first: one session may hold a good part of all events
+    shares = rows.groupBy(*keys, *SLOT, "sess_id").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), *(c.alias(n) for n, c in counts.items())
+    )
+    return in_even_tasks(shares, tasks, [*keys, "sess_id"]).groupBy(*keys, "sess_id").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *(F.sum(n).alias(n) for n in counts)
     ).drop("sess_id")
 
 
@@ -240,7 +244,7 @@ def feature_matrix(
         "last_any": F.max(ts),
     }
     totals = [c.alias(k) for k, c in {**counts, **latest}.items()]
-    halved = obs.withColumn("first_half", ts < mid)
+    halved = obs.withColumn("first_half", ts < mid).withColumn("hour", F.hour("ts"))
     fine = bool({"frequency", "monetary", "category"} & set(fams))
     if fine:
         # several aggregates read this table: it is stored, so that events meet labels once

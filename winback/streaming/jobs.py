@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winback.config import SESSION_TIMEOUT_MINUTES
+from winback.functions.tasks import in_even_tasks, tasks_for
 from winback.operators.features import session_summary
 from winback.sources import storage
 from winback.sources.events import CLEAN_COLUMNS, RAW_EVENT_SCHEMA, clean_events
@@ -120,7 +121,7 @@ def merge_sessions(sessions: DataFrame, timeout_minutes: int = SESSION_TIMEOUT_M
     mine = Window.partitionBy("visitorid").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(mine.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("session_start") > ended + F.make_dt_interval(mins=F.lit(timeout_minutes)), F.lit(True))
-    numbered = sessions.withColumn("apart", apart.cast("int")).withColumn(
+    numbered = in_even_tasks(sessions, tasks_for(sessions), ["visitorid"]).withColumn("apart", apart.cast("int")).withColumn(
         "number", F.sum("apart").over(mine.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy("visitorid", "number").agg(
